@@ -213,3 +213,45 @@ def run_delta_quarantine(spark, tables_dir):
 
 def run_close_open_version(spark, tables_dir):
     return close_open_version(*_tables(spark, tables_dir))
+
+
+def cascade_inputs(clean: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Positioned live versions and the corrections with their changed-column flags."""
+    from timeweave.operators.cascade import positioned
+
+    live = live_versions(clean).select(*KEY, "start_tms", *ATTRS)
+    corr = corrections(clean, delta).select("delta_id", *KEY, "start_tms", *[f"changed_{c}" for c in ATTRS])
+    return positioned(live, KEY, "start_tms"), corr
+
+
+def cascade_per_column(clean: DataFrame, delta: DataFrame) -> DataFrame:
+    from timeweave.operators import cascade
+
+    pos_live, corr = cascade_inputs(clean, delta)
+    return cascade.cascade_per_column(pos_live, corr, KEY, "start_tms", ATTRS)
+
+
+def cascade_all_columns(clean: DataFrame, delta: DataFrame) -> DataFrame:
+    from timeweave.operators import cascade
+
+    pos_live, corr = cascade_inputs(clean, delta)
+    return cascade.cascade_all_columns(pos_live, corr, KEY, "start_tms", ATTRS)
+
+
+def cascade_inherited(clean: DataFrame, delta: DataFrame) -> DataFrame:
+    from timeweave.operators import cascade
+
+    pos_live, corr = cascade_inputs(clean, delta)
+    return cascade.cascade_inherited(pos_live, corr, KEY, "start_tms", ATTRS)
+
+
+def run_cascade_per_column(spark, tables_dir):
+    return cascade_per_column(*_tables(spark, tables_dir))
+
+
+def run_cascade_all_columns(spark, tables_dir):
+    return cascade_all_columns(*_tables(spark, tables_dir))
+
+
+def run_cascade_inherited(spark, tables_dir):
+    return cascade_inherited(*_tables(spark, tables_dir))
