@@ -133,7 +133,15 @@ def timeline_overlap_audit(timeline: DataFrame) -> DataFrame:
 
 
 def cdc_changeset(log: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Value and erase deltas per (asset, agency, start day) for batch (lo, hi].
+    """Value and erase deltas per (asset, agency, start day) for batch (lo, hi]; see :func:`changeset`."""
+    return changeset(batch_rows(log, lo, hi), log_upto(log, hi))
+
+
+def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """Value and erase deltas per (asset, agency, start day) for the log rows in ``batch``.
+
+    ``log`` is the whole log as of the batch (for the check that a live
+    record starts on a day).
 
     For each raw start touched by the batch its newest batch record decides:
 
@@ -149,7 +157,6 @@ def cdc_changeset(log: DataFrame, lo: int, hi: int) -> DataFrame:
     whose start is not deleted.  Per key and day a value beats an erase, and
     no end erase is emitted on a day where a live record starts in the log.
     """
-    batch = batch_rows(log, lo, hi)
     newest = latest_version(batch).withColumn("_eff", effective_change(batch))
     action = F.col("a_enttyp")
     closers = newest.filter((action == "DL") | ((action == "UP") & F.col("end_tms").isNotNull()))
@@ -221,7 +228,7 @@ def cdc_changeset(log: DataFrame, lo: int, hi: int) -> DataFrame:
     )
     # No end erase on a day where the log up to this batch has a live record starting.
     live_days = (
-        latest_version(log_upto(log, hi))
+        latest_version(log)
         .filter(is_live_action())
         .select(*KEY, truncate_day("start_tms").alias("start_date"))
     )
