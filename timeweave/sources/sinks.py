@@ -102,7 +102,7 @@ def read_version(spark: SparkSession, table: str, schema: T.StructType, version:
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` to a new Parquet folder and returns it read back.
 
-    Used where a job's contract is to produce a stored table: the returned
+    Used where a job's result is a stored table: the returned
     frame reads the committed files, so its lineage ends at the write.
     """
     df.write.mode("errorifexists").parquet(path)
