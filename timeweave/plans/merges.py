@@ -176,12 +176,19 @@ def live_for_fold(clean: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def run_fold(clean: DataFrame, delta: DataFrame, by_batch: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The fold's change rows (checkpointed, as several outputs read them) and the prepared deltas."""
+    """The merge's change rows (checkpointed, as several outputs read them) and the prepared deltas.
+
+    Batch by batch (``by_batch``) every touched key goes through the fold,
+    which also counts per-batch metrics; otherwise keys with a single delta
+    take the relational path (see :func:`timeweave.operators.bitemporal.merge_changes`).
+    """
     prepared = prepared_deltas(delta)
     keys = prepared.select(*KEY).distinct()
-    changes = bitemporal.fold(
-        live_for_fold(clean, keys), prepared, KEY, ATTRS, tick_micros=MERGE_TICK_MICROS, by_batch=by_batch
-    )
+    live = live_for_fold(clean, keys)
+    if by_batch:
+        changes = bitemporal.fold(live, prepared, KEY, ATTRS, tick_micros=MERGE_TICK_MICROS, by_batch=True)
+    else:
+        changes = bitemporal.merge_changes(live, prepared, KEY, ATTRS, tick_micros=MERGE_TICK_MICROS)
     return changes.checkpoint(), prepared
 
 
