@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import minus_tick, parse_timestamp
+from timeweave.operators.scans import forward_fill_sliced, month_slice, next_greater_sliced
 from timeweave.operators.versions import forward_fill, newest_per_group, previous_differs
 from timeweave.schema import CUSTOMER_DATA_COLUMNS
 
@@ -58,15 +59,14 @@ def cust_roll_forward(versions: DataFrame) -> DataFrame:
 
 def cust_fill_timeline(versions: DataFrame) -> DataFrame:
     """Each data column takes the last non-NULL value at or before the row, across the whole timeline."""
-    return forward_fill(versions, KEY, _timeline_order(), DATA).select(*COLUMNS)
+    return forward_fill_sliced(versions, KEY, _timeline_order(), DATA, month_slice("start_tms")).select(*COLUMNS)
 
 
 def cust_valid_end(versions: DataFrame) -> DataFrame:
     """Every version ends a microsecond before the customer's next distinct start; the last start is open."""
-    nxt = F.lead("start_tms").over(Window.partitionBy(*KEY).orderBy(*_timeline_order()))
-    next_start = F.max(F.when(nxt > F.col("start_tms"), nxt)).over(Window.partitionBy(*KEY, "start_tms"))
-    return versions.select(
-        "cust_id", "start_tms", "last_chg_tms", minus_tick(next_start, TICK).alias("end_tms"), "row_seq"
+    with_next = next_greater_sliced(versions, KEY, "start_tms", month_slice("start_tms"), "_next_start")
+    return with_next.select(
+        "cust_id", "start_tms", "last_chg_tms", minus_tick(F.col("_next_start"), TICK).alias("end_tms"), "row_seq"
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import clear_markers, marker_as_null, minus_tick, plus_tick
+from timeweave.operators.scans import month_slice, next_greater_sliced
 from timeweave.operators.versions import newest_per_group
 from timeweave.schema import ASSET_ATTRIBUTES, ASSET_KEY, AUDIT_COLUMNS, HISTORY_COLUMNS
 
@@ -112,17 +113,14 @@ def history_known_at(clean: DataFrame, txn_instant: str) -> DataFrame:
     ).select(*HISTORY_COLUMNS)
 
 
-def next_distinct_start(partition: list[str], start: str = "start_tms", order_tail: list[str] | None = None) -> F.Column:
-    """The key's next greater start for every row, shared by all versions of a start.
+def with_next_start(df: DataFrame, partition: list[str], name: str = "_next_start", start: str = "start_tms") -> DataFrame:
+    """Adds ``name``: the partition's least start greater than the row's own, shared by all versions of a start.
 
-    ``lead`` over (start, change) gives the next distinct start on the last
-    version of each start; a ``max`` over the start's versions spreads it.
-    Both windows are satisfied by one partitioning on the key.
+    Computed over the distinct starts, in month slices (see
+    :mod:`timeweave.operators.scans`), so a key with very many versions or
+    starts is spread over many tasks, and joined back on (key, start).
     """
-    order = [F.col(start)] + [F.col(c) for c in (order_tail or [])]
-    nxt = F.lead(start).over(Window.partitionBy(*partition).orderBy(*order))
-    after = F.when(nxt > F.col(start), nxt)
-    return F.max(after).over(Window.partitionBy(*partition, start))
+    return next_greater_sliced(df, partition, start, month_slice(start), name)
 
 
 def rebuild_axes(df: DataFrame, tick_unit: str = HISTORY_TICK, order_tail: list[str] | None = None) -> DataFrame:
@@ -130,20 +128,22 @@ def rebuild_axes(df: DataFrame, tick_unit: str = HISTORY_TICK, order_tail: list[
 
     Per start, versions ordered by change time: transaction start is the
     change time, transaction end the next version's change minus a tick.
-    Every version's valid end is the next distinct start minus a tick.
+    Every version's valid end is the next distinct start minus a tick.  The
+    transaction axis is a window per (key, start); the valid end comes from
+    :func:`with_next_start`; neither gathers a whole key in one task.
     """
     tail = order_tail or []
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy(
         F.col("last_chg_tms"), *[F.col(c) for c in tail]
     )
     next_change = F.lead("last_chg_tms").over(by_start)
-    out = df.repartition(*KEY).withColumns(
+    out = with_next_start(df, KEY).withColumns(
         {
             "txn_start_tms": F.col("last_chg_tms"),
             "txn_end_tms": minus_tick(next_change, tick_unit),
-            "end_tms": minus_tick(next_distinct_start(KEY, order_tail=["last_chg_tms"] + tail), tick_unit),
+            "end_tms": minus_tick(F.col("_next_start"), tick_unit),
         }
-    )
+    ).drop("_next_start")
     return out.withColumns(
         {"is_latest_txn": F.col("txn_end_tms").isNull(), "is_current": F.col("end_tms").isNull()}
     )

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import clear_markers, is_erased, marker_as_null, minus_tick
 from timeweave.operators import bitemporal
-from timeweave.operators.versions import forward_fill, newest_per_group, previous_differs
+from timeweave.operators.scans import forward_fill_sliced, month_slice
+from timeweave.operators.versions import newest_per_group, previous_differs
 from timeweave.plans.deltas import content_columns, valid_deltas
 from timeweave.plans.history import (
     ATTRS,
@@ -33,7 +34,7 @@ from timeweave.plans.history import (
     VERSION_KEY,
     cleanse_stored,
     live_versions,
-    next_distinct_start,
+    with_next_start,
 )
 from timeweave.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 
@@ -84,18 +85,18 @@ def merge_scd2(history: DataFrame, delta: DataFrame) -> DataFrame:
 def rebuild_both_axes(df: DataFrame, order_tail: list[str]) -> DataFrame:
     """Transaction axis per start from change times; valid end from the next distinct start (one-second tick)."""
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy("last_chg_tms", *order_tail)
-    out = df.withColumns(
+    out = with_next_start(df, KEY).withColumns(
         {
             "txn_start_tms": F.col("last_chg_tms"),
             "txn_end_tms": minus_tick(F.lead("last_chg_tms").over(by_start), BATCH_TICK),
-            "end_tms": minus_tick(next_distinct_start(KEY, order_tail=["last_chg_tms"] + order_tail), BATCH_TICK),
+            "end_tms": minus_tick(F.col("_next_start"), BATCH_TICK),
         }
-    )
+    ).drop("_next_start")
     return out.withColumns({"is_latest_txn": F.col("txn_end_tms").isNull(), "is_current": F.col("end_tms").isNull()})
 
 
 def _fill_dedupe_axes(stack: DataFrame, order: list, tail: list[str]) -> DataFrame:
-    filled = forward_fill(stack, KEY, order, ATTRS)
+    filled = forward_fill_sliced(stack, KEY, order, ATTRS, month_slice("start_tms"))
     within = [F.col("last_chg_tms").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tail]]
     keep = previous_differs(filled, KEY + ["start_tms"], within, ATTRS)
     kept = filled.withColumn("_keep", keep).filter("_keep").drop("_keep")
@@ -118,7 +119,7 @@ def merge_locf(history: DataFrame, delta: DataFrame) -> DataFrame:
     )
     tail = ["_origin", "delta_id", "_t"]
     order = [F.col("start_tms"), F.col("last_chg_tms").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tail]]
-    return _fill_dedupe_axes(h.unionByName(d).repartition(*KEY), order, tail)
+    return _fill_dedupe_axes(h.unionByName(d), order, tail)
 
 
 def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:

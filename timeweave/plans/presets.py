@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import ERASE_STRING, clear_markers, is_erased, minus_tick, plus_tick
 from timeweave.operators import bitemporal, cascade
-from timeweave.operators.versions import forward_fill, newest_per_group
+from timeweave.operators.scans import forward_fill_sliced, month_slice
+from timeweave.operators.versions import newest_per_group
 from timeweave.plans.deltas import close_open_version, corrections, delta_neighbors
-from timeweave.plans.history import ATTRS, KEY, cleanse_stored, live_versions, next_distinct_start
+from timeweave.plans.history import ATTRS, KEY, cleanse_stored, live_versions, with_next_start
 from timeweave.plans.merges import rebuild_both_axes, usable_deltas
 from timeweave.schema import HISTORY_COLUMNS
 
@@ -167,19 +168,22 @@ def _closing_versions(clean: DataFrame, d: DataFrame, live: DataFrame) -> DataFr
 def _fill_and_flag(stacked: DataFrame, erase_forward: bool, current_per_start: bool) -> DataFrame:
     """Fills the timeline, applies the erase rule, rebuilds the transaction axis and fills missing ends."""
     order = [F.col("start_tms"), F.col("last_chg_tms").asc_nulls_first(), F.col("txn_start_tms").asc_nulls_first()]
-    df = stacked.repartition(*KEY)
+    df = stacked
+    slices = month_slice("start_tms")
     if erase_forward:
         # An erasure blanks its column at its start and at every later start.
-        whole = Window.partitionBy(*KEY)
-        first_erase = {c: F.min(F.when(is_erased(df, c), F.col("start_tms"))).over(whole) for c in ATTRS}
-        df = df.withColumns({f"_erase_{c}": first_erase[c] for c in ATTRS})
-        df = forward_fill(df, KEY, order, ATTRS)
+        # The first erasing start per key is an aggregate (combined before the shuffle), joined back.
+        first_erase = df.groupBy(*KEY).agg(
+            *[F.min(F.when(is_erased(df, c), F.col("start_tms"))).alias(f"_erase_{c}") for c in ATTRS]
+        )
+        df = df.join(first_erase, KEY, "left")
+        df = forward_fill_sliced(df, KEY, order, ATTRS, slices)
         df = df.withColumns(
             {c: F.when(F.col("start_tms") >= F.col(f"_erase_{c}"), F.lit(None)).otherwise(F.col(c)) for c in ATTRS}
         ).drop(*[f"_erase_{c}" for c in ATTRS])
     else:
         # The marker is carried forward like a value and cleared afterwards.
-        df = forward_fill(df, KEY, order, ATTRS)
+        df = forward_fill_sliced(df, KEY, order, ATTRS, slices)
     df = clear_markers(df, ATTRS)
     df = newest_per_group(df, KEY + ["start_tms", "last_chg_tms"], ["txn_start_tms", "end_tms"])
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy(F.col("last_chg_tms").asc_nulls_first())
@@ -189,10 +193,9 @@ def _fill_and_flag(stacked: DataFrame, erase_forward: bool, current_per_start: b
             "txn_end_tms": minus_tick(F.lead("last_chg_tms").over(by_start), TICK),
         }
     ).withColumn("is_latest_txn", F.col("txn_end_tms").isNull())
-    nxt = next_distinct_start(KEY, order_tail=["last_chg_tms"])
-    df = df.withColumn(
-        "end_tms", F.coalesce(F.col("end_tms"), F.when(F.col("is_latest_txn"), minus_tick(nxt, TICK)))
-    )
+    df = with_next_start(df, KEY).withColumn(
+        "end_tms", F.coalesce(F.col("end_tms"), F.when(F.col("is_latest_txn"), minus_tick(F.col("_next_start"), TICK)))
+    ).drop("_next_start")
     if current_per_start:
         whole_start = Window.partitionBy(*KEY, "start_tms").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         df = df.withColumn("is_current", F.last("end_tms", ignorenulls=True).over(whole_start).isNull())
