@@ -32,6 +32,16 @@ def newest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str |
     return picked.select(*[F.col("_row")[n].alias(n) for n in names])
 
 
+def oldest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """One row per ``group``: the row with the least ``order``; the ``min_by`` twin of :func:`newest_per_group`."""
+    names = [c for c in df.columns]
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    row = F.struct(*_cols(names))
+    ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
+    picked = df.groupBy(*group).agg(F.min_by(row, ordering).alias("_row"))
+    return picked.select(*[F.col("_row")[n].alias(n) for n in names])
+
+
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "_rn") -> DataFrame:
     """Adds ``row_number()`` over ``group`` ordered by ``order``."""
     w = Window.partitionBy(*group).orderBy(*order)

@@ -156,8 +156,7 @@ def history_rebuild_axes(clean: DataFrame) -> DataFrame:
 def history_interval_audit(clean: DataFrame) -> DataFrame:
     """Gaps and overlaps between consecutive live versions of each key's valid timeline."""
     live = live_versions(clean).select(*KEY, "start_tms", "end_tms")
-    w = Window.partitionBy(*KEY).orderBy("start_tms")
-    audited = live.withColumn("next_start", F.lead("start_tms").over(w))
+    audited = with_next_start(live, KEY, name="next_start")
     end, n = F.col("end_tms"), F.col("next_start")
     issue = (
         F.when(n.isNull() & end.isNotNull(), F.lit("closed_last"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from timeweave.functions.scalars import clear_markers, is_erased, marker_as_null, minus_tick
 from timeweave.operators import bitemporal
 from timeweave.operators.scans import forward_fill_sliced, month_slice
-from timeweave.operators.versions import newest_per_group, previous_differs
+from timeweave.operators.versions import newest_per_group, oldest_per_group, previous_differs
 from timeweave.plans.deltas import content_columns, valid_deltas
 from timeweave.plans.history import (
     ATTRS,
@@ -71,8 +71,7 @@ def merge_scd2(history: DataFrame, delta: DataFrame) -> DataFrame:
     )
     d = usable_deltas(delta).select(*KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(1).alias("_origin"), "delta_id")
     winners = newest_per_group(live.unionByName(d), KEY + ["start_tms"], ["_origin", "last_chg_tms", "delta_id"])
-    w = Window.partitionBy(*KEY).orderBy("start_tms")
-    ended = winners.withColumn("end_tms", minus_tick(F.lead("start_tms").over(w), BATCH_TICK)).withColumn(
+    ended = with_next_start(winners, KEY).withColumn("end_tms", minus_tick(F.col("_next_start"), BATCH_TICK)).withColumn(
         "is_current", F.col("end_tms").isNull()
     )
     return clear_markers(ended, ATTRS).select(*SCD2_COLUMNS)
@@ -130,13 +129,8 @@ def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
     Lossless only when the deltas hold every change after the first state.
     """
     clean = cleanse_stored(history)
-    first = (
-        clean.withColumn(
-            "_rn",
-            F.row_number().over(Window.partitionBy(*KEY).orderBy("start_tms", "last_chg_tms", "txn_start_tms")),
-        )
-        .filter("_rn = 1")
-        .select(*KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(None).cast("bigint").alias("delta_id"))
+    first = oldest_per_group(clean, KEY, ["start_tms", "last_chg_tms", "txn_start_tms"]).select(
+        *KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(None).cast("bigint").alias("delta_id")
     )
     d = usable_deltas(delta).select(*KEY, "start_tms", "last_chg_tms", *ATTRS, "delta_id")
     kernel = first.unionByName(d)
@@ -148,10 +142,11 @@ def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
         *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in ATTRS],
         F.lit(None).cast("bigint").alias("delta_id"),
     )
-    laid = kernel.unionByName(empty).repartition(*KEY)
+    laid = kernel.unionByName(empty).withColumn("_chg", F.col("last_chg_tms"))
+    order = [F.col("start_tms"), F.col("_chg").asc_nulls_first(), F.col("delta_id").asc_nulls_first()]
+    # An empty spine row takes the change time of the replay before it.
+    laid = forward_fill_sliced(laid, KEY, order, ["last_chg_tms"], month_slice("start_tms")).drop("_chg")
     order = [F.col("start_tms"), F.col("last_chg_tms").asc_nulls_first(), F.col("delta_id").asc_nulls_first()]
-    w = Window.partitionBy(*KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    laid = laid.withColumn("last_chg_tms", F.coalesce(F.col("last_chg_tms"), F.last("last_chg_tms", ignorenulls=True).over(w)))
     return _fill_dedupe_axes(laid, order, ["delta_id"])
 
 
