@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timeweave.operators.versions import spread_by_key
+
 POS = "_pos"
 
 
@@ -192,7 +194,8 @@ def cascade_inherited(
         data["column_name"] = pd.Series(out_col, dtype=object)
         return pd.DataFrame(data)[[f.name for f in out_schema.fields]]
 
-    walked = live_in.groupBy(*key).cogroup(corr_in.groupBy(*key)).applyInPandas(walk, schema=out_schema)
+    live_parts, corr_parts = spread_by_key(live_in, key), spread_by_key(corr_in, key)
+    walked = live_parts.groupBy(*key).cogroup(corr_parts.groupBy(*key)).applyInPandas(walk, schema=out_schema)
     return walked.join(_fresh(pos_live, key + [POS, start]), key + [POS], "inner").select(
         "delta_id", start, "column_name"
     )

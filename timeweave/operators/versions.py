@@ -42,6 +42,19 @@ def oldest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str |
     return picked.select(*[F.col("_row")[n].alias(n) for n in names])
 
 
+def spread_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` into ``spark.sql.shuffle.partitions`` partitions.
+
+    Used before per-key pandas functions.  Adaptive execution merges small
+    shuffle partitions, which suits built-in operators but would leave a
+    Python function with one or two tasks; an explicit partition count is
+    kept as is, and a cogroup of two frames partitioned this way needs no
+    further shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *key)
+
+
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "_rn") -> DataFrame:
     """Adds ``row_number()`` over ``group`` ordered by ``order``."""
     w = Window.partitionBy(*group).orderBy(*order)

@@ -37,6 +37,7 @@ from timeweave.plans.history import (
     with_next_start,
 )
 from timeweave.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from timeweave.sources.sinks import materialize
 
 SCD2_COLUMNS = [
     "asset_id", "data_provider", "data_provider_type", "start_tms", "end_tms", "last_chg_tms", "is_current",
@@ -185,7 +186,7 @@ def run_fold(clean: DataFrame, delta: DataFrame, by_batch: bool = False) -> tupl
         changes = bitemporal.fold(live, prepared, KEY, ATTRS, tick_micros=MERGE_TICK_MICROS, by_batch=True)
     else:
         changes = bitemporal.merge_changes(live, prepared, KEY, ATTRS, tick_micros=MERGE_TICK_MICROS)
-    return changes.checkpoint(), prepared
+    return materialize(changes, "merge_changes"), prepared
 
 
 def typed_inserts(changes: DataFrame, like: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from timeweave.plans.deltas import close_open_version, corrections, delta_neighb
 from timeweave.plans.history import ATTRS, KEY, cleanse_stored, live_versions, with_next_start
 from timeweave.plans.merges import rebuild_both_axes, usable_deltas
 from timeweave.schema import HISTORY_COLUMNS
+from timeweave.sources.sinks import materialize
 
 TICK = "second"
 
@@ -335,7 +336,7 @@ def rating_bitemporal_history(log: DataFrame, slices: int = RATING_SLICES) -> Da
         "asset_id string, qlty_rat_srce_typ string, start_tms timestamp_ntz, end_tms timestamp_ntz, "
         "txn_start_tms timestamp_ntz, rating_value string, _n_stored long",
     )
-    folded = bitemporal.fold(empty, deltas, key, ["rating_value"], tick_micros=1, by_batch=True).checkpoint()
+    folded = materialize(bitemporal.fold(empty, deltas, key, ["rating_value"], tick_micros=1, by_batch=True), "rating_changes")
     ins = folded.filter(F.col("kind") == "insert")
     txn_start = bitemporal.from_micros("_t")
     return ins.select(

@@ -107,3 +107,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a new folder under the storage root and returns it read back.
+
+    Cuts the lineage where several outputs read one expensive result.  Unlike
+    ``checkpoint()`` on an unpersisted frame, which runs the plan once to
+    count and again to save, the plan runs exactly once; the files are on the
+    shared storage, so a lost executor does not lose them.
+    """
+    return write_table(df, fresh_location(df.sparkSession, name))
+
