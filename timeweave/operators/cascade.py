@@ -16,7 +16,7 @@ window scans give, for every position, where the current run of equal values
 ends, so a correction's reach is a range of positions.  The range is expanded
 with ``sequence`` and joined back on (key, position); the work is the size of
 the result.  The inherited rule depends on a combination of columns that no
-window captures, so it walks per key in a pandas function over the key's live
+window captures, so it walks per key in an Arrow function over the key's live
 starts and corrections only.
 """
 
@@ -24,10 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from timeweave.operators.versions import spread_by_key
 
@@ -143,7 +144,7 @@ def cascade_inherited(
     """(delta_id, start, column_name) for each changed column a later start inherits.
 
     Values are compared as text (each column has one type, so text equality
-    is value equality) so the pandas side sees only strings and integers.
+    is value equality) so the Python side sees only strings and integers.
     Only keys that have a correction are sent to the walk.
     """
     key = list(key)
@@ -166,36 +167,39 @@ def cascade_inherited(
         ]
     )
 
-    def walk(group_key, live_pdf: pd.DataFrame, corr_pdf: pd.DataFrame) -> pd.DataFrame:
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def walk(group_key, live_tbl: pa.Table, corr_tbl: pa.Table) -> pa.Table:
         out_delta, out_pos, out_col = [], [], []
-        if not live_pdf.empty and not corr_pdf.empty:
-            live_pdf = live_pdf.sort_values(POS)
-            values = [[None if pd.isna(v) else v for v in live_pdf[c].tolist()] for c in names]
-            n = len(live_pdf)
-            for delta_id, p, m in zip(corr_pdf["delta_id"].tolist(), corr_pdf[POS].tolist(), corr_pdf["_mask"].tolist()):
-                changed = [i for i in range(len(names)) if int(m) >> i & 1]
+        if live_tbl.num_rows and corr_tbl.num_rows:
+            live_tbl = live_tbl.sort_by(POS)
+            values = [live_tbl.column(c).to_pylist() for c in names]
+            n = live_tbl.num_rows
+            for delta_id, p, m in zip(
+                corr_tbl.column("delta_id").to_pylist(), corr_tbl.column(POS).to_pylist(), corr_tbl.column("_mask").to_pylist()
+            ):
+                changed = [i for i in range(len(names)) if m >> i & 1]
                 if not changed:
                     continue
-                old = {i: values[i][int(p) - 1] for i in changed}
-                q = int(p) + 1
+                old = {i: values[i][p - 1] for i in changed}
+                q = p + 1
                 while q <= n:
                     shared = [i for i in changed if values[i][q - 1] == old[i]]
                     if not shared:
                         break
                     for i in shared:
-                        out_delta.append(int(delta_id))
+                        out_delta.append(delta_id)
                         out_pos.append(q)
                         out_col.append(names[i])
                     q += 1
-        size = len(out_delta)
-        data = {k: pd.Series([v] * size, dtype=object) for k, v in zip(key, group_key)}
-        data["delta_id"] = pd.Series(out_delta, dtype="int64")
-        data[POS] = pd.Series(out_pos, dtype="int32")
-        data["column_name"] = pd.Series(out_col, dtype=object)
-        return pd.DataFrame(data)[[f.name for f in out_schema.fields]]
+        data = {k: [v.as_py()] * len(out_delta) for k, v in zip(key, group_key)}
+        data["delta_id"] = out_delta
+        data[POS] = out_pos
+        data["column_name"] = out_col
+        return pa.Table.from_pydict(data, schema=arrow_schema)
 
     live_parts, corr_parts = spread_by_key(live_in, key), spread_by_key(corr_in, key)
-    walked = live_parts.groupBy(*key).cogroup(corr_parts.groupBy(*key)).applyInPandas(walk, schema=out_schema)
+    walked = live_parts.groupBy(*key).cogroup(corr_parts.groupBy(*key)).applyInArrow(walk, schema=out_schema)
     return walked.join(_fresh(pos_live, key + [POS, start]), key + [POS], "inner").select(
         "delta_id", start, "column_name"
     )
