@@ -1,11 +1,16 @@
 """Sliced per-key scans equal the plain whole-key window scans, with a hot key, NULLs and ties."""
 
 import datetime as dt
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from timeweave.operators.scans import forward_fill_sliced, month_slice, next_greater_sliced
+from compare import diff
+from jobs import job
+from timeweave.operators.scans import SLICE_SETTING, forward_fill_sliced, month_slice, next_greater_sliced
+from timeweave.plans.sql import reference_sql
 from timeweave.operators.versions import forward_fill
 
 SCHEMA = "k bigint, s timestamp_ntz, seq bigint, a string, b bigint"
@@ -31,14 +36,14 @@ def test_forward_fill_sliced_equals_window(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
     order = [F.col("s"), F.col("seq")]
     plain = forward_fill(df, ["k"], order, ["a", "b"])
-    sliced = forward_fill_sliced(df, ["k"], order, ["a", "b"], month_slice("s"))
+    sliced = forward_fill_sliced(df, ["k"], ["s", "seq"], ["a", "b"], month_slice("s"), sliced=True)
     assert sorted(plain.collect()) == sorted(sliced.collect())
 
 
 def test_next_greater_sliced_equals_brute_force(spark):
     data = rows(seed=11)
     df = spark.createDataFrame(data, SCHEMA)
-    got = {(r.k, r.seq): r.nxt for r in next_greater_sliced(df, ["k"], "s", month_slice("s"), "nxt").collect()}
+    got = {(r.k, r.seq): r.nxt for r in next_greater_sliced(df, ["k"], "s", month_slice("s"), "nxt", sliced=True).collect()}
     starts = {}
     for k, s, *_ in data:
         starts.setdefault(k, set()).add(s)
@@ -46,3 +51,27 @@ def test_next_greater_sliced_equals_brute_force(spark):
         later = [t for t in starts[k] if t > s]
         assert got[(k, seq)] == (min(later) if later else None)
     assert len(got) == len(data)
+
+
+SLICED_JOBS = [
+    "merge_locf",
+    "merge_kernel_rebuild",
+    "merge_scd2",
+    "history_rebuild_axes",
+    "history_interval_audit",
+    "cust_fill_timeline",
+    "cust_valid_end",
+    "winner_points",
+    "winner_timeline",
+]
+
+
+@pytest.mark.parametrize("name", SLICED_JOBS)
+def test_jobs_match_reference_sql_when_always_sliced(spark, data_root, name):
+    tables_dir = os.path.join(data_root, "odd")
+    spark.conf.set(SLICE_SETTING, "0")
+    try:
+        problem = diff(job(name)(spark, tables_dir), reference_sql(name), tables_dir)
+    finally:
+        spark.conf.unset(SLICE_SETTING)
+    assert problem is None, problem

@@ -16,6 +16,15 @@ start -- and run in two levels, like a parallel prefix scan:
    slice-local scan found nothing.
 
 The result equals the plain window scan over the whole key.
+
+Slicing costs extra shuffles of small summaries and a second read of the
+input, which only pays off when some key is too large for one task.  So
+each scan first asks for the largest key's row count (one aggregate over the
+key columns, a single number back to the driver) and uses the plain window
+when every key is below ``spark.timeweave.sliceAboveRows`` rows (default
+:data:`SLICE_ABOVE_ROWS`).  Set it to 0 to always slice.  A caller that
+knows the answer from a cheaper frame (the key columns of the source
+tables) passes ``sliced`` instead.
 """
 
 from __future__ import annotations
@@ -26,6 +35,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+SLICE_ABOVE_ROWS = 2_000_000
+SLICE_SETTING = "spark.timeweave.sliceAboveRows"
+
+
+def has_hot_key(df: DataFrame, partition: Sequence[str]) -> bool:
+    """True if some ``partition`` value holds more rows than the slicing threshold."""
+    limit = int(df.sparkSession.conf.get(SLICE_SETTING, str(SLICE_ABOVE_ROWS)))
+    if limit <= 0:
+        return True
+    if df.count() <= limit:
+        # No key can hold more rows than the whole frame; a count needs no shuffle.
+        return False
+    largest = df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
+    return largest is not None and largest > limit
 
 
 def month_slice(col: str) -> Column:
@@ -33,28 +56,43 @@ def month_slice(col: str) -> Column:
     return F.trunc(F.col(col).cast("date"), "month")
 
 
+def _ascending(order: Sequence[str]) -> Column:
+    """A struct that compares like ``ORDER BY order`` ascending with NULLs first."""
+    return F.struct(*[F.struct(F.col(c).isNotNull().alias("p"), F.col(c).alias("v")).alias(f"_o{i}") for i, c in enumerate(order)])
+
+
 def forward_fill_sliced(
-    df: DataFrame, partition: Sequence[str], order: Sequence[Column], columns: Sequence[str], slice_col: Column
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    slice_col: Column,
+    sliced: bool | None = None,
 ) -> DataFrame:
     """Each of ``columns`` takes the last non-NULL value at or before the row, in ``order`` within ``partition``.
 
-    ``slice_col`` must not decrease along ``order`` within a partition; rows
-    are scanned per (partition, slice) and slices inherit the last non-NULL
-    value of the slices before them.
+    ``order`` names columns sorted ascending, NULLs first, and must be total
+    within a partition.  ``slice_col`` must not decrease along ``order``.
+    Rows are scanned per (partition, slice); the last non-NULL value of every
+    slice is a ``max_by`` aggregate over the input (combined before the
+    shuffle), and slices inherit the last non-NULL value of the slices before
+    them.
     """
     partition = list(partition)
+    if not (has_hot_key(df, partition) if sliced is None else sliced):
+        plain = Window.partitionBy(*partition).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(plain) for c in columns})
     sliced = df.withColumn(SLICE, slice_col)
-    in_slice = Window.partitionBy(*partition, SLICE).orderBy(*order)
-    local = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scanned = sliced.withColumns(
-        {
-            **{f"_ff_{c}": F.last(c, ignorenulls=True).over(local) for c in columns},
-            **{f"_last_{c}": F.last(c, ignorenulls=True).over(whole) for c in columns},
-        }
+    local = Window.partitionBy(*partition, SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    scanned = sliced.withColumns({f"_ff_{c}": F.last(c, ignorenulls=True).over(local) for c in columns})
+    ordering = _ascending(order)
+    summary = sliced.groupBy(*partition, SLICE).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_last_{c}") for c in columns]
     )
-    # Constant within a slice, and the frame is already partitioned by slice: no further shuffle.
-    summary = scanned.groupBy(*partition, SLICE).agg(*[F.max(f"_last_{c}").alias(f"_last_{c}") for c in columns])
     before = Window.partitionBy(*partition).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *partition, SLICE, *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns]
@@ -65,17 +103,31 @@ def forward_fill_sliced(
     ).select(*df.columns)
 
 
-def next_greater_sliced(df: DataFrame, partition: Sequence[str], value: str, slice_col: Column, name: str) -> DataFrame:
+def next_greater_sliced(
+    df: DataFrame,
+    partition: Sequence[str],
+    value: str,
+    slice_col: Column,
+    name: str,
+    values: DataFrame | None = None,
+    sliced: bool | None = None,
+) -> DataFrame:
     """Adds ``name``: the least ``value`` of the row's partition that is greater than the row's own.
 
     Distinct (partition, value) pairs are formed first -- an aggregate, so
     repeated values of a hot key are combined before the shuffle -- and the
     look-ahead runs per slice, with each slice's last value taking the first
     value of the next non-empty slice.  ``slice_col`` is an expression over
-    ``value`` that never decreases as ``value`` grows.
+    ``value`` that never decreases as ``value`` grows.  ``values`` may supply
+    the (partition, value) pairs from a cheaper frame holding the same set.
     """
     partition = list(partition)
-    distinct = df.select(*partition, value).distinct().withColumn(SLICE, slice_col)
+    source = df if values is None else values
+    if not (has_hot_key(source, partition) if sliced is None else sliced):
+        ahead = F.lead(value).over(Window.partitionBy(*partition).orderBy(value))
+        nexts = source.select(*partition, value).distinct().withColumn(name, ahead)
+        return df.join(nexts, partition + [value], "left")
+    distinct = source.select(*partition, value).distinct().withColumn(SLICE, slice_col)
     local = Window.partitionBy(*partition, SLICE).orderBy(value)
     ahead = distinct.withColumn("_local_next", F.lead(value).over(local))
     firsts = distinct.groupBy(*partition, SLICE).agg(F.min(value).alias("_first"))
@@ -85,3 +137,41 @@ def next_greater_sliced(df: DataFrame, partition: Sequence[str], value: str, sli
         *partition, value, F.coalesce(F.col("_local_next"), F.col("_next_slice_first")).alias(name)
     )
     return df.join(nexts, partition + [value], "left")
+
+
+def number_sliced(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: str,
+    slice_col: Column,
+    index: str,
+    count: str | None = None,
+    sliced: bool | None = None,
+) -> DataFrame:
+    """Adds ``index``: 0, 1, 2, ... in ``order`` within ``partition`` (``order`` unique per partition).
+
+    Rows are numbered inside each (partition, slice); each slice's offset is
+    the running sum of the row counts of the slices before it, computed over
+    one summary row per slice.  With ``count``, also adds the partition's row
+    count.
+    """
+    partition = list(partition)
+    if not (has_hot_key(df, partition) if sliced is None else sliced):
+        numbered = df.withColumn(index, (F.row_number().over(Window.partitionBy(*partition).orderBy(order)) - 1).cast("long"))
+        if count:
+            numbered = numbered.withColumn(count, F.count(F.lit(1)).over(Window.partitionBy(*partition)).cast("long"))
+        return numbered
+    sliced = df.withColumn(SLICE, slice_col)
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*partition, SLICE).orderBy(order)) - 1)
+    sizes = sliced.groupBy(*partition, SLICE).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*partition).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *partition,
+        SLICE,
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        *([F.sum("_size").over(Window.partitionBy(*partition)).alias(count)] if count else []),
+    )
+    numbered = local.join(offsets, partition + [SLICE], "inner").withColumn(
+        index, (F.col("_offset") + F.col("_local")).cast("long")
+    )
+    return numbered.select(*df.columns, index, *([F.col(count).cast("long").alias(count)] if count else []))

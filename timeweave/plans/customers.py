@@ -59,7 +59,8 @@ def cust_roll_forward(versions: DataFrame) -> DataFrame:
 
 def cust_fill_timeline(versions: DataFrame) -> DataFrame:
     """Each data column takes the last non-NULL value at or before the row, across the whole timeline."""
-    return forward_fill_sliced(versions, KEY, _timeline_order(), DATA, month_slice("start_tms")).select(*COLUMNS)
+    order = ["start_tms", "last_chg_tms", "row_seq"]
+    return forward_fill_sliced(versions, KEY, order, DATA, month_slice("start_tms")).select(*COLUMNS)
 
 
 def cust_valid_end(versions: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from timeweave.plans.history import (
     VERSION_KEY,
     cleanse_stored,
     live_versions,
+    hot_keys_in,
     with_next_start,
 )
 from timeweave.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -72,7 +73,7 @@ def merge_scd2(history: DataFrame, delta: DataFrame) -> DataFrame:
     )
     d = usable_deltas(delta).select(*KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(1).alias("_origin"), "delta_id")
     winners = newest_per_group(live.unionByName(d), KEY + ["start_tms"], ["_origin", "last_chg_tms", "delta_id"])
-    ended = with_next_start(winners, KEY).withColumn("end_tms", minus_tick(F.col("_next_start"), BATCH_TICK)).withColumn(
+    ended = with_next_start(winners, KEY, sliced=hot_keys_in(history, delta)).withColumn("end_tms", minus_tick(F.col("_next_start"), BATCH_TICK)).withColumn(
         "is_current", F.col("end_tms").isNull()
     )
     return clear_markers(ended, ATTRS).select(*SCD2_COLUMNS)
@@ -82,10 +83,15 @@ def merge_scd2(history: DataFrame, delta: DataFrame) -> DataFrame:
 # Forward-fill merge and replay.
 
 
-def rebuild_both_axes(df: DataFrame, order_tail: list[str]) -> DataFrame:
-    """Transaction axis per start from change times; valid end from the next distinct start (one-second tick)."""
+def rebuild_both_axes(
+    df: DataFrame, order_tail: list[str], starts: DataFrame | None = None, sliced: bool | None = None
+) -> DataFrame:
+    """Transaction axis per start from change times; valid end from the next distinct start (one-second tick).
+
+    ``starts`` may give the key's starts from a cheaper frame with the same set.
+    """
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy("last_chg_tms", *order_tail)
-    out = with_next_start(df, KEY).withColumns(
+    out = with_next_start(df, KEY, starts=starts, sliced=sliced).withColumns(
         {
             "txn_start_tms": F.col("last_chg_tms"),
             "txn_end_tms": minus_tick(F.lead("last_chg_tms").over(by_start), BATCH_TICK),
@@ -95,12 +101,19 @@ def rebuild_both_axes(df: DataFrame, order_tail: list[str]) -> DataFrame:
     return out.withColumns({"is_latest_txn": F.col("txn_end_tms").isNull(), "is_current": F.col("end_tms").isNull()})
 
 
-def _fill_dedupe_axes(stack: DataFrame, order: list, tail: list[str]) -> DataFrame:
-    filled = forward_fill_sliced(stack, KEY, order, ATTRS, month_slice("start_tms"))
+def _fill_dedupe_axes(stack: DataFrame, tail: list[str], sliced: bool | None = None) -> DataFrame:
+    """Fills forward in (start, change, *tail) order, drops no-op versions, rebuilds both axes.
+
+    The first version of every start is kept, so the stack's own starts
+    serve the valid-end look-ahead.
+    """
+    filled = forward_fill_sliced(
+        stack, KEY, ["start_tms", "last_chg_tms", *tail], ATTRS, month_slice("start_tms"), sliced=sliced
+    )
     within = [F.col("last_chg_tms").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tail]]
     keep = previous_differs(filled, KEY + ["start_tms"], within, ATTRS)
     kept = filled.withColumn("_keep", keep).filter("_keep").drop("_keep")
-    return clear_markers(rebuild_both_axes(kept, tail), ATTRS).select(*HISTORY_COLUMNS)
+    return clear_markers(rebuild_both_axes(kept, tail, starts=stack, sliced=sliced), ATTRS).select(*HISTORY_COLUMNS)
 
 
 def merge_locf(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -117,9 +130,7 @@ def merge_locf(history: DataFrame, delta: DataFrame) -> DataFrame:
     d = usable_deltas(delta).select(
         *KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(1).alias("_origin"), "delta_id", F.lit(None).cast("timestamp_ntz").alias("_t")
     )
-    tail = ["_origin", "delta_id", "_t"]
-    order = [F.col("start_tms"), F.col("last_chg_tms").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tail]]
-    return _fill_dedupe_axes(h.unionByName(d), order, tail)
+    return _fill_dedupe_axes(h.unionByName(d), ["_origin", "delta_id", "_t"], sliced=hot_keys_in(history, delta))
 
 
 def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -144,11 +155,12 @@ def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("delta_id"),
     )
     laid = kernel.unionByName(empty).withColumn("_chg", F.col("last_chg_tms"))
-    order = [F.col("start_tms"), F.col("_chg").asc_nulls_first(), F.col("delta_id").asc_nulls_first()]
     # An empty spine row takes the change time of the replay before it.
-    laid = forward_fill_sliced(laid, KEY, order, ["last_chg_tms"], month_slice("start_tms")).drop("_chg")
-    order = [F.col("start_tms"), F.col("last_chg_tms").asc_nulls_first(), F.col("delta_id").asc_nulls_first()]
-    return _fill_dedupe_axes(laid, order, ["delta_id"])
+    hot = hot_keys_in(history, delta)
+    laid = forward_fill_sliced(
+        laid, KEY, ["start_tms", "_chg", "delta_id"], ["last_chg_tms"], month_slice("start_tms"), sliced=hot
+    )
+    return _fill_dedupe_axes(laid.drop("_chg"), ["delta_id"], sliced=hot)
 
 
 # ---------------------------------------------------------------------------

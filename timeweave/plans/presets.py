@@ -26,7 +26,7 @@ from timeweave.operators import bitemporal, cascade
 from timeweave.operators.scans import forward_fill_sliced, month_slice
 from timeweave.operators.versions import newest_per_group
 from timeweave.plans.deltas import close_open_version, corrections, delta_neighbors
-from timeweave.plans.history import ATTRS, KEY, cleanse_stored, live_versions, with_next_start
+from timeweave.plans.history import ATTRS, KEY, cleanse_stored, hot_keys_in, live_versions, with_next_start
 from timeweave.plans.merges import rebuild_both_axes, usable_deltas
 from timeweave.schema import HISTORY_COLUMNS
 from timeweave.sources.sinks import materialize
@@ -145,8 +145,8 @@ def merge_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
     d = usable_deltas(delta)
     synthetic = cascade_resolve(history, delta)
     fresh = _new_start_deltas(clean, d, inherit=True).transform(_as_history)
-    stacked = clean.unionByName(synthetic).unionByName(fresh).repartition(*KEY)
-    rebuilt = rebuild_both_axes(stacked, ["txn_start_tms"])
+    stacked = clean.unionByName(synthetic).unionByName(fresh)
+    rebuilt = rebuild_both_axes(stacked, ["txn_start_tms"], sliced=hot_keys_in(history, delta))
     return clear_markers(rebuilt, ATTRS).select(*HISTORY_COLUMNS)
 
 
@@ -166,9 +166,9 @@ def _closing_versions(clean: DataFrame, d: DataFrame, live: DataFrame) -> DataFr
     )
 
 
-def _fill_and_flag(stacked: DataFrame, erase_forward: bool, current_per_start: bool) -> DataFrame:
+def _fill_and_flag(stacked: DataFrame, erase_forward: bool, current_per_start: bool, sliced: bool | None = None) -> DataFrame:
     """Fills the timeline, applies the erase rule, rebuilds the transaction axis and fills missing ends."""
-    order = [F.col("start_tms"), F.col("last_chg_tms").asc_nulls_first(), F.col("txn_start_tms").asc_nulls_first()]
+    order = ["start_tms", "last_chg_tms", "txn_start_tms"]
     df = stacked
     slices = month_slice("start_tms")
     if erase_forward:
@@ -178,13 +178,13 @@ def _fill_and_flag(stacked: DataFrame, erase_forward: bool, current_per_start: b
             *[F.min(F.when(is_erased(df, c), F.col("start_tms"))).alias(f"_erase_{c}") for c in ATTRS]
         )
         df = df.join(first_erase, KEY, "left")
-        df = forward_fill_sliced(df, KEY, order, ATTRS, slices)
+        df = forward_fill_sliced(df, KEY, order, ATTRS, slices, sliced=sliced)
         df = df.withColumns(
             {c: F.when(F.col("start_tms") >= F.col(f"_erase_{c}"), F.lit(None)).otherwise(F.col(c)) for c in ATTRS}
         ).drop(*[f"_erase_{c}" for c in ATTRS])
     else:
         # The marker is carried forward like a value and cleared afterwards.
-        df = forward_fill_sliced(df, KEY, order, ATTRS, slices)
+        df = forward_fill_sliced(df, KEY, order, ATTRS, slices, sliced=sliced)
     df = clear_markers(df, ATTRS)
     df = newest_per_group(df, KEY + ["start_tms", "last_chg_tms"], ["txn_start_tms", "end_tms"])
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy(F.col("last_chg_tms").asc_nulls_first())
@@ -194,7 +194,7 @@ def _fill_and_flag(stacked: DataFrame, erase_forward: bool, current_per_start: b
             "txn_end_tms": minus_tick(F.lead("last_chg_tms").over(by_start), TICK),
         }
     ).withColumn("is_latest_txn", F.col("txn_end_tms").isNull())
-    df = with_next_start(df, KEY).withColumn(
+    df = with_next_start(df, KEY, starts=stacked, sliced=sliced).withColumn(
         "end_tms", F.coalesce(F.col("end_tms"), F.when(F.col("is_latest_txn"), minus_tick(F.col("_next_start"), TICK)))
     ).drop("_next_start")
     if current_per_start:
@@ -235,7 +235,7 @@ def merge_row_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
         .unionByName(_closing_versions(clean, d, live))
         .unionByName(fresh.transform(_as_history))
     )
-    return _fill_and_flag(stacked, erase_forward=True, current_per_start=False)
+    return _fill_and_flag(stacked, erase_forward=True, current_per_start=False, sliced=hot_keys_in(history, delta))
 
 
 def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -267,7 +267,7 @@ def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
         .unionByName(_closing_versions(clean, d, live))
         .unionByName(fresh.transform(_as_history))
     )
-    return _fill_and_flag(stacked, erase_forward=False, current_per_start=True)
+    return _fill_and_flag(stacked, erase_forward=False, current_per_start=True, sliced=hot_keys_in(history, delta))
 
 
 def delete_forward(history: DataFrame, delta: DataFrame) -> DataFrame:
