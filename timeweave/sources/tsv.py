@@ -63,19 +63,27 @@ def parse_history_lines(lines: DataFrame, fields=HISTORY_FIELDS) -> DataFrame:
         & (F.size("_header") == n)
         & (F.size("_cells") == n)
     )
-    by_name = F.map_from_arrays(F.col("_header"), F.col("_cells"))
-    values, failures = {}, []
-    for name, data_type in fields:
-        raw = F.when(shape_ok, F.element_at(by_name, F.lit(name.upper())))
-        value, failed = _typed(raw, data_type)
-        values[name] = value
-        failures.append(F.when(failed, F.lit(name)))
-    bad_cells = F.array_compact(F.array(*failures))
-    reason = F.when(~shape_ok, F.lit("cell_count")).when(
-        F.size(bad_cells) > 0, F.concat(F.lit("unparsed:"), F.array_join(bad_cells, ","))
+    # Each stage is its own projection so the cell lookup and the raw text are
+    # computed once per line, not once per use inside the typed expressions.
+    staged = rows.withColumn("_shape_ok", shape_ok)
+    staged = staged.withColumn(
+        "_by_name", F.when(F.col("_shape_ok"), F.map_from_arrays(F.col("_header"), F.col("_cells")))
     )
-    return rows.select(
-        *[values[name].alias(name) for name, _ in fields], "file_name", "line_no", "line", reason.alias("reason")
+    raw_cells = staged.select(
+        "file_name", "line_no", "line", "_shape_ok",
+        *[F.element_at("_by_name", F.lit(name.upper())).alias(f"_raw_{name}") for name, _ in fields],
+    )
+    typed = {name: _typed(F.col(f"_raw_{name}"), data_type) for name, data_type in fields}
+    checked = raw_cells.select(
+        "file_name", "line_no", "line", "_shape_ok",
+        *[typed[name][0].alias(name) for name, _ in fields],
+        F.array_compact(F.array(*[F.when(typed[name][1], F.lit(name)) for name, _ in fields])).alias("_bad"),
+    )
+    reason = F.when(~F.col("_shape_ok"), F.lit("cell_count")).when(
+        F.size("_bad") > 0, F.concat(F.lit("unparsed:"), F.array_join("_bad", ","))
+    )
+    return checked.select(
+        *[F.col(name) for name, _ in fields], "file_name", "line_no", "line", reason.alias("reason")
     )
 
 
@@ -88,11 +96,18 @@ def tsv_history_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_tsv_history_load(spark, tables_dir):
-    """Loads the exports, writes the typed table and the quarantine, and returns the typed table."""
-    from timeweave.sources.sinks import fresh_location, write_table
+    """Loads the exports and returns the typed rows, stored beside the quarantine.
+
+    Every line is parsed once: the parsed lines are written in one pass,
+    partitioned by ``status`` (``typed`` or ``quarantine``), and the typed
+    table is read back from its partition.
+    """
+    from timeweave.sources.sinks import fresh_location
     from timeweave.sources.tables import read_table
 
-    good, bad = tsv_history_load(read_table(spark, tables_dir, "history_lines"))
+    parsed = parse_history_lines(read_table(spark, tables_dir, "history_lines"))
+    status = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
     root = fresh_location(spark, "history_export")
-    write_table(bad, f"{root}/quarantine")
-    return write_table(good, f"{root}/typed")
+    parsed.withColumn("status", status).write.partitionBy("status").parquet(root)
+    stored = spark.read.schema(parsed.schema).parquet(f"{root}/status=typed")
+    return stored.select(*[name for name, _ in HISTORY_FIELDS], "file_name", "line_no")
