@@ -12,7 +12,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import minus_tick, parse_timestamp
@@ -48,10 +48,6 @@ def _within_start_order():
     return [F.col("last_chg_tms").asc_nulls_first(), F.col("row_seq").asc()]
 
 
-def _timeline_order():
-    return [F.col("start_tms").asc_nulls_first(), *_within_start_order()]
-
-
 def cust_roll_forward(versions: DataFrame) -> DataFrame:
     """Each data column takes the last non-NULL value at or before the row, within one start only."""
     return forward_fill(versions, KEY + ["start_tms"], _within_start_order(), DATA).select(*COLUMNS)
