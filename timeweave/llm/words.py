@@ -1,6 +1,6 @@
 """Words of many texts at once: boundaries and 64-bit hashes as numpy arrays.
 
-A word is a longest run of bytes other than space and U+0009 to U+000D.  Texts are read
+A word is a longest run of bytes other than space and U+0009 to U+000D, unless told otherwise.  Texts are read
 straight from Arrow's byte buffers, so no Python object is made for a word.
 """
 
@@ -12,8 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between words.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between terms, which hold letters, digits and everything beyond ASCII.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -43,17 +46,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def run_hashes(codes: np.ndarray, starts: np.ndarray, keep: np.ndarray | None = None) -> np.ndarray:
-    """Hash of each run of ``codes`` from one start to the next, wherever it lies.
+class Runs:
+    """Hashes of any runs of a sequence of codes, in constant time for each run.
 
-    ``keep`` marks the codes that count.
+    Equal runs have equal hashes wherever they lie.
     """
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
-    terms = (codes.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(codes))
-    if keep is not None:
-        terms *= keep
-    return mix(np.add.reduceat(terms, starts) * powers(_INVERSE, int(starts[-1]) + 1)[starts])
+
+    def __init__(self, codes: np.ndarray):
+        terms = (codes.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(codes))
+        self._sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(terms)))
+
+    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * powers(_INVERSE, len(self._sums))[start])
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,17 +91,22 @@ class Words(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    runs: Runs
+
+    def beginnings(self, length: int) -> np.ndarray:
+        """Hash of the first ``length`` bytes of each word, or of the whole word if it is shorter."""
+        return self.runs.hash(self.start, np.minimum(self.start + length, self.end))
 
     def text(self, i: int) -> str:
         return self.data[self.start[i] : self.end[i]].tobytes().decode("utf-8", "replace")
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
+def words(column: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
     """Words of each text; nulls have none.  ``lower`` turns A-Z into a-z first."""
     data, offsets = text_buffer(column.fill_null(""))
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
     before = np.concatenate(([False], inside))
@@ -105,4 +114,5 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     end = np.flatnonzero(inside & (first[1:] | ~after)) + 1
     row = np.searchsorted(offsets, start, side="right") - 1
-    return Words(data, row, start, end, run_hashes(data, start, inside))
+    runs = Runs(data)
+    return Words(data, row, start, end, runs.hash(start, end), runs)
