@@ -27,6 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeweave.llm.reports import REPORT, as_text, counts
 from timeweave.llm.scratch import Scratch
 from timeweave.sources.tables import table_path
 
@@ -204,11 +205,6 @@ def _judged(model: PipelineModel, described: DataFrame) -> DataFrame:
     return model.transform(described).withColumn("score", vector_to_array("probability")[1])
 
 
-def _report(found: Column) -> Column:
-    name = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)
-    return F.array_join(F.transform(found, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
-
-
 def personal_data(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Spans of every row: ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``.
 
@@ -219,7 +215,7 @@ def personal_data(docs: DataFrame, scratch: Scratch) -> DataFrame:
     found = scratch.save(found)
     described = _described(found)
     fitted = fit(described, scratch)
-    added = F.lit(None).cast("array<struct<start:int,kind:int,end:int>>")
+    added = F.lit(None).cast(REPORT)
     if fitted:
         model, thresholds = fitted
         enough = F.element_at(F.array(*map(F.lit, thresholds)), F.col("kind") + 1)
@@ -234,9 +230,9 @@ def personal_data(docs: DataFrame, scratch: Scratch) -> DataFrame:
         found = found.join(chosen, F.col("_row") == F.col("_of"), "left")
         added = F.col("added")
     every = F.array_sort(F.concat("base", F.coalesce(added, F.array())))
-    number = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("bigint")
-    counts = [number(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(_report(F.col("base")), 256).alias("base_sha256"), _report(every).alias("spans"))
+    base = F.col("base")
+    digest = F.sha2(as_text(base, KINDS), 256).alias("base_sha256")
+    return found.select("doc_id", *counts(base, KINDS), digest, as_text(every, KINDS).alias("spans"))
 
 
 def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
