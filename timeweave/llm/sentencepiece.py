@@ -2,10 +2,11 @@
 
 The model file is read directly: its normaliser, the marker that stands for a space, the
 piece scores (unigram models) or the merges that they imply (BPE models), and byte fallback
-are rebuilt as a tokenizer of that library, which encodes a batch on several threads.
+are rebuilt as a tokenizer of that library, which encodes a batch on several threads.  Where
+no piece reaches over the start of a word, each different word of a batch is encoded once.
 
-Every text is also encoded by the SentencePiece library itself, and ``parity`` says whether
-the ids are equal.  The ids returned are those of the rebuilt tokenizer.  ``round_trip`` says
+Each of those is also encoded by the SentencePiece library itself, and ``parity`` says whether
+all ids of a text are equal.  The ids returned are those of the rebuilt tokenizer.  ``round_trip`` says
 whether decoding them gives the text back.  A null text is encoded as empty; an empty text has
 no ids.  Whole texts are encoded, however long.
 """
@@ -16,17 +17,24 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from timeweave.llm.words import slices
+from timeweave.llm.words import Runs, ragged, slices, text_buffer
 from timeweave.sources.tables import table_path
 
 MARKER = "▁"
 MODEL = "piece_bpe_32k.model"
+#: Units whose ids a worker keeps, and threads that it encodes with.  Several workers share a machine.
+REMEMBERED, THREADS = 150_000, 2
+#: Appended to a model file: a second normaliser message, which overrides the first one's added
+#: space (field 3) and squeezed spaces (field 4).
+_AS_IT_IS = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
 
@@ -83,50 +91,130 @@ def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
     return [pair for _, _, pair in sorted(found)]
 
 
-def build_tokenizer(data: bytes):
-    """A tokenizer of the tokenizers library that encodes like the SentencePiece model in ``data``."""
-    from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+def _core(model: dict):
+    """The bare model: pieces of text that is already normalised."""
+    from tokenizers import Tokenizer, models
 
-    model = read_model(data)
     pieces = model["pieces"]
     if model["kind"] == _UNIGRAM:
-        core = models.Unigram([(p, s) for p, s, _ in pieces], model["unknown"], bool(model["bytes"]))
-    elif model["kind"] == _BPE:
-        ids = {p: i for i, (p, _, _) in enumerate(pieces)}
-        merges = _merges({p: s for p, s, kind in pieces if kind in (_NORMAL, _USER)})
-        core = models.BPE(ids, merges, unk_token=pieces[model["unknown"]][0], fuse_unk=True, byte_fallback=bool(model["bytes"]))
-    else:
+        return Tokenizer(models.Unigram([(p, s) for p, s, _ in pieces], model["unknown"], bool(model["bytes"])))
+    if model["kind"] != _BPE:
         raise ValueError("only unigram and BPE models are supported")
-    tokenizer = Tokenizer(core)
+    merges = _merges({p: s for p, s, kind in pieces if kind in (_NORMAL, _USER)})
+    unknown = pieces[model["unknown"]][0]
+    ids = {p: i for i, (p, _, _) in enumerate(pieces)}
+    return Tokenizer(models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=bool(model["bytes"])))
+
+
+def build_tokenizer(data: bytes):
+    """A tokenizer of the tokenizers library that encodes like the SentencePiece model in ``data``."""
+    from tokenizers import Regex, decoders, normalizers
+
+    model = read_model(data)
+    tokenizer = _core(model)
     steps = [normalizers.Precompiled(model["charsmap"])] if model["charsmap"] else []
     if model["squeeze"]:
         steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
     steps += [normalizers.Prepend(" ")] if model["prefix"] else []
     steps += [normalizers.Replace(" ", MARKER)] if model["escape"] else []
     tokenizer.normalizer = normalizers.Sequence(steps)
-    if not any(MARKER in p.lstrip(MARKER) for p, _, kind in pieces if kind in (_NORMAL, _USER)):
-        # No piece reaches over the start of a word, so words can be encoded, and remembered, one by one.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+"), "isolated")
     first = [decoders.Strip(" ", 1, 0)] if model["prefix"] else []
     tokenizer.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), *first])
     tokenizer.encode_special_tokens = True
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def _coders(name: str):
-    """Both encoders for a model file that Spark sent to this executor, made once per worker."""
-    import sentencepiece
+class Encoded(NamedTuple):
+    ids: pa.ListArray
+    #: Whether the SentencePiece library gives the same ids, and whether decoding gives the text.
+    parity: np.ndarray
+    round_trip: np.ndarray
+
+
+class BatchEncoder:
+    """Encodes many texts at once, each different unit of them a single time.
+
+    A unit is a word with the space before it, or a whole text where some piece of the
+    vocabulary reaches over the start of a word.  Up to ``REMEMBERED`` units stay known from
+    one batch to the next, by their hash.
+    """
+
+    def __init__(self, data: bytes):
+        import sentencepiece
+        from tokenizers import decoders
+
+        model = read_model(data)
+        self._full = build_tokenizer(data)
+        self._plain = not model["charsmap"] and not model["squeeze"] and model["prefix"] and model["escape"]
+        self._by_word = not any(MARKER in p.lstrip(MARKER) for p, _, kind in model["pieces"] if kind in (_NORMAL, _USER))
+        self._core = _core(model)
+        self._core.encode_special_tokens = True
+        self._core.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
+        self._original = sentencepiece.SentencePieceProcessor(model_proto=data + _AS_IT_IS)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known units by hash, in order: length and place of their ids, and the two checks."""
+        self._hash = np.zeros(0, dtype=np.uint64)
+        self._about = np.zeros((4, 0), dtype=np.int64)
+        self._ids = np.zeros(0, dtype=np.int32)
+
+    def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
+        ids = [e.ids for e in self._core.encode_batch_fast(units, add_special_tokens=False)]
+        parity = [a == b for a, b in zip(ids, self._original.encode(units, num_threads=1), strict=True)]
+        back = [a == b for a, b in zip(self._core.decode_batch(ids, skip_special_tokens=False), units, strict=True)]
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        about = np.stack([lengths, len(self._ids) + np.cumsum(lengths) - lengths, parity, back])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))])
+        at = np.searchsorted(self._hash, hashes)
+        self._hash = np.insert(self._hash, at, hashes)
+        self._about = np.insert(self._about, at, about, axis=1)
+
+    def _normal(self, text: str) -> str:
+        if self._plain:
+            return (" " + text).replace(" ", MARKER) if text else ""
+        return self._full.normalizer.normalize_str(text)
+
+    def encode(self, texts: list[str]) -> Encoded:
+        normal = [self._normal(t) for t in texts]
+        data, offsets = text_buffer(pa.array(normal, pa.large_string()))
+        starts = offsets[:-1][np.diff(offsets) > 0]
+        if self._by_word:
+            marker = np.zeros(len(data) + 3, dtype=bool)
+            marker[3:-2] = (data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81)
+            starts = np.union1d(starts, np.flatnonzero(marker[3:] & ~marker[:-3]))
+        ends = np.append(starts[1:], len(data))
+        hashes, first, which = np.unique(Runs(data).hash(starts, ends), return_index=True, return_inverse=True)
+        if len(self._hash) > REMEMBERED:
+            self._forget()
+        new = ~np.isin(hashes, self._hash, assume_unique=True)
+        if new.any():
+            raw, at = data.tobytes(), first[new]
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        lengths, places, parity, back = self._about[:, np.searchsorted(self._hash, hashes)][:, which]
+        before = np.searchsorted(starts, offsets)
+        up_to = lambda values: np.append(0, np.cumsum(values))[before]
+        ids = pa.ListArray.from_arrays(pa.array(up_to(lengths).astype(np.int32)), pa.array(self._ids[ragged(places, lengths)]))
+        same = [MARKER not in t and n[1:].replace(MARKER, " ") == t for t, n in zip(texts, normal, strict=True)]
+        return Encoded(ids, np.diff(up_to(1 - parity)) == 0, np.array(same, dtype=bool) & (np.diff(up_to(1 - back)) == 0))
+
 
+@lru_cache(maxsize=1)
+def _model_data(name: str) -> bytes:
+    """A model file that Spark sent to this executor."""
     with open(SparkFiles.get(name), "rb") as file:
-        data = file.read()
-    return build_tokenizer(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+        return file.read()
 
 
-def _lists(values: list[list[int]]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    flat = np.fromiter((i for ids in values for i in ids), dtype=np.int32, count=int(offsets[-1]))
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+@lru_cache(maxsize=1)
+def _encoder(name: str) -> BatchEncoder:
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
+    return BatchEncoder(_model_data(name))
+
+
+@lru_cache(maxsize=1)
+def _decoder(name: str):
+    return build_tokenizer(_model_data(name))
 
 
 def send_model(spark: SparkSession, model_file: str) -> str:
@@ -140,15 +228,13 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     name = send_model(docs.sparkSession, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, check = _coders(name)
+        encoder = _encoder(name)
         for batch in batches:
             for part in slices(batch):
-                texts = part.column("text").fill_null("").to_pylist()
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                parity = [a == b for a, b in zip(ids, check.encode(texts, num_threads=1), strict=True)]
-                back = [a == b for a, b in zip(tokenizer.decode_batch(ids, skip_special_tokens=False), texts, strict=True)]
-                lengths = pa.array([len(x) for x in ids], pa.int64())
-                yield pa.record_batch([part.column("doc_id"), lengths, _lists(ids), pa.array(parity, pa.bool_()), pa.array(back, pa.bool_())], ["doc_id", "n_tokens", "ids", "parity", "round_trip"])
+                found = encoder.encode(part.column("text").fill_null("").to_pylist())
+                lengths = found.ids.value_lengths().cast(pa.int64())
+                columns = [part.column("doc_id"), lengths, found.ids, pa.array(found.parity), pa.array(found.round_trip)]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids", "parity", "round_trip"])
 
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -160,7 +246,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     name = send_model(encoded.sparkSession, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = _coders(name)
+        tokenizer = _decoder(name)
         for batch in batches:
             texts = tokenizer.decode_batch([x or [] for x in batch.column("ids").to_pylist()], skip_special_tokens=False)
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
@@ -169,6 +255,25 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string")
 
 
+def piece_counts(words: DataFrame, model_file: str) -> DataFrame:
+    """``piece, n``: how often the ``word`` column, each counted ``n`` times, holds each piece id.
+
+    Pieces repeat, once for each batch that holds them.
+    """
+    name = send_model(words.sparkSession, model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        core = _core(read_model(_model_data(name)))
+        for batch in batches:
+            ids = [e.ids for e in core.encode_batch_fast([MARKER + w for w in batch.column("word").to_pylist()], add_special_tokens=False)]
+            times = np.repeat(batch.column("n").to_numpy(), [len(x) for x in ids])
+            counts = np.bincount(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
+            found = np.flatnonzero(counts)
+            yield pa.record_batch([pa.array(found), pa.array(counts[found].astype(np.int64))], ["piece", "n"])
+
+    return words.select("word", "n").mapInArrow(run, "piece bigint, n bigint")
+
+
 def default_model() -> str:
     """The public 32,000-piece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
