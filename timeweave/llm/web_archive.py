@@ -105,7 +105,7 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
     first = named.where(F.col("_size") >= LEAST_REVISIT).groupBy(F.col("_sha1").alias("_same")).agg(F.min("_id").alias("refers_to"), F.count("*").alias("_n"))
     revisits = named.join(first.where("_n > 1"), F.col("_sha1") == F.col("_same")).where("_id > refers_to").select("_id", "_sha1", "refers_to").distinct()
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    rows = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("sha1") == F.col("_sha1")), "left")
+    rows = rows.join(revisits, (F.col("page_id") == F.col("_id")) & (F.col("sha1") == F.col("_sha1")), "left")
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "sha1").orderBy("url")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
