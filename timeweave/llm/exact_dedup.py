@@ -79,13 +79,11 @@ def duplicates(docs: DataFrame, location: str, scratch: Scratch, buckets: int =
 
 def without_duplicates(docs: DataFrame, location: str, scratch: Scratch, buckets: int = 64) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    kept = decide(docs, location, scratch, buckets).select(
-        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id")
-    )
-    rows = docs.select(F.struct("*").alias("_row"), _digest().alias("_digest"), F.col("doc_id").alias("_keep_id"))
-    same = rows["_digest"].eqNullSafe(kept["_digest"]) & rows["_keep_id"].eqNullSafe(kept["_keep_id"])
-    copy = F.row_number().over(Window.partitionBy("_digest", "_keep_id").orderBy("_keep_id"))
-    return rows.join(kept, same, "left_semi").withColumn("_copy", copy).where("_copy = 1").select("_row.*")
+    # Ids within a struct match even if they are null, and one key serves both steps, so rows move once.
+    kept = decide(docs, location, scratch, buckets).select(F.struct("digest", "keep_id").alias("_key"))
+    rows = docs.select(F.struct("*").alias("_row"), F.struct(_digest(), F.col("doc_id").cast("bigint")).alias("_key"))
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return rows.join(kept, "_key", "left_semi").withColumn("_copy", copy).where("_copy = 1").select("_row.*")
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def training_plan(docs: DataFrame, scratch: Scratch, **targets) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     sized = docs.select("doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("size"), F.xxhash64(text).alias("text_key"))
-    sized = scratch.save(sized.withColumn("_order", F.xxhash64("doc_id", "text_key")))
+    sized = scratch.save(sized.withColumn("_order", F.xxhash64("doc_id", "text_key")).hint("rebalance"))
     sized = sized.withColumn("_slice", F.shiftrightunsigned("_order", 64 - (SLICES - 1).bit_length()))
 
     slices = sized.groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size"))
@@ -137,18 +137,16 @@ def mixed(docs: DataFrame, scratch: Scratch, **targets) -> DataFrame:
     plan = training_plan(docs, scratch, **targets).where("taken > 0")
     # Rows repeated with the same id and text are one document here, with the positions of all.
     plan = plan.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("positions")).alias("_positions"))
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_positions")
-    rows = docs.select(
-        F.struct("*").alias("_row"), F.col("doc_id").alias("_doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text_key")
-    )
-    once = F.row_number().over(Window.partitionBy("_doc_id", "_text_key").orderBy("_doc_id"))
+    plan = plan.select(F.struct("doc_id", "text_key").alias("_key"), "_positions")
+    rows = docs.select(F.struct("*").alias("_row"), F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).alias("_key"))
+    once = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     return (
-        rows.join(plan, F.col("_doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
+        rows.join(plan, "_key")
         .withColumn("_once", once)
         .where("_once = 1")
-        .select("_row", "_doc_id", F.explode("_positions").alias("_position"))
-        .repartitionByRange("_position", "_doc_id")
-        .sortWithinPartitions("_position", "_doc_id")
+        .select("_row", "_key", F.explode("_positions").alias("_position"))
+        .repartitionByRange("_position", "_key")
+        .sortWithinPartitions("_position", "_key")
         .select("_row.*")
     )
 

@@ -212,7 +212,7 @@ def personal_data(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"), fixed_formats(text).alias("base"), proposals(text).alias("proposed"))
-    found = scratch.save(found)
+    found = scratch.save(found.hint("rebalance"))
     described = _described(found)
     fitted = fit(described, scratch)
     added = F.lit(None).cast(REPORT)

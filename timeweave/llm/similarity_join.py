@@ -83,11 +83,16 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(text: pa.Array) -> pa.Array:
     """The distinct shingles of each text, sorted, as little-endian 32-bit numbers."""
-    row, hashes = shingles(text.fill_null(""))
-    both = np.unique((row.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
-    offsets = np.searchsorted(both >> np.uint64(32), np.arange(len(text) + 1)) * 4
-    data = (both & np.uint64(0xFFFFFFFF)).astype("<u4")
-    return pa.BinaryArray.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+    def sets(text: pa.Array) -> pa.Array:
+        row, hashes = shingles(text)
+        both = np.unique((row.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+        offsets = np.searchsorted(both >> np.uint64(32), np.arange(len(text) + 1)) * 4
+        data = (both & np.uint64(0xFFFFFFFF)).astype("<u4")
+        return pa.BinaryArray.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+    parts = [sets(part.column("text")) for part in slices(pa.record_batch([text], ["text"]))]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
 def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -186,6 +191,8 @@ def similar_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
     connected component of links, ``links`` the rows with other texts that it is linked to.
     """
     rows = docs.select("text", _key().alias("text_key"), F.col("doc_id").cast("bigint").alias("doc_id"))
+    # Ids within a struct match even if they are null.
+    one = F.struct("text_key", "doc_id").alias("_one")
     texts = rows.mapInArrow(_prefixes, "text_key bigint, doc_id bigint, prefixes array<bigint>")
     texts = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"))
     texts = scratch.save(texts)
@@ -199,10 +206,8 @@ def similar_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
     found = scratch.save(found.join(sizes, F.col("root") == F.col("component")).select(F.col("node").alias("_node"), "component", "blocks"))
 
     # One row for each text: copies are left out before texts are moved.
-    candidates = texts.join(found, F.col("text_key") == F.col("_node")).select("text_key", "doc_id", "copies", "prefixes", "component", "blocks")
-    candidates = candidates.withColumnsRenamed({"text_key": "_text_key", "doc_id": "_doc_id"})
-    same = (F.col("text_key") == F.col("_text_key")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-    sets = rows.join(candidates, same).dropDuplicates(["text_key", "doc_id"])
+    candidates = texts.join(found, F.col("text_key") == F.col("_node")).select(one, "copies", "prefixes", "component", "blocks")
+    sets = rows.select(one, "text_key", "text").join(candidates, "_one").dropDuplicates(["_one"])
     block = F.pmod(F.xxhash64("text_key"), F.col("blocks")).alias("_block")
     sets = sets.select("text_key", "copies", "prefixes", "component", "blocks", block, F.arrow_udf(_shingle_sets, "binary")("text").alias("shingles"))
     pairs = sets.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
@@ -241,11 +246,10 @@ def similarity_join(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 def one_of_each_class(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The row with the smallest ``doc_id`` of each class of similar texts, with all columns."""
-    found = similar_texts(docs, scratch).select(F.col("text_key").alias("_found"), "class_id")
-    rows = docs.select(F.struct("*").alias("_row"), _key().alias("_key"), F.col("doc_id").cast("bigint").alias("_id"))
-    same = (F.col("_key") == F.col("_found")) & F.col("_id").eqNullSafe(F.col("class_id"))
-    once = F.row_number().over(Window.partitionBy("_key", "_id").orderBy("_id"))
-    return rows.join(found, same, "left_semi").withColumn("_once", once).where("_once = 1").select("_row.*")
+    found = similar_texts(docs, scratch).select(F.struct("text_key", "class_id").alias("_key"))
+    rows = docs.select(F.struct("*").alias("_row"), F.struct(_key(), F.col("doc_id").cast("bigint")).alias("_key"))
+    once = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return rows.join(found, "_key", "left_semi").withColumn("_once", once).where("_once = 1").select("_row.*")
 
 
 def run_similarity_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def fit(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> Model:
     )
     # The sample is bounded by SAMPLE_ROWS, so its ids can be sent to every executor.
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "_toxic")
-    sets = scratch.save(rows.mapInArrow(_term_sets, "toxic int, buckets array<int>"))
+    sets = scratch.save(rows.mapInArrow(_term_sets, "toxic int, buckets array<int>").hint("rebalance"))
     sets = sets.groupBy("buckets").agg(F.max("toxic").alias("toxic"))
     total, toxic = sets.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
     if not 0 < toxic < 1:
@@ -178,4 +178,4 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all ``documents``: ``doc_id, held_out, score, predicted``."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     scored = toxicity(docs, fit_on_training_labels(spark, docs, tables_dir))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return scored.hint("rebalance").select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
