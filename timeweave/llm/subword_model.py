@@ -126,7 +126,7 @@ def _score_texts(docs: DataFrame, common: pa.Table) -> DataFrame:
                 at[at == len(known)] = 0
                 hit = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
                 row, at = found.row[hit], at[hit]
-                total = lambda values: np.bincount(row, values, size)
+                total = lambda values: np.bincount(row, values, size).astype(float)
                 sums = [np.bincount(found.row, minlength=size), total(n[at] > 0).astype(np.int64), total(base[at]), total(log10[at])]
                 none = np.zeros(size, dtype=np.int64)
                 # The hash of a text's own row matches no word, and would count no times if it did.

@@ -68,7 +68,7 @@ def _term_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("_toxic"), buckets], ["toxic", "buckets"])
 
 
-def train(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.05, penalty: float = 2e-4) -> tuple:
+def train(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.05, penalty: float = 5e-4) -> tuple:
     """Bias, weights and factors of a factorization machine for 0/1 features, by Adam on log loss."""
     share = min(max(y.mean(), 1e-3), 1 - 1e-3)
     start = 0.05 * np.random.default_rng(0).standard_normal((x.shape[1], FACTORS))
@@ -137,7 +137,8 @@ def scores(model: Model, text: pa.Array) -> np.ndarray:
     z = model.bias + total(model.weights[at])
     for factor in model.factors.T:
         z = z + (total(factor[at]) ** 2 - total(factor[at] ** 2)) / 2
-    return 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-z))
 
 
 def toxicity(docs: DataFrame, model: Model) -> DataFrame:
