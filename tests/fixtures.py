@@ -43,49 +43,38 @@ def delta_frame(spark, rows):
 
 
 def bitemporal_example(spark):
-    """Three stored assets and ten deltas: corrections, cascades, erasures, appends, a no-op, a new key."""
-    e, v = ("ENTERPRISE", "INTERNAL"), ("BLOOMBERG", "VENDOR")
+    """Two stored assets; a correction, a split, an erasure, an append and a new asset."""
+    k, e, q = ("VNDR_K", "VENDOR"), ("ENTERPRISE", "INTERNAL"), ("VNDR_Q", "VENDOR")
     hist = [
-        (1, *e, "2023-01-01", "2023-02-01 23:59:59", "2023-01-01", "USA", "USD", "100.50", "2030-01-01"),
-        (1, *e, "2023-02-02", "2024-01-11 23:59:59", "2024-01-12 10:01:01", "USA", "USD", "100.50", "2031-05-01"),
-        (1, *e, "2024-01-12", None, "2024-01-12 10:01:05", "USA", "USD", "103.00", "2025-12-01"),
-        (2, *v, "2023-05-10", "2023-08-31 23:59:59", "2023-05-10", "CAN", "CAD", "1500.00", "2028-06-15"),
-        (2, *v, "2023-09-01", "2024-06-30 23:59:59", "2023-09-01", "CAN", "CAD", "1512.25", "2028-06-15"),
-        (2, *v, "2024-07-01", None, "2024-07-01", "CAN", "CAD", "1515.00", "2028-06-15"),
-        (3, *e, "2022-01-01", "2022-12-31 23:59:59", "2022-01-01", "GBR", "GBP", "85.20", "2025-01-01"),
-        (3, *e, "2023-01-01", "2023-06-30 23:59:59", "2023-01-01", "GBR", "GBP", "90.00", "2025-01-01"),
-        (3, *e, "2023-07-01", None, "2023-07-01", "GBR", "GBP", "92.50", "2025-01-01"),
+        (41, *k, "2019-03-04", "2019-08-18 23:59:59", "2019-03-04", "NOR", "NOK", "12.00", "2033-03-03"),
+        (41, *k, "2019-08-19", "2020-02-09 23:59:59", "2019-08-20", "NOR", "NOK", "12.00", "2033-03-03"),
+        (41, *k, "2020-02-10", None, "2020-02-10", "NOR", "SEK", "14.25", "2033-03-03"),
+        (58, *e, "2021-06-07", None, "2021-06-07", "CHE", "CHF", "700.00", None),
     ]
     deltas = [
-        (1, 1, 1, *e, "2023-01-01", "2023-01-15", None, None, "101.00", None),
-        (2, 1, 1, *e, "2024-01-12", "2024-01-20", None, None, None, DEL_DATE),
-        (3, 1, 2, *v, "2023-05-10", "2023-06-01", None, None, None, "2028-06-16"),
-        (4, 1, 2, *v, "2023-09-01", "2023-09-15", None, DEL_TEXT, None, None),
-        (5, 1, 2, *v, "2024-07-01", "2024-07-10", DEL_TEXT, None, None, None),
-        (6, 1, 2, *v, "2025-01-01", "2024-12-15", None, None, "1525.00", None),
-        (7, 1, 3, *e, "2022-01-01", "2022-02-01", "GBR", None, None, None),
-        (8, 1, 3, *e, "2023-07-01", "2023-07-02", None, None, DEL_PRICE, None),
-        (9, 1, 3, *e, "2026-03-01", "2025-12-01", None, "GBP", None, None),
-        (10, 1, 4, "EXTEL", "VENDOR", "2023-07-20", "2023-07-20", "JPN", "JPY", "25000.00", "2035-01-01"),
+        # The second start had inherited NOK and follows; the third has a currency of its own.
+        (1, 1, 41, *k, "2019-03-04", "2020-03-01", None, "DKK", None, None),
+        (2, 1, 41, *k, "2019-11-11", "2020-04-01", None, None, "13.10", None),
+        (3, 1, 58, *e, "2021-06-07", "2021-07-01", None, None, DEL_PRICE, None),
+        (4, 1, 58, *e, "2022-01-03", "2021-12-20", "AUT", None, None, None),
+        (5, 1, 77, *q, "2020-05-05", "2020-05-06", "ISL", "ISK", "9.99", "2040-01-01"),
     ]
     return history_frame(spark, hist), delta_frame(spark, deltas)
 
 
 # Latest versions expected after the merge: (asset, start, country, currency, price, maturity).
 BITEMPORAL_LATEST = {
-    (1, "2023-01-01", "USA", "USD", "101.00", "2030-01-01"),
-    (1, "2023-02-02", "USA", "USD", "101.00", "2031-05-01"),
-    (1, "2024-01-12", "USA", "USD", "103.00", None),
-    (2, "2023-05-10", "CAN", "CAD", "1500.00", "2028-06-16"),
-    (2, "2023-09-01", "CAN", None, "1512.25", "2028-06-16"),
-    (2, "2024-07-01", None, None, "1515.00", "2028-06-16"),
-    (2, "2025-01-01", None, None, "1525.00", "2028-06-16"),
-    (3, "2022-01-01", "GBR", "GBP", "85.20", "2025-01-01"),
-    (3, "2023-01-01", "GBR", "GBP", "90.00", "2025-01-01"),
-    (3, "2023-07-01", "GBR", "GBP", None, "2025-01-01"),
-    (3, "2026-03-01", "GBR", "GBP", None, "2025-01-01"),
-    (4, "2023-07-20", "JPN", "JPY", "25000.00", "2035-01-01"),
+    (41, "2019-03-04", "NOR", "DKK", "12.00", "2033-03-03"),
+    (41, "2019-08-19", "NOR", "DKK", "12.00", "2033-03-03"),
+    (41, "2019-11-11", "NOR", "DKK", "13.10", "2033-03-03"),
+    (41, "2020-02-10", "NOR", "SEK", "14.25", "2033-03-03"),
+    (58, "2021-06-07", "CHE", "CHF", None, None),
+    (58, "2022-01-03", "AUT", "CHF", None, None),
+    (77, "2020-05-05", "ISL", "ISK", "9.99", "2040-01-01"),
 }
+# Four stored versions; two for the correction, two each for the split and the append (the version
+# before them is shortened), one for the erasure and one for the new asset.
+BITEMPORAL_VERSIONS = 12
 
 
 def latest_tuple(row) -> tuple:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fixtures import (
     BITEMPORAL_LATEST,
+    BITEMPORAL_VERSIONS,
     bitemporal_example,
     delta_frame,
     history_frame,
@@ -24,7 +25,7 @@ def test_bitemporal_merge_worked_example(spark):
     history, delta = bitemporal_example(spark)
     merged, rejected = merges.merge_bitemporal(history, delta)
     rows = merged.collect()
-    assert len(rows) == 24
+    assert len(rows) == BITEMPORAL_VERSIONS
     latest = {latest_tuple(r) for r in rows if r["is_latest_txn"]}
     assert latest == BITEMPORAL_LATEST
     assert rejected.count() == 0
@@ -100,37 +101,28 @@ def _claims_frame(spark, rows):
 
 
 def test_winner_timeline_worked_example(spark):
-    rank = spark.createDataFrame([("R1", 1), ("R2", 2), ("R3", 3), ("R4", 4)], TABLE_SCHEMAS["source_ranking"])
+    rank = spark.createDataFrame([("NORTH", 1), ("EAST", 2), ("WEST", 3)], TABLE_SCHEMAS["source_ranking"])
     t = ts
     claims = _claims_frame(
         spark,
         [
-            ("id1", "price", "R3", "value1", t("2022-01-01 01:01"), None, t("2022-01-01 01:01"), 1),
-            ("id1", "price", "R2", "value2", t("2022-01-15 10:05"), None, t("2022-01-15 10:05"), 2),
-            ("id1", "price", "R1", "value3", t("2022-01-20 01:01"), None, t("2022-01-20 01:01"), 3),
-            ("id1", "price", "R1", "value3", t("2022-01-20 01:01"), t("2022-01-22 03:00"), t("2022-01-22 03:02"), 4),
-            ("id1", "price", "R4", "value4", t("2022-01-30 09:05"), None, t("2022-01-30 09:05"), 5),
-            ("id1", "qty", "R4", "100", t("2022-01-30 09:05"), None, t("2022-01-30 09:05"), 6),
-            ("id2", "price", "R4", "value21", t("2021-01-30 01:05"), None, t("2021-01-30 01:05"), 7),
-            ("id2", "qty", "R4", "10", t("2021-01-30 01:05"), None, t("2021-01-30 01:05"), 8),
+            ("bond-9", "coupon", "WEST", "3.1", t("2018-04-02 08:00"), None, t("2018-04-02 09:00"), 1),
+            ("bond-9", "coupon", "EAST", "3.2", t("2018-04-20"), t("2018-05-15"), t("2018-04-20"), 2),
+            ("bond-9", "coupon", "NORTH", "3.4", t("2018-04-10 12:00"), t("2018-05-01"), t("2018-04-11"), 3),
+            ("bond-9", "country", "EAST", "PRT", t("2018-06-01"), None, t("2018-06-01"), 4),
         ],
     )
-    winners = survivorship.winner_timeline(claims, rank).collect()
-    assert len(winners) == 7
-    price = sorted(
-        ((r["row_value"], r["data_source"], r["start_ts"], r["end_ts"]) for r in winners
-         if (r["row_id"], r["row_type"]) == ("id1", "price")),
-        key=lambda x: x[2],
-    )
+    winners = survivorship.winner_timeline(claims, rank)
     us = dt.timedelta(microseconds=1)
-    assert price == [
-        ("value1", "R3", t("2022-01-01 01:01"), t("2022-01-15 10:05") - us),
-        ("value2", "R2", t("2022-01-15 10:05"), t("2022-01-20 01:01") - us),
-        ("value3", "R1", t("2022-01-20 01:01"), t("2022-01-22 03:00") - us),
-        ("value2", "R2", t("2022-01-22 03:00"), None),
-    ]
-    lineage = survivorship.union_lineage(survivorship.winner_timeline(claims, rank), claims)
-    assert lineage.count() == 15
+    got = {(r["row_type"], r["row_value"], r["data_source"], r["start_ts"], r["end_ts"]) for r in winners.collect()}
+    assert got == {
+        ("coupon", "3.1", "WEST", t("2018-04-02 08:00"), t("2018-04-10 12:00") - us),
+        ("coupon", "3.4", "NORTH", t("2018-04-10 12:00"), t("2018-05-01") - us),
+        ("coupon", "3.2", "EAST", t("2018-05-01"), t("2018-05-15") - us),
+        ("coupon", "3.1", "WEST", t("2018-05-15"), None),
+        ("country", "PRT", "EAST", t("2018-06-01"), None),
+    }
+    assert survivorship.union_lineage(winners, claims).count() == len(got) + 4
 
 
 def _brute_force_points(claims, ranks):
@@ -190,75 +182,100 @@ def test_customer_roll_forward_and_ends(spark):
     raw = _customers(
         spark,
         [
-            (1, "2023-01-01 00:00:00", "2023-01-01 01:00:00", "A", None, "X", 0),
-            (1, "2023-01-01 00:00:00", "2023-01-01 02:00:00", "A", "B", "X", 1),
-            (1, "2023-01-01 00:00:00", "2023-01-01 03:00:00", "C", "B", None, 2),
-            (1, "2023-01-01 00:00:00", "2023-01-01T03:00:00.000000", None, None, "Y", 3),
-            (1, "2023-01-01 00:00:00", "2023-01-01 03:00:00", None, "C", None, 4),
-            (2, "2023-01-02 00:00:00", "2023-01-02 01:00:00", "D", "E", None, 5),
-            (2, "2023-01-02 00:00:00", "not a time", None, None, "F", 6),
-            (2, "2023-01-05 00:00:00", "", "G", None, None, 7),
+            (31, "2020-09-14 00:00:00", "2020-09-14 08:10:00", "red", None, None, 0),
+            (31, "2020-09-14 00:00:00", "2020-09-14 08:40:00", None, "oak", None, 1),
+            (31, "2020-09-14 00:00:00", "2020-09-14T08:40:00.000000", None, None, "7", 2),
+            (31, "2020-09-14 00:00:00", "2020-09-14 09:55:00", "blue", None, None, 3),
+            (31, "2020-11-02 00:00:00", "soon", "green", None, None, 4),
+            (31, "2020-11-02 00:00:00", "2020-11-03 10:00:00", None, "elm", None, 5),
+            (32, "2020-10-05 00:00:00", "", "grey", None, "1", 6),
         ],
     )
     versions = customers.parse_versions(raw)
     filled = {r["row_seq"]: (r["datacol1"], r["datacol2"], r["datacol3"]) for r in customers.cust_roll_forward(versions).collect()}
-    assert filled[2] == ("C", "B", "X")
-    assert filled[3] == ("C", "B", "Y")
-    assert filled[4] == ("C", "C", "Y")
-    # An unparseable change time sorts first within its start.
-    assert filled[6] == (None, None, "F")
-    assert filled[5] == ("D", "E", "F")
-    assert filled[7] == ("G", None, None)
+    # An unparseable change time sorts first within its start; nothing is filled across starts.
+    assert filled == {
+        0: ("red", None, None), 1: ("red", "oak", None), 2: ("red", "oak", "7"), 3: ("blue", "oak", "7"),
+        4: ("green", None, None), 5: ("green", "elm", None), 6: ("grey", None, "1"),
+    }
     ends = {r["row_seq"]: r["end_tms"] for r in customers.cust_valid_end(versions).collect()}
-    assert ends[5] == ends[6] == ts("2023-01-05") - dt.timedelta(microseconds=1)
-    assert ends[0] is None and ends[7] is None
+    before = ts("2020-11-02") - dt.timedelta(microseconds=1)
+    assert ends == {0: before, 1: before, 2: before, 3: before, 4: None, 5: None, 6: None}
     current = {r["cust_id"]: (r["row_seq"], r["datacol1"], r["datacol2"], r["datacol3"])
                for r in customers.cust_current_state(versions).collect()}
-    assert current[2] == (7, "G", "E", "F")
-    assert [r["row_seq"] for r in customers.unparsed_change_times(raw).orderBy("row_seq").collect()] == [6, 7]
+    assert current == {31: (5, "green", "elm", "7"), 32: (6, "grey", None, "1")}
+    assert [r["row_seq"] for r in customers.unparsed_change_times(raw).orderBy("row_seq").collect()] == [4, 6]
 
 
 LOG_SCHEMA = TABLE_SCHEMAS["rating_log"]
 
 
-def _log(spark, batch):
-    """A log holding an open insert of A from 2025-11-01, followed by ``batch`` rows (start, end, value, action)."""
-    rows = [("0000000042", "AGENCY", ts("2025-11-01"), None, ts("2025-11-01 10:00"), "A", "PT", ts("2025-11-01 10:00"), 1)]
+def _log(spark, batch, minutes=1):
+    """An insert of BB from 2021-04-06, then ``batch`` rows (start, end, value, action), so many minutes apart."""
+    first = ts("2021-04-06 07:30")
+    rows = [("0000000907", "AG_X", ts("2021-04-06"), None, first, "BB", "PT", first, 1)]
     for i, (start, end, value, action) in enumerate(batch):
-        when = ts("2025-11-12 09:00") + dt.timedelta(minutes=i)
-        rows.append(("0000000042", "AGENCY", ts(start), ts(end) if end else None, when, value, action, when, 2 + i))
+        when = ts("2021-07-01 12:00") + dt.timedelta(minutes=i * minutes)
+        rows.append(("0000000907", "AG_X", ts(start), ts(end) if end else None, when, value, action, when, 2 + i))
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 
-CHANGE_LOG_CASES = [
-    ([("2025-11-01", "2025-11-09", "A", "UP"), ("2025-11-10", None, "B", "PT")],
-     {("2025-11-01", "2025-11-09", "A"), ("2025-11-10", None, "B")}, {("2025-11-10", "B")}),
-    ([("2025-11-10", None, "B", "PT")],
-     {("2025-11-01", "2025-11-09", "A"), ("2025-11-10", None, "B")}, {("2025-11-10", "B")}),
-    ([("2025-11-01", "2025-11-09", "A", "UP")],
-     {("2025-11-01", "2025-11-09", "A")}, {("2025-11-10", "$$DELETED$$")}),
-    ([("2025-11-01", None, "B", "UP")], {("2025-11-01", None, "B")}, {("2025-11-01", "B")}),
-    ([("2025-11-01", None, "A", "DL")], set(), {("2025-11-01", "$$DELETED$$")}),
-    ([("2025-11-01", None, "A", "DL"), ("2025-11-05", None, "B", "PT")],
-     {("2025-11-05", None, "B")}, {("2025-11-01", "$$DELETED$$"), ("2025-11-05", "B")}),
-    ([("2025-11-01", None, "A", "DL"), ("2025-10-01", None, "A+", "PT")],
-     {("2025-10-01", None, "A+")}, {("2025-10-01", "A+"), ("2025-11-01", "A+")}),
-]
+# Rows of a batch, the timeline after it, and its changes.
+CHANGE_LOG_CASES = {
+    "a deleted start is inserted again": (
+        [("2021-04-06", None, "BB", "DL"), ("2021-04-06", None, "A", "PT")],
+        {("2021-04-06", None, "A")},
+        {("2021-04-06", "A")},
+    ),
+    "inserts older than a delete do not follow it": (
+        [("2021-05-03", None, "B", "PT"), ("2021-06-01", None, "CC", "PT"), ("2021-05-03", None, "B", "DL")],
+        {("2021-04-06", "2021-05-31", "BB"), ("2021-06-01", None, "CC")},
+        {("2021-05-03", "$$DELETED$$"), ("2021-06-01", "CC")},
+    ),
+    "the nearest earlier insert takes a deleted start": (
+        [("2021-04-06", None, "BB", "DL"), ("2021-02-08", None, "D", "PT"), ("2021-03-15", None, "E", "PT")],
+        {("2021-02-08", "2021-03-14", "D"), ("2021-03-15", None, "E")},
+        {("2021-02-08", "D"), ("2021-03-15", "E"), ("2021-04-06", "E")},
+    ),
+    "a live start replaces the erasure after an end": (
+        [("2021-06-22", None, "C", "PT"), ("2021-04-06", "2021-06-21", "BB", "UP")],
+        {("2021-04-06", "2021-06-21", "BB"), ("2021-06-22", None, "C")},
+        {("2021-06-22", "C")},
+    ),
+}
 
 
 def test_change_log_rules(spark):
     def day(t):
         return t.strftime("%Y-%m-%d") if t else None
 
-    for batch, timeline, changes in CHANGE_LOG_CASES:
+    for name, (batch, timeline, changes) in CHANGE_LOG_CASES.items():
         log = _log(spark, batch)
         got_timeline = {
             (day(r["effective_start_date"]), day(r["effective_end_date"]), r["rating_value"])
             for r in ratings.cdc_timeline_full(log).collect()
         }
-        assert got_timeline == timeline, batch
+        assert got_timeline == timeline, name
         got_changes = {(day(r["start_date"]), r["rating_value"]) for r in ratings.cdc_changeset(log, 1, 100).collect()}
-        assert got_changes == changes, batch
+        assert got_changes == changes, name
+
+
+def test_an_insert_never_follows_its_own_end(spark):
+    batch = [("2021-05-03", None, "B", "PT"), ("2021-05-03", "2021-05-20", "B", "UP")]
+    changes = ratings.cdc_changeset(_log(spark, batch, minutes=0), 1, 100).collect()
+    assert [(r["start_date"], r["rating_value"]) for r in changes] == [(ts("2021-05-21"), "$$DELETED$$")]
+
+
+def test_stored_erasures_stay_erased(spark):
+    e = ("ENTERPRISE", "INTERNAL")
+    rows = [
+        (9, *e, "2020-01-06", "2020-03-01 23:59:59", "2020-01-06", "FIN", "EUR", "5.00", None),
+        (9, *e, "2020-03-02", "2020-06-07 23:59:59", "2020-03-02", "$$DELETED$$", "EUR", "6.00", None),
+        (9, *e, "2020-06-08", None, "2020-06-08", None, "EUR", "7.00", None),
+    ]
+    delta = delta_frame(spark, [(1, 1, 9, *e, "2020-09-07", "2020-09-07", None, None, "8.00", None)])
+    merged = merges.merge_locf(history_frame(spark, rows), delta).orderBy("start_tms").collect()
+    assert [r["asset_country"] for r in merged] == ["FIN", None, None, None]
 
 
 def test_incremental_timeline_equals_full(spark, data_root):

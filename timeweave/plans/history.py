@@ -43,14 +43,18 @@ def history_validate(history: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS).withColumn("reason", invalid_reason())
 
 
+def valid_stored(history: DataFrame, keep_audit: bool = False) -> DataFrame:
+    """Valid rows, exact repeats once, with leaked erase markers as they are."""
+    columns = list(HISTORY_COLUMNS) + (list(AUDIT_COLUMNS) if keep_audit else [])
+    return history.filter(is_valid_version()).select(*columns).dropDuplicates()
+
+
 def cleanse_stored(history: DataFrame, keep_audit: bool = False) -> DataFrame:
     """Valid rows, exact repeats once, leaked string and price erase markers as NULL.
 
     Case, blanks, ends and stored flags are left as they are.
     """
-    columns = list(HISTORY_COLUMNS) + (list(AUDIT_COLUMNS) if keep_audit else [])
-    valid = history.filter(is_valid_version()).select(*columns).dropDuplicates()
-    return clear_markers(valid, ATTRS, timestamps=None)
+    return clear_markers(valid_stored(history, keep_audit), ATTRS, timestamps=None)
 
 
 def history_cleanse(history: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ from timeweave.plans.history import (
     cleanse_stored,
     live_versions,
     hot_keys_in,
+    valid_stored,
     with_next_start,
 )
 from timeweave.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -120,10 +121,10 @@ def merge_locf(history: DataFrame, delta: DataFrame) -> DataFrame:
     """History versions and deltas as one sequence per key; NULLs filled forward; no-ops dropped; axes rebuilt.
 
     Order: start, change time, history before delta, then delta id.  Stored
-    values are never overwritten.  Erase markers are cleared after the fill,
-    so an erased cell stays erased until a later value arrives.
+    values are never overwritten.  Erase markers, stored ones too, are cleared
+    after the fill, so an erased cell stays erased until a later value arrives.
     """
-    h = cleanse_stored(history).select(
+    h = valid_stored(history).select(
         *KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(0).alias("_origin"), F.lit(None).cast("bigint").alias("delta_id"),
         F.col("txn_start_tms").alias("_t"),
     )
@@ -140,7 +141,7 @@ def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
     takes its values -- and its change time -- from the replay before it).
     Lossless only when the deltas hold every change after the first state.
     """
-    clean = cleanse_stored(history)
+    clean = valid_stored(history)
     first = oldest_per_group(clean, KEY, ["start_tms", "last_chg_tms", "txn_start_tms"]).select(
         *KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(None).cast("bigint").alias("delta_id")
     )

@@ -153,8 +153,8 @@ def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
     * a delete with an earlier-starting follow-up: the nearest such
       follow-up's value again at the deleted start.
 
-    A follow-up is a batch insert of the same key, not older than the record,
-    whose start is not deleted.  Per key and day a value beats an erase, and
+    A follow-up is a batch insert of the same key at another start, not older
+    than the record, whose start is not deleted.  Per key and day a value beats an erase, and
     no end erase is emitted on a day where a live record starts in the log.
     """
     newest = latest_version(batch).withColumn("_eff", effective_change(batch))
@@ -183,7 +183,7 @@ def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
         F.col("rating_value").alias("f_value"),
         F.col(SEQ).alias("f_seq"),
     )
-    paired = c.join(f, KEY, "inner").filter(F.col("f_eff") >= F.col("c_eff"))
+    paired = c.join(f, KEY, "inner").filter((F.col("f_eff") >= F.col("c_eff")) & (F.col("f_start") != F.col("c_start")))
     earlier = F.col("f_start") < F.col("c_start")
     followed = paired.groupBy(*KEY, "c_start").agg(
         F.count(F.lit(1)).alias("n_follow"),
