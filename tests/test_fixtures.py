@@ -319,3 +319,47 @@ def test_merge_presets_leave_no_markers(spark, data_root):
         assert leaked.count() == 0
         # At most one latest version per (key, start, change time) and never an inverted transaction interval.
         assert merged.filter(F.col("txn_end_tms") < F.col("txn_start_tms")).count() == 0
+
+
+def _corrected(spark):
+    """Two corrections of one start, the second older than a cascade that reaches the next start."""
+    e = ("ENTERPRISE", "INTERNAL")
+    rows = [
+        (6, *e, "2022-02-07", "2022-05-08 23:59:59", "2022-02-07", "PRT", "EUR", "3.00", None),
+        (6, *e, "2022-05-09", None, "2022-05-09", "PRT", "EUR", "4.00", None),
+    ]
+    batch = [
+        (1, 1, 6, *e, "2022-02-07", "2022-08-01", "GRC", None, None, None),
+        (2, 1, 6, *e, "2022-02-07", "2022-08-02", None, None, "3.50", None),
+        (3, 1, 6, *e, "2022-05-09", "2022-07-04", "MLT", None, None, None),
+    ]
+    return history_frame(spark, rows), delta_frame(spark, batch)
+
+
+def test_a_direct_correction_beats_a_cascaded_one(spark):
+    from timeweave.plans import presets
+
+    got = {r["start_tms"]: (r["asset_country"], str(r["asset_price"])) for r in presets.cascade_resolve(*_corrected(spark)).collect()}
+    assert got == {ts("2022-02-07"): ("GRC", "3.5000"), ts("2022-05-09"): ("MLT", "4.0000")}
+
+
+def test_both_corrections_of_a_start_survive(spark):
+    from timeweave.plans import presets
+
+    for merge in (presets.merge_row_cascade, presets.merge_delayed_delete):
+        latest = [r for r in merge(*_corrected(spark)).collect() if r["is_latest_txn"] and r["start_tms"] == ts("2022-02-07")]
+        assert [(r["asset_country"], str(r["asset_price"])) for r in latest] == [("GRC", "3.5000")]
+
+
+def test_stored_nulls_are_not_filled_by_a_second_merge(spark):
+    from timeweave.plans import presets
+
+    e = ("ENTERPRISE", "INTERNAL")
+    rows = [
+        (8, *e, "2022-02-07", "2022-05-08 23:59:59", "2022-02-07", "PRT", "EUR", "3.00", None),
+        (8, *e, "2022-05-09", None, "2022-05-09", None, "EUR", "4.00", None),
+    ]
+    delta = delta_frame(spark, [(1, 1, 8, *e, "2022-09-05", "2022-09-05", None, None, "5.00", None)])
+    for merge in (presets.merge_row_cascade, presets.merge_delayed_delete):
+        got = {(r["start_tms"], r["asset_country"], r["asset_currency"]) for r in merge(history_frame(spark, rows), delta).collect()}
+        assert got == {(ts("2022-02-07"), "PRT", "EUR"), (ts("2022-05-09"), None, "EUR"), (ts("2022-09-05"), None, "EUR")}

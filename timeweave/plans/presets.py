@@ -21,7 +21,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeweave.functions.scalars import ERASE_STRING, clear_markers, is_erased, minus_tick, plus_tick
+from timeweave.functions.scalars import (
+    ERASE_STRING,
+    ERASE_TIMESTAMP,
+    clear_markers,
+    erase_marker,
+    is_erased,
+    minus_tick,
+    plus_tick,
+)
 from timeweave.operators import bitemporal, cascade
 from timeweave.operators.scans import forward_fill_sliced, month_slice
 from timeweave.operators.versions import newest_per_group
@@ -86,8 +94,8 @@ def _new_start_deltas(clean: DataFrame, d: DataFrame, inherit: bool) -> DataFram
 def cascade_resolve(history: DataFrame, delta: DataFrame) -> DataFrame:
     """One synthetic version per row reached by a correction, directly or by cascade.
 
-    Per column the latest delta's value wins (a direct patch beats a cascaded
-    one from the same delta); columns no delta reached keep the stored value.
+    Per column a direct patch beats every cascaded one, and among equals the
+    latest delta wins; columns no delta reached keep the stored value.
     The version is dated after every contributing change and a second after
     the row it replaces.
     """
@@ -116,7 +124,7 @@ def cascade_resolve(history: DataFrame, delta: DataFrame) -> DataFrame:
         *KEY, "start_tms", "delta_id", "_c", "column_name", pick.alias("value"), F.lit(1).alias("_prio")
     )
     patches = direct.unionByName(cascaded)
-    order = F.struct("_c", "delta_id", "_prio")
+    order = F.struct("_prio", "_c", "delta_id")
     resolved = patches.groupBy(*KEY, "start_tms").agg(
         *[
             F.max_by(F.struct(F.col("value")), F.when(F.col("column_name") == c, order)).alias(f"_r_{c}")
@@ -166,16 +174,34 @@ def _closing_versions(clean: DataFrame, d: DataFrame, live: DataFrame) -> DataFr
     )
 
 
-def _fill_and_flag(stacked: DataFrame, erase_forward: bool, current_per_start: bool, sliced: bool | None = None) -> DataFrame:
-    """Fills the timeline, applies the erase rule, rebuilds the transaction axis and fills missing ends."""
+def _corrected_so_far() -> list[Column]:
+    """Each attribute after this correction and all earlier ones of the same start; erase markers stay."""
+    so_far = Window.partitionBy(*KEY, "start_tms").orderBy("last_chg_tms", "delta_id")
+    latest = {c: F.last(F.when(F.col(f"changed_{c}"), F.col(c)), ignorenulls=True).over(so_far) for c in ATTRS}
+    return [F.coalesce(latest[c], F.col(f"old_{c}")).alias(c) for c in ATTRS]
+
+
+def _explicit(df: DataFrame) -> DataFrame:
+    """Writes empty cells as erased ones, so that a fill keeps them empty."""
+    return df.withColumns({c: F.coalesce(F.col(c), erase_marker(df.schema[c].dataType, ERASE_TIMESTAMP)) for c in ATTRS})
+
+
+def _fill_and_flag(
+    full: DataFrame, sparse: DataFrame, erase_forward: bool, current_per_start: bool, sliced: bool | None = None
+) -> DataFrame:
+    """Fills the ``sparse`` rows, applies the erase rule, rebuilds the transaction axis and fills missing ends.
+
+    Empty cells of ``full`` rows are values: they stay empty and are passed on.
+    """
     order = ["start_tms", "last_chg_tms", "txn_start_tms"]
-    df = stacked
+    stacked = full.unionByName(sparse)
+    df = _explicit(full).unionByName(sparse)
     slices = month_slice("start_tms")
     if erase_forward:
         # An erasure blanks its column at its start and at every later start.
         # The first erasing start per key is an aggregate (combined before the shuffle), joined back.
-        first_erase = df.groupBy(*KEY).agg(
-            *[F.min(F.when(is_erased(df, c), F.col("start_tms"))).alias(f"_erase_{c}") for c in ATTRS]
+        first_erase = stacked.groupBy(*KEY).agg(
+            *[F.min(F.when(is_erased(stacked, c), F.col("start_tms"))).alias(f"_erase_{c}") for c in ATTRS]
         )
         df = df.join(first_erase, KEY, "left")
         df = forward_fill_sliced(df, KEY, order, ATTRS, slices, sliced=sliced)
@@ -214,7 +240,7 @@ def merge_row_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
         "end_tms",
         "last_chg_tms",
         # The raw cell, marker included, so the forward erase can find it.
-        *[F.when(F.col(f"changed_{c}"), F.col(c)).otherwise(F.col(f"old_{c}")).alias(c) for c in ATTRS],
+        *_corrected_so_far(),
     )
     reached = cascade.cascade_all_columns(pos_live, flags, KEY, "start_tms", ATTRS)
     carry = corr.select(
@@ -229,13 +255,12 @@ def merge_row_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
         *_patch_columns(corr, {c: F.col(f"changed_{c}") for c in ATTRS}, base_prefix="base_"),
     )
     fresh = _new_start_deltas(clean, d, inherit=False)
-    stacked = (
+    full = (
         clean.unionByName(direct.transform(_as_history))
         .unionByName(cascaded.transform(_as_history))
         .unionByName(_closing_versions(clean, d, live))
-        .unionByName(fresh.transform(_as_history))
     )
-    return _fill_and_flag(stacked, erase_forward=True, current_per_start=False, sliced=hot_keys_in(history, delta))
+    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=True, current_per_start=False, sliced=hot_keys_in(history, delta))
 
 
 def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -247,7 +272,7 @@ def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
         "end_tms",
         "last_chg_tms",
         # The raw cell, marker included: the marker is cleared after the fill.
-        *[F.when(F.col(f"changed_{c}"), F.col(c)).otherwise(F.col(f"old_{c}")).alias(c) for c in ATTRS],
+        *_corrected_so_far(),
     )
     inherited = cascade.cascade_inherited(pos_live, flags, KEY, "start_tms", ATTRS)
     per_row = inherited.groupBy("delta_id", "start_tms").agg(F.collect_set("column_name").alias("_cols"))
@@ -261,13 +286,12 @@ def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
         *_patch_columns(raw, {c: F.array_contains("_cols", c) for c in ATTRS}, base_prefix="base_"),
     )
     fresh = _new_start_deltas(clean, d, inherit=False)
-    stacked = (
+    full = (
         clean.unionByName(direct.transform(_as_history))
         .unionByName(cascaded.transform(_as_history))
         .unionByName(_closing_versions(clean, d, live))
-        .unionByName(fresh.transform(_as_history))
     )
-    return _fill_and_flag(stacked, erase_forward=False, current_per_start=True, sliced=hot_keys_in(history, delta))
+    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=False, current_per_start=True, sliced=hot_keys_in(history, delta))
 
 
 def delete_forward(history: DataFrame, delta: DataFrame) -> DataFrame:
