@@ -61,11 +61,6 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], na
     return df.withColumn(name, F.row_number().over(w))
 
 
-def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row per ``group`` under ``order`` (Spark plans a window group limit)."""
-    return rank_within(df, group, order).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def forward_fill(df: DataFrame, partition: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
     """Each of ``columns`` takes the last non-NULL value at or before the row."""
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -121,14 +121,6 @@ def delta_dedupe(delta: DataFrame) -> DataFrame:
     ).select("delta_id", "batch_id", "copies")
 
 
-def first_copies(delta: DataFrame) -> DataFrame:
-    """Deltas that are not a redelivered copy of a delta with a lower id."""
-    w = Window.partitionBy(*content_columns(delta))
-    return delta.withColumn("_first", F.min("delta_id").over(w)).filter(
-        F.col("delta_id") == F.col("_first")
-    ).drop("_first")
-
-
 def delta_quarantine(clean: DataFrame, delta: DataFrame) -> DataFrame:
     """Why each delta cannot be applied: missing_field, copy, prehistory, or NULL when it can."""
     w = Window.partitionBy(*content_columns(delta))

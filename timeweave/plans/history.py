@@ -188,11 +188,6 @@ def history_interval_audit(clean: DataFrame, sliced: bool | None = None) -> Data
     return audited.withColumn("issue", issue).filter(F.col("issue").isNotNull())
 
 
-def present_values(df: DataFrame) -> DataFrame:
-    """Attribute cells with leaked string and price erase markers read as NULL."""
-    return df.withColumns({c: marker_as_null(df, c, timestamps=None) for c in ATTRS})
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 

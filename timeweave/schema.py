@@ -6,8 +6,6 @@ inference and a file written with an unexpected type fails at the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import types as T
 
 TS = T.TimestampNTZType()
@@ -145,29 +143,3 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 HISTORY_SCHEMA = _struct(*HISTORY_FIELDS)
-
-
-@dataclass(frozen=True)
-class AssetRoles:
-    """Column roles of an asset history and its deltas.
-
-    ``key`` names the entity, ``start`` the valid start, ``change`` the
-    change time, ``attributes`` the versioned values and ``seq`` the unique
-    arrival id of a delta, used as the last tie-breaker.
-    """
-
-    key: tuple[str, ...] = ASSET_KEY
-    start: str = "start_tms"
-    end: str = "end_tms"
-    change: str = "last_chg_tms"
-    txn_start: str = "txn_start_tms"
-    txn_end: str = "txn_end_tms"
-    attributes: tuple[str, ...] = ASSET_ATTRIBUTES
-    seq: str = "delta_id"
-
-    @property
-    def version_key(self) -> tuple[str, ...]:
-        return self.key + (self.start, self.txn_start)
-
-
-ASSET = AssetRoles()
