@@ -4,7 +4,7 @@
    times its own size; what a full source cannot take is shared again by weight.
 2. The source's documents form a stream in a fixed pseudo-random order, repeated until the
    target is met.  Whole documents are taken; the last pass stops at the document whose
-   middle lies beyond the target.
+   middle lies beyond the target, and one document is added or left out if that comes closer.
 3. The weight schedule says how a source's demand is spread over the training run.  Its
    integral is the source's cumulative demand; inverting that at a document's place in the
    stream gives the document's training position between 0 and 1.
@@ -89,6 +89,21 @@ def _position(done: Column) -> Column:
     return F.when(start == end, done).otherwise((root - start) / (end - start))
 
 
+def _closer(placed: DataFrame) -> DataFrame:
+    """Changes ``_last`` for the one document of each source that brings its last pass closest to the target."""
+    reached = F.sum(F.when(F.col("_last"), F.col("size")).otherwise(0))
+    gaps = placed.groupBy(F.col("source").alias("_of")).agg((F.first("_rest") - reached).alias("_gap"))
+    miss = F.abs(F.col("size") - F.abs("_gap"))
+    best = (
+        placed.join(gaps, F.col("source").eqNullSafe(F.col("_of")))
+        .where((F.col("size") > 0) & (F.col("_last") == (F.col("_gap") < 0)) & (miss < F.abs("_gap")))
+        .groupBy("_of")
+        .agg(F.min_by("_me", F.struct(miss, "_me")).alias("_me"))
+        .select("_me", F.lit(True).alias("_change"))
+    )
+    return placed.join(best, "_me", "left").withColumn("_last", F.col("_last") != F.coalesce("_change", F.lit(False)))
+
+
 def training_plan(docs: DataFrame, scratch: Scratch, **targets) -> DataFrame:
     """One row per document, in training order, those not taken last.
 
@@ -118,7 +133,10 @@ def training_plan(docs: DataFrame, scratch: Scratch, **targets) -> DataFrame:
     size, total, target = F.col("size"), F.col("source_size"), F.col("target")
     middle = F.col("_before") + F.col("_ahead") + size / 2
     passes = F.floor(target / total)
-    copies = F.when(size > 0, passes + (middle < target - passes * total).cast("int")).otherwise(0).cast("int")
+    rest = target - passes * total
+    placed = placed.withColumns({"_me": F.struct("source", "_order", "doc_id", "text_key"), "_rest": rest, "_last": F.coalesce(middle < rest, F.lit(False))})
+    placed = _closer(scratch.save(placed))
+    copies = F.when(size > 0, passes + F.col("_last").cast("int")).otherwise(0).cast("int")
     done = lambda k: F.least(F.lit(1.0), (k * total + middle) / target)
     positions = F.transform(F.sequence(F.lit(1), F.col("_copies")), lambda k: _position(done(k - 1)))
     return (
