@@ -175,3 +175,22 @@ def number_sliced(
         index, (F.col("_offset") + F.col("_local")).cast("long")
     )
     return numbered.select(*df.columns, index, *([F.col(count).cast("long").alias(count)] if count else []))
+
+
+def running_max_before(
+    df: DataFrame, partition: Sequence[str], order: str, value: str, slice_col: Column, name: str
+) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` among the partition's rows before this one (``order`` is unique).
+
+    Always runs in slices: rows are scanned per (partition, slice), and each
+    slice inherits the maximum of the slices before it from one summary row each.
+    """
+    partition = list(partition)
+    sliced = df.withColumn(SLICE, slice_col)
+    earlier = Window.partitionBy(*partition, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*partition).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sliced.groupBy(*partition, SLICE).agg(F.max(value).alias("_top")).select(
+        *partition, SLICE, F.max("_top").over(before).alias("_carry")
+    )
+    scanned = sliced.withColumn("_local", F.max(value).over(earlier)).join(carry, partition + [SLICE], "left")
+    return scanned.withColumn(name, F.greatest("_local", "_carry")).drop(SLICE, "_local", "_carry")

@@ -35,6 +35,7 @@ from timeweave.plans.history import (
     cleanse_stored,
     live_versions,
     hot_keys_in,
+    is_valid_version,
     valid_stored,
     with_next_start,
 )
@@ -253,6 +254,31 @@ def merge_bitemporal(history: DataFrame, delta: DataFrame) -> tuple[DataFrame, D
     return apply_changes(clean, changes), rejected
 
 
+def merge_rejected(history: DataFrame, delta: DataFrame) -> DataFrame:
+    """Deltas that the bitemporal merge rejects, as delivered, with the first start of their key.
+
+    A key's history begins at its least valid stored start, else at the start of
+    its first delta in order of application.  Both are aggregates; nothing is merged.
+    """
+    as_delivered = F.struct("delta_id", "batch_id")
+    usable = valid_deltas(delta).groupBy(*content_columns(delta)).agg(F.min(as_delivered).alias("_first"))
+    usable = usable.select("*", "_first.*").drop("_first")
+    applied = F.struct("last_chg_tms", "start_tms", "delta_id")
+    opened = usable.groupBy(*KEY).agg(F.min_by("start_tms", applied).alias("_opened")).alias("o")
+    stored = history.filter(is_valid_version()).groupBy(*KEY).agg(F.min("start_tms").alias("_stored")).alias("h")
+
+    def same_key(a: str, b: str):
+        return [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in KEY]
+
+    begins = opened.join(stored, same_key("o", "h"), "left").select(
+        *[f"o.{k}" for k in KEY], F.coalesce("_stored", "_opened").alias("first_start")
+    )
+    judged = usable.alias("d").join(begins.alias("b"), same_key("d", "b"))
+    return judged.filter(F.col("d.start_tms") < F.col("first_start")).select(
+        *[f"d.{c}" for c in delta.columns], "first_start"
+    )
+
+
 def history_bootstrap(delta: DataFrame) -> DataFrame:
     """A first bitemporal history from deltas alone: each key's first delta opens it."""
     spark = delta.sparkSession
@@ -323,6 +349,10 @@ def run_merge_bitemporal(spark, tables_dir):
     return merged
 
 
+def run_merge_rejected(spark, tables_dir):
+    return merge_rejected(*_tables(spark, tables_dir))
+
+
 def run_history_bootstrap(spark, tables_dir):
     _, delta = _tables(spark, tables_dir)
     return history_bootstrap(delta)

@@ -13,11 +13,15 @@ that closes each interval.
 
 from __future__ import annotations
 
+import bisect
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import ERASE_STRING, effective_change_time, minus_tick, plus_tick, truncate_day
-from timeweave.operators.versions import newest_per_group
+from timeweave.operators.bitemporal import from_micros, to_micros
+from timeweave.operators.versions import newest_per_group, spread_by_key
 from timeweave.schema import RATING_KEY, TIMELINE_COLUMNS
 
 KEY = list(RATING_KEY)
@@ -137,6 +141,72 @@ def cdc_changeset(log: DataFrame, lo: int, hi: int) -> DataFrame:
     return changeset(batch_rows(log, lo, hi), log_upto(log, hi))
 
 
+def newest_elsewhere(closers: DataFrame, inserts: DataFrame) -> DataFrame:
+    """``closers`` with ``_elsewhere``: the latest change of an insert of the key at any other start.
+
+    The key's newest start serves all records but its own, which take the second newest.
+    """
+    per_start = inserts.groupBy(*KEY, "start_tms").agg(F.max("_eff").alias("_m"))
+    newest = per_start.groupBy(*KEY).agg(F.max(F.struct("_m", "start_tms")).alias("_top"))
+    second = (
+        per_start.join(newest, KEY)
+        .filter(F.col("start_tms") != F.col("_top.start_tms"))
+        .groupBy(*KEY)
+        .agg(F.max("_m").alias("_second"))
+    )
+    own = F.col("start_tms") == F.col("_top.start_tms")
+    found = closers.join(newest, KEY, "left").join(second, KEY, "left")
+    return found.withColumn("_elsewhere", F.when(own, F.col("_second")).otherwise(F.col("_top._m"))).drop("_top", "_second")
+
+
+def _nearest_in_order(batches):
+    """Streams rows sorted by key, start and sequence; answers each question from the inserts before it.
+
+    Of the inserts seen, only those that no later one outdates can still be an
+    answer.  Their change times fall along the stack, so a binary search finds
+    the nearest that is not older than the question.
+    """
+    current, falling, stack = None, [], []
+    for batch in batches:
+        out = []
+        for *key, start, eff, seq, value in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
+            if key != current:
+                current, falling, stack = key, [], []
+            if seq is None:
+                at = bisect.bisect_right(falling, -eff) - 1
+                if at >= 0:
+                    out.append((*key, start, *stack[at]))
+                continue
+            while falling and falling[-1] >= -eff:
+                falling.pop()
+                stack.pop()
+            falling.append(-eff)
+            stack.append((value, eff))
+        columns = list(zip(*out)) or [()] * 5
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64()))],
+            names=[*KEY, "_start", "_value", "_micros"],
+        )
+
+
+def nearest_earlier_insert(deletes: DataFrame, inserts: DataFrame) -> DataFrame:
+    """(key, start, ``_nearest``) of deletes with an insert at an earlier start that is not older; the nearest one.
+
+    One pass over each key's sorted rows, not a pairing of deletes and inserts.
+    """
+    asked = deletes.select(*KEY, to_micros("start_tms").alias("_s"), to_micros("_eff").alias("_e"),
+                           F.lit(None).cast("long").alias("_q"), F.lit(None).cast("string").alias("_v"))
+    given = inserts.select(*KEY, to_micros("start_tms").alias("_s"), to_micros("_eff").alias("_e"),
+                           F.col(SEQ).alias("_q"), F.col("rating_value").alias("_v"))
+    rows = asked.unionByName(given).filter(F.col("_e").isNotNull())
+    ordered = spread_by_key(rows, KEY).sortWithinPartitions(*KEY, "_s", F.col("_q").asc_nulls_first())
+    found = ordered.mapInArrow(
+        _nearest_in_order, "asset_id string, qlty_rat_srce_typ string, _start long, _value string, _micros long"
+    )
+    nearest = F.struct(F.col("_value").alias("value"), from_micros("_micros").alias("eff"))
+    return found.select(*KEY, from_micros("_start").alias("start_tms"), nearest.alias("_nearest"))
+
+
 def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
     """Value and erase deltas per (asset, agency, start day) for the log rows in ``batch``.
 
@@ -167,35 +237,19 @@ def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("_eff", effective_change(batch))
     )
 
-    # Follow-ups of each closing record.  The pairing is limited to one key's
-    # closing records and inserts inside one batch.
-    c = closers.select(
+    closing = newest_elsewhere(closers, inserts).join(
+        nearest_earlier_insert(closers.filter(action == "DL"), inserts), KEY + ["start_tms"], "left"
+    ).select(
         *KEY,
         F.col("start_tms").alias("c_start"),
         F.col("_eff").alias("c_eff"),
         F.col("a_enttyp").alias("c_action"),
         F.col("end_tms").alias("c_end"),
+        F.col("_elsewhere"),
+        F.col("_nearest"),
     )
-    f = inserts.select(
-        *KEY,
-        F.col("start_tms").alias("f_start"),
-        F.col("_eff").alias("f_eff"),
-        F.col("rating_value").alias("f_value"),
-        F.col(SEQ).alias("f_seq"),
-    )
-    paired = c.join(f, KEY, "inner").filter((F.col("f_eff") >= F.col("c_eff")) & (F.col("f_start") != F.col("c_start")))
-    earlier = F.col("f_start") < F.col("c_start")
-    followed = paired.groupBy(*KEY, "c_start").agg(
-        F.count(F.lit(1)).alias("n_follow"),
-        F.max_by(
-            F.struct(F.col("f_value"), F.col("f_eff")),
-            F.when(earlier, F.struct(F.col("f_start"), F.col("f_seq"))),
-        ).alias("nearest_earlier"),
-        F.max(earlier.cast("int")).alias("has_earlier"),
-    )
-    closing = c.join(followed, KEY + ["c_start"], "left")
-    no_follow = F.coalesce(F.col("n_follow"), F.lit(0)) == 0
-    has_earlier = F.coalesce(F.col("has_earlier"), F.lit(0)) == 1
+    no_follow = ~F.coalesce(F.col("_elsewhere") >= F.col("c_eff"), F.lit(False))
+    has_earlier = F.col("_nearest").isNotNull()
 
     erase = F.lit(ERASE_STRING)
     values = newest.filter((action == "PT") | ((action == "UP") & F.col("end_tms").isNull())).select(
@@ -222,8 +276,8 @@ def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
     carried = closing.filter((F.col("c_action") == "DL") & has_earlier).select(
         *KEY,
         truncate_day("c_start").alias("start_date"),
-        F.col("nearest_earlier.f_value").alias("rating_value"),
-        F.col("nearest_earlier.f_eff").alias("change_tms"),
+        F.col("_nearest.value").alias("rating_value"),
+        F.col("_nearest.eff").alias("change_tms"),
         F.lit(1).alias("_is_value"),
     )
     # No end erase on a day where the log up to this batch has a live record starting.

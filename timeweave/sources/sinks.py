@@ -109,6 +109,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_ordered(df: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """Like :func:`write_table`, with the rows range-partitioned and sorted by ``order``.
+
+    Later reads of a key or a time range can then skip most files and row groups.
+    """
+    return write_table(df.repartitionByRange(*order).sortWithinPartitions(*order), path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once to a new folder under the storage root and returns it read back.
 
