@@ -18,6 +18,9 @@ per-key fold.  The presets differ in how a correction flows forward:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -319,32 +322,23 @@ def delete_forward(history: DataFrame, delta: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Rating history fed by change sets.
 
-RATING_SLICES = 4
-
 
-def rating_bitemporal_history(log: DataFrame, slices: int = RATING_SLICES) -> DataFrame:
-    """A bitemporal rating history built by feeding the log's change sets, slice by slice, to the fold.
+def rating_bitemporal_history(log: DataFrame, batches: Sequence[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+    """(bitemporal rating history, rejected changes) from feeding the change sets of ``batches`` to the merge.
 
-    The log is cut into ``slices`` consecutive ranges of ``log_seq``; each
-    range's change set (values and erasures per asset, agency and start day)
-    is one batch of deltas, applied in order by the bitemporal merge rules, so
-    every earlier belief stays in the history with its transaction interval.
+    Each batch (lo, hi] of ``log_seq`` is what arrived together; its change set
+    (values and erasures per asset, agency and start day) is one batch of
+    deltas, applied in order by the bitemporal merge rules, so every earlier
+    belief stays in the history with its transaction interval.  A change dated
+    before its key's first start is rejected.
     """
     from timeweave.plans import ratings
 
-    spark = log.sparkSession
-    last = log.agg(F.max("log_seq")).first()[0] or 0
-    bounds = [(last * k) // slices for k in range(slices + 1)]
-    bounds[0] = -1
-    parts = []
-    for k in range(slices):
-        lo, hi = bounds[k], bounds[k + 1]
-        part = ratings.cdc_changeset(log, lo, hi).withColumn("batch_id", F.lit(k + 1).cast("long"))
-        parts.append(part)
-    changes = parts[0]
-    for part in parts[1:]:
-        changes = changes.unionByName(part)
     key = list(ratings.KEY)
+    changes = reduce(
+        DataFrame.unionByName,
+        [ratings.cdc_changeset(log, lo, hi).withColumn("batch_id", F.lit(n).cast("long")) for n, (lo, hi) in enumerate(batches, 1)],
+    )
     deltas = changes.select(
         *key,
         F.col("start_date").alias("start_tms"),
@@ -355,24 +349,28 @@ def rating_bitemporal_history(log: DataFrame, slices: int = RATING_SLICES) -> Da
         "batch_id",
         F.lit(False).alias("_copy"),
     )
-    empty = spark.createDataFrame(
+    deltas = materialize(deltas, "rating_deltas")
+    empty = log.sparkSession.createDataFrame(
         [],
         "asset_id string, qlty_rat_srce_typ string, start_tms timestamp_ntz, end_tms timestamp_ntz, "
         "txn_start_tms timestamp_ntz, rating_value string, _n_stored long",
     )
     folded = materialize(bitemporal.fold(empty, deltas, key, ["rating_value"], tick_micros=1, by_batch=True), "rating_changes")
-    ins = folded.filter(F.col("kind") == "insert")
-    txn_start = bitemporal.from_micros("_t")
-    return ins.select(
+    history = folded.filter(F.col("kind") == "insert").select(
         *key,
         F.col("_a0").alias("rating_value"),
         bitemporal.from_micros("_s").alias("start_tms"),
         bitemporal.from_micros("_e").alias("end_tms"),
         F.col("_e").isNull().alias("is_current"),
-        txn_start.alias("txn_start_tms"),
+        bitemporal.from_micros("_t").alias("txn_start_tms"),
         bitemporal.from_micros("_te").alias("txn_end_tms"),
         F.col("_te").isNull().alias("is_latest_txn"),
     )
+    rejected_ids = folded.filter(F.col("kind") == "reject").select(*key, "batch_id", "delta_id")
+    rejected = deltas.join(rejected_ids, [*key, "batch_id", "delta_id"], "left_semi").select(
+        *key, "batch_id", "start_tms", "last_chg_tms", "rating_value", F.col("_erased_rating_value").alias("is_erasure")
+    )
+    return history, rejected
 
 
 # ---------------------------------------------------------------------------
@@ -406,6 +404,14 @@ def run_delete_forward(spark, tables_dir):
 
 
 def run_rating_bitemporal_history(spark, tables_dir):
+    """Feeds the log as it stood before the sample batch, that batch, and the rest; rejects get their own table."""
+    from timeweave.plans import ratings
+    from timeweave.sources.sinks import fresh_location, write_table
     from timeweave.sources.tables import read_table
 
-    return rating_bitemporal_history(read_table(spark, tables_dir, "rating_log"))
+    log = read_table(spark, tables_dir, "rating_log")
+    lo, hi = ratings.batch_bounds(log)
+    last = log.agg(F.max("log_seq")).first()[0] or 0
+    history, rejected = rating_bitemporal_history(log, [(-1, lo), (lo, hi), (hi, last)])
+    write_table(rejected, fresh_location(spark, "rating_rejected"))
+    return history
