@@ -65,23 +65,24 @@ def _patch_columns(corr: DataFrame, apply: dict[str, Column], base_prefix: str =
 
 
 def _inputs(history: DataFrame, delta: DataFrame):
-    clean = cleanse_stored(history)
-    d = usable_deltas(delta)
-    corr = corrections(clean, d)
-    live = live_versions(clean)
+    """What every stage of a merge reads, each written once: otherwise each stage would derive it anew."""
+    clean = materialize(cleanse_stored(history), "clean_history")
+    d = materialize(usable_deltas(delta), "usable_deltas")
+    corr = materialize(corrections(clean, d), "corrections")
+    live = materialize(live_versions(clean), "live_versions")
     pos_live = cascade.positioned(live.select(*KEY, "start_tms", *ATTRS), KEY, "start_tms")
     flags = corr.select("delta_id", *KEY, "start_tms", *[f"changed_{c}" for c in ATTRS])
     return clean, d, corr, live, pos_live, flags
 
 
-def _new_start_deltas(clean: DataFrame, d: DataFrame, inherit: bool) -> DataFrame:
+def _new_start_deltas(clean: DataFrame, d: DataFrame, live: DataFrame, inherit: bool) -> DataFrame:
     """Deltas at starts the history lacks; with ``inherit``, NULL cells take the predecessor's live values."""
-    starts = clean.select(*KEY, "start_tms").distinct()
+    starts = live.select(*KEY, "start_tms")
     fresh = d.join(starts, KEY + ["start_tms"], "left_anti")
     if not inherit:
         return fresh.select(*KEY, "start_tms", "last_chg_tms", *ATTRS)
     near = delta_neighbors(clean, fresh).select("delta_id", "prev_start")
-    pred = live_versions(clean).select(
+    pred = live.select(
         *KEY, F.col("start_tms").alias("prev_start"), *[F.col(c).alias(f"p_{c}") for c in ATTRS]
     )
     joined = fresh.join(near, "delta_id", "left").join(pred, KEY + ["prev_start"], "left")
@@ -102,7 +103,11 @@ def cascade_resolve(history: DataFrame, delta: DataFrame) -> DataFrame:
     The version is dated after every contributing change and a second after
     the row it replaces.
     """
-    clean, d, corr, live, pos_live, flags = _inputs(history, delta)
+    return _resolved(_inputs(history, delta))
+
+
+def _resolved(inputs) -> DataFrame:
+    clean, d, corr, live, pos_live, flags = inputs
     as_text = {c: F.col(f"new_{c}").cast("string") for c in ATTRS}
     direct = corr.select(
         *KEY,
@@ -152,10 +157,10 @@ def cascade_resolve(history: DataFrame, delta: DataFrame) -> DataFrame:
 
 def merge_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
     """History, synthetic cascade versions and new-start deltas (filled from their predecessor); axes rebuilt."""
-    clean = cleanse_stored(history)
-    d = usable_deltas(delta)
-    synthetic = cascade_resolve(history, delta)
-    fresh = _new_start_deltas(clean, d, inherit=True).transform(_as_history)
+    inputs = _inputs(history, delta)
+    clean, d, _, live, *_ = inputs
+    synthetic = _resolved(inputs)
+    fresh = _new_start_deltas(clean, d, live, inherit=True).transform(_as_history)
     stacked = clean.unionByName(synthetic).unionByName(fresh)
     rebuilt = rebuild_both_axes(stacked, ["txn_start_tms"], sliced=hot_keys_in(history, delta))
     return clear_markers(rebuilt, ATTRS).select(*HISTORY_COLUMNS)
@@ -257,7 +262,7 @@ def merge_row_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
         F.col("_c").alias("last_chg_tms"),
         *_patch_columns(corr, {c: F.col(f"changed_{c}") for c in ATTRS}, base_prefix="base_"),
     )
-    fresh = _new_start_deltas(clean, d, inherit=False)
+    fresh = _new_start_deltas(clean, d, live, inherit=False)
     full = (
         clean.unionByName(direct.transform(_as_history))
         .unionByName(cascaded.transform(_as_history))
@@ -288,7 +293,7 @@ def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
         F.col("_c").alias("last_chg_tms"),
         *_patch_columns(raw, {c: F.array_contains("_cols", c) for c in ATTRS}, base_prefix="base_"),
     )
-    fresh = _new_start_deltas(clean, d, inherit=False)
+    fresh = _new_start_deltas(clean, d, live, inherit=False)
     full = (
         clean.unionByName(direct.transform(_as_history))
         .unionByName(cascaded.transform(_as_history))
