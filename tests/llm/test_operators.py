@@ -146,6 +146,19 @@ def test_large_groups_are_compared_in_blocks(spark, scratch, monkeypatch):
     assert {(r.class_id, r.n_links) for r in similarity_join.similarity_join(table, scratch).collect()} == {(0, 49)}
 
 
+def test_no_link_at_the_threshold_is_lost(spark, scratch, monkeypatch):
+    # 360 shingles, of which each text changes 20 at most: any two share 320 of 400 or more.
+    texts = []
+    for i in range(64):
+        text = [f"w{k}" for k in range(364)]
+        for at in random.Random(i).sample(range(364), 4):
+            text[at] = f"new{i}"
+        texts.append((i, " ".join(text)))
+    monkeypatch.setattr(similarity_join, "BLOCK", 24)
+    got = similarity_join.similarity_join(spark.createDataFrame(texts, "doc_id bigint, text string"), scratch).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, 63)}
+
+
 def test_components_of_a_long_chain(spark, scratch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r.node: r.root for r in connected_components(edges, scratch).collect()}

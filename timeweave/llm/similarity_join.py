@@ -9,8 +9,9 @@ texts are linked if the Jaccard similarity of their sets is 0.8 or more.
    trie with probability ``RECALL``; closer pairs are surer still.
 2. Candidates are brought together by the connected components of their shared prefixes, so
    that each text's shingles travel once.  A large component is dealt out in pairs of blocks.
-3. Within them the exact similarity of every candidate pair is computed.  Only counts and
-   spanning links leave a task, never all pairs, so large groups of near copies are no burden.
+3. Within them the exact similarity of every pair is computed, also of those that share no
+   prefix themselves.  Only counts and spanning links leave a task, never all pairs, so large
+   groups of near copies are no burden.
 
 Identical texts are one text here and count as linked.  Texts without words (empty or null
 ones as well) are linked to identical texts only.  Words are told apart by 64-bit hashes,
@@ -115,19 +116,14 @@ def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def _linked(a: pa.RecordBatch, b: pa.RecordBatch) -> np.ndarray:
-    """Which texts of ``a`` and ``b`` are candidates and similar enough."""
-    keys = [np.stack(x.column("prefixes").to_numpy(zero_copy_only=False)) for x in (a, b)]
-    near = np.zeros((len(keys[0]), len(keys[1])), dtype=bool)
-    for tree in range(TREES):
-        near |= keys[0][:, tree][:, None] == keys[1][:, tree][None, :]
+    """Which texts of ``a`` and ``b`` are similar enough, whether or not they share a prefix themselves."""
     sets = [[np.frombuffer(s, dtype="<u4") for s in x.column("shingles").to_pylist()] for x in (a, b)]
-    rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-    if len(rows):
-        sizes = [np.array([len(s) for s in x], dtype=np.float32) for x in sets]
-        both = _overlaps([sets[0][i] for i in rows], [sets[1][i] for i in columns])
-        either = sizes[0][rows][:, None] + sizes[1][columns][None, :] - both
-        near[np.ix_(rows, columns)] &= both >= np.float32(THRESHOLD) * either - np.float32(1e-3)
-    return near
+    if not all(sets):
+        return np.zeros((len(sets[0]), len(sets[1])), dtype=bool)
+    sizes = [np.array([len(s) for s in x], dtype=np.float32) for x in sets]
+    both = _overlaps(*sets)
+    either = sizes[0][:, None] + sizes[1][None, :] - both
+    return both >= np.float32(THRESHOLD) * either - np.float32(1e-3)
 
 
 def _least_reached(near: np.ndarray, names: np.ndarray) -> np.ndarray:
@@ -206,10 +202,10 @@ def similar_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
     found = scratch.save(found.join(sizes, F.col("root") == F.col("component")).select(F.col("node").alias("_node"), "component", "blocks"))
 
     # One row for each text: copies are left out before texts are moved.
-    candidates = texts.join(found, F.col("text_key") == F.col("_node")).select(one, "copies", "prefixes", "component", "blocks")
+    candidates = texts.join(found, F.col("text_key") == F.col("_node")).select(one, "copies", "component", "blocks")
     sets = rows.select(one, "text_key", "text").join(candidates, "_one").dropDuplicates(["_one"])
     block = F.pmod(F.xxhash64("text_key"), F.col("blocks")).alias("_block")
-    sets = sets.select("text_key", "copies", "prefixes", "component", "blocks", block, F.arrow_udf(_shingle_sets, "binary")("text").alias("shingles"))
+    sets = sets.select("text_key", "copies", "component", "blocks", block, F.arrow_udf(_shingle_sets, "binary")("text").alias("shingles"))
     pairs = sets.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
         "component",
         F.least("_block", "_other").alias("i"),
@@ -217,7 +213,6 @@ def similar_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
         (F.col("_block") > F.col("_other")).cast("int").alias("side"),
         "text_key",
         "copies",
-        "prefixes",
         "shingles",
     )
     dealt = pairs.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
