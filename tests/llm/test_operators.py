@@ -194,6 +194,46 @@ def test_personal_data_formats(spark, docs, none, scratch):
     assert personal_data.personal_data(none, scratch).count() == 0
 
 
+def digits(n, seed):
+    return "".join(random.Random(seed).choices("0123456789", k=n))
+
+
+def card(seed, blank=""):
+    """A made-up card number with the right check digit."""
+    number = next(x for x in (f"4{digits(14, seed)}{c}" for c in range(10)) if luhn(x))
+    return blank.join(number[i : i + 4] for i in range(0, 16, 4))
+
+
+def added_spans(spark, scratch, cases):
+    """Texts of ``cases`` whose spans are not the expected ones; a case is what comes first and some ``kind, value``."""
+    texts, want = [], {}
+    for i, (text, values) in enumerate(cases):
+        spans = []
+        for kind, value in values:
+            if kind:
+                spans.append(f"{kind}:{len(text)}:{len(text) + len(value)}")
+            text += value + " "
+        texts.append((i, text + "and more."))
+        want[i] = ",".join(spans)
+    found = personal_data.personal_data(spark.createDataFrame(texts, "doc_id bigint, text string"), scratch).collect()
+    return [(texts[r.doc_id][1], r.spans) for r in found if r.spans != want[r.doc_id]]
+
+
+def test_loose_forms_are_added(spark, scratch):
+    # Made-up addresses and numbers.
+    cases = []
+    for i in range(40):
+        cases += [
+            ("mail ", [("email", f"joe{i} (at) host{i % 7} (dot) org")]),
+            ("from ", [("email", f"joe{i}@host{i % 7}.org")]),
+            ("please call ", [("phone", f"030 555{digits(4, i)}")]),
+            ("reach us under ", [("phone", f"030 555{digits(4, -i)}")]),
+            ("reach us under ", [("phone", f"+49 30 555{digits(4, i)}")]),
+            ("order ", [(None, digits(10, i))]),
+        ]
+    assert added_spans(spark, scratch, cases) == []
+
+
 def test_secrets_and_ledger(spark, docs, none, scratch):
     # Made-up credentials.
     texts = ['password = "abc" secret=token: abcdefg', "é API_KEY:'k9/k9+k9=' AKIA" + "Z9" * 9, "x" + "0af" * 9 + "g ghp_" + "a1" * 20]

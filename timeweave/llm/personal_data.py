@@ -4,12 +4,20 @@ Fixed formats are e-mail addresses, IPv4 addresses, payment card numbers that pa
 check, and international phone numbers.  Their spans are always reported.
 
 Looser patterns with high recall propose further, overlapping spans: addresses written with
-"(at)", numbers without their plus sign or with other separators, and so on.  Gradient boosted
-trees judge each by its format and by the words around it.  They learn from the corpus itself:
-a proposal that is one of the fixed-format spans is a positive example.  What makes a format
-exact (the plus sign, the check digit) is hidden from them, so that they judge by resemblance.
+"(at)", numbers without their plus sign or with other separators, and so on.
+Gradient boosted trees judge each by its format and by the words around it.
+They learn from those proposals of the corpus for which there is evidence:
+
+- An address is right if it has the fixed format once "(at)" and "(dot)" are written as signs.
+- A card number is right if its check digit is, which the trees don't see.
+- A phone number is right if it has its plus sign, which the trees don't see, or follows a word
+  such as "call".  It is wrong within a longer word or after a word such as "order".  Without
+  such evidence it is not learned from, but judged like the others.
+- What cuts or overlaps a span of a fixed format is wrong.
+
 Each kind gets the lowest threshold at which ``PRECISION`` of the proposals held back from
-training were right; a proposal above it that touches no other span is reported too.
+training were right.  Proposals above it are reported too, unless
+evidence says that they are wrong; of those that overlap, the first and then the likeliest.
 
 Spans are ``kind:start:end`` in code points, the end exclusive.  A null text counts as empty;
 a text without personal data has empty results.  Rows are told apart by their place, so ids
@@ -41,13 +49,17 @@ EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_LIKE_EMAIL = rf"(?<![{_LOCAL}])[{_LOCAL}]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)*+"
+_LIKE_EMAIL = rf"(?<![{_LOCAL}])[{_LOCAL}]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:(?:\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)*+"
 _LIKE_NUMBER = r"\+?\(?[0-9](?:[\x20().-]{0,3}[0-9])++"
 _BYTE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 #: Words before a span that hint at each kind.
 _HINTS = {"email": "mail|contact|write", "ip": "ip|host|server|addr", "card": "card|visa|credit|pay", "phone": "tel|phone|call|fax|mobil"}
-_FEATURES = ("kind", "length", "digits", "dots", "blanks", "dashes", "brackets", "different", "joined", "hinted", "other")
+#: Words before a number that is no phone number.
+_NO_PHONE = r"order|invoice|account|serial|version|isbn|token|password|secret|key|\bid\b"
+_FEATURES = ("kind", "length", "digits", "dots", "blanks", "dashes", "brackets", "different", "joined", "cut", "hinted", "other")
+#: A wrong card number has the right check digit one time in ten: so many for each that has not.
+_CHANCE = 1 / 9
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -137,19 +149,23 @@ def proposals(text: Column) -> Column:
     def of(kind: str, found: Column, test: Callable[[Column], Column]) -> Column:
         return F.transform(F.filter(found, lambda s: test(s["match"])), lambda s: F.struct(F.lit(KINDS.index(kind)).alias("kind"), s.alias("span")))
 
+    def whole(found: Column) -> Column:
+        return F.transform(found, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "end", "match", "before", "after")), F.lit(0).alias("ahead"), F.lit(0).alias("behind")))
+
+    is_card = lambda m: F.length(_digits(m)).between(12, 19)
     return _let(
-        spans(text, _LIKE_NUMBER),
+        whole(spans(text, _LIKE_NUMBER)),
         lambda numbers: F.concat(
-            of("email", spans(text, _LIKE_EMAIL), lambda m: F.length(m) > 5),
+            of("email", whole(spans(text, _LIKE_EMAIL)), lambda m: F.length(m) > 5),
             of("ip", numbers, lambda m: (_count(m, ".") == 3) & F.length(_digits(m)).between(4, 12)),
-            of("card", numbers, lambda m: F.length(_digits(m)).between(12, 19)),
-            of("phone", numbers, lambda m: F.length(_digits(m)).between(9, 15)),
+            of("card", numbers, is_card),
+            of("phone", numbers, _is_phone),
         ),
     )
 
 
 def _described(found: DataFrame) -> DataFrame:
-    """One row per proposal, with features of its format and context; ``right`` if it has a fixed format."""
+    """One row per proposal, with features of its format and context; ``right`` is null without evidence."""
     rows = found.select("_row", "base", F.explode("proposed").alias("p")).select(
         "_row", "base", F.col("p.kind").alias("kind"), F.col("p.span.*")
     )
@@ -157,13 +173,28 @@ def _described(found: DataFrame) -> DataFrame:
     core = F.regexp_replace("match", r"^[+(]+", "")
     hint = lambda kind: F.lower("before").rlike(_HINTS[kind]).cast("int")
     own = F.element_at(F.array(*map(hint, KINDS)), F.col("kind") + 1)
+    other = sum(map(hint, KINDS)) - own + F.lower("before").rlike(_NO_PHONE).cast("int")
+    joined = F.col("before").rlike(r"\w$").cast("int") + F.col("after").rlike(r"^\w").cast("int")
+    taken = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
+    fixed = F.exists("base", lambda b: (b["start"] == F.col("start")) & (b["end"] == F.col("end")) & (b["kind"] == F.col("kind")))
+    signs = F.regexp_replace(F.regexp_replace("match", r"\x20?[(\[]at[)\]]\x20?|\x20@\x20", "@"), r"\x20?[(\[]dot[)\]]\x20?|\x20\.\x20", ".")
+    is_kind = lambda kind: F.col("kind") == KINDS.index(kind)
+    right = (
+        F.when(fixed, True)
+        .when(taken, False)
+        .when(is_kind("email"), signs.rlike(f"^{EMAIL}$"))
+        .when(is_kind("ip"), signs.rlike(_BYTE))
+        .when(is_kind("card"), _is_card(F.col("match")))
+        .when((joined > 0) | ((own == 0) & (other > 0)), False)
+        .when((own > 0) & (other == 0) & (F.col("ahead") + F.col("behind") == 0), True)
+    )
     return rows.select(
         "_row",
         "start",
         "end",
         "kind",
-        F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))).alias("taken"),
-        F.exists("base", lambda b: (b["start"] == F.col("start")) & (b["end"] == F.col("end")) & (b["kind"] == F.col("kind"))).cast("double").alias("right"),
+        taken.alias("taken"),
+        right.cast("double").alias("right"),
         F.length(core).alias("length"),
         F.length(_digits(core)).alias("digits"),
         _count(core, ".").alias("dots"),
@@ -171,18 +202,21 @@ def _described(found: DataFrame) -> DataFrame:
         _count(core, "-").alias("dashes"),
         _count(core, "()[]").alias("brackets"),
         F.size(F.array_distinct(F.split(_digits(core), ""))).alias("different"),
-        (F.col("before").rlike(r"\w$").cast("int") + F.col("after").rlike(r"^\w").cast("int")).alias("joined"),
+        joined.alias("joined"),
+        # Sides on which the part leaves too few digits for a number of their own.
+        (F.col("ahead").between(1, 8).cast("int") + F.col("behind").between(1, 8).cast("int")).alias("cut"),
         own.alias("hinted"),
-        (sum(map(hint, KINDS)) - own).alias("other"),
+        other.alias("other"),
     )
 
 
 def fit(described: DataFrame, scratch: Scratch) -> tuple[PipelineModel, list[float]] | None:
-    """Trees, and a threshold for each kind; None if the corpus shows no difference to learn."""
-    sample = described.orderBy(F.xxhash64("_row", "start", "end", "kind"), "_row", "start", "end", "kind").limit(SAMPLE_ROWS)
+    """Trees, and a threshold for each kind; None if there is no evidence to learn from."""
+    known = described.where("right IS NOT NULL")
+    sample = known.orderBy(F.xxhash64("_row", "start", "end", "kind"), "_row", "start", "end", "kind").limit(SAMPLE_ROWS)
     sample = scratch.save(sample.withColumn("_part", F.pmod(F.xxhash64("start", "_row"), F.lit(4))))
     train, held = sample.where("_part > 0"), sample.where("_part = 0")
-    if train.agg(F.count_distinct("right")).first()[0] < 2:
+    if train.isEmpty():
         return None
     trees = GBTClassifier(labelCol="right", maxIter=12, maxDepth=4, seed=0, checkpointInterval=-1)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
@@ -190,17 +224,29 @@ def fit(described: DataFrame, scratch: Scratch) -> tuple[PipelineModel, list[flo
     steps = _judged(model, held).groupBy("kind", F.floor(F.col("score") * 100).alias("step")).agg(F.sum("right").alias("right"), F.count("*").alias("n"))
     rows = steps.orderBy(F.desc("step")).collect()
     thresholds = []
-    for kind in range(len(KINDS)):
-        right = n = 0
+    for kind, name in enumerate(KINDS):
+        right = wrong = 0
         threshold = 2.0
-        for row in (r for r in rows if r.kind == kind):
-            right, n = right + row.right, n + row.n
-            if right >= PRECISION * n:
-                threshold = max(row.step, 50) / 100
+        of_kind = [r for r in rows if r.kind == kind]
+        for row, below in zip(of_kind, [*(r.step + 1 for r in of_kind[1:]), 0]):
+            right, wrong = right + row.right, wrong + (row.n - row.right) * (_CHANCE if name == "card" else 1)
+            if right >= PRECISION * (right + wrong):
+                threshold = max(below, 50) / 100
         thresholds.append(threshold)
     return model, thresholds
 
 
+def _apart(found: Column) -> Column:
+    """Of spans that overlap, the first and then the likeliest; ``found`` has ``start, unlikely, end, kind``."""
+    none = F.struct(F.lit(0).alias("end"), F.array().cast(REPORT).alias("kept"))
+
+    def step(state: Column, s: Column) -> Column:
+        kept = F.concat(state["kept"], F.array(F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
+        return F.when(s["start"] >= state["end"], F.struct(s["end"].alias("end"), kept.alias("kept"))).otherwise(state)
+
+    return F.aggregate(F.array_sort(found), none, step, lambda state: state["kept"])
+
+
 def _judged(model: PipelineModel, described: DataFrame) -> DataFrame:
     return model.transform(described).withColumn("score", vector_to_array("probability")[1])
 
@@ -220,12 +266,10 @@ def personal_data(docs: DataFrame, scratch: Scratch) -> DataFrame:
         model, thresholds = fitted
         enough = F.element_at(F.array(*map(F.lit, thresholds)), F.col("kind") + 1)
         chosen = (
-            _judged(model, described.where(~F.col("taken")))
+            _judged(model, described.where("NOT taken AND coalesce(right, 1) = 1"))
             .where(F.col("score") >= enough)
-            .groupBy("_row", "start", "end")
-            .agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
             .groupBy(F.col("_row").alias("_of"))
-            .agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
+            .agg(_apart(F.collect_list(F.struct("start", (-F.col("score")).alias("unlikely"), "end", "kind"))).alias("added"))
         )
         found = found.join(chosen, F.col("_row") == F.col("_of"), "left")
         added = F.col("added")
