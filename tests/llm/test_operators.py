@@ -234,6 +234,22 @@ def test_loose_forms_are_added(spark, scratch):
     assert added_spans(spark, scratch, cases) == []
 
 
+def test_numbers_side_by_side_are_told_apart(spark, scratch):
+    # Made-up numbers.
+    cases = []
+    for i in range(40):
+        cases += [
+            ("paid ", [("card", card(i)), ("card", card(i + 100))]),
+            ("paid ", [("card", card(i, " ")), ("card", card(i + 100, " "))]),
+            ("paid ", [("card", card(i, " "))]),
+            ("please call ", [("phone", f"030 555{digits(4, i)}")]),
+            ("reach us under ", [("phone", f"+49 30 555{digits(4, i)}")]),
+            ("numbers ", [("phone", f"030 555{digits(4, i)}"), ("phone", f"030 555{digits(4, -i)}")]),
+            ("order ", [(None, digits(10, i))]),
+        ]
+    assert added_spans(spark, scratch, cases) == []
+
+
 def test_secrets_and_ledger(spark, docs, none, scratch):
     # Made-up credentials.
     texts = ['password = "abc" secret=token: abcdefg', "é API_KEY:'k9/k9+k9=' AKIA" + "Z9" * 9, "x" + "0af" * 9 + "g ghp_" + "a1" * 20]

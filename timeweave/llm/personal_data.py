@@ -4,8 +4,8 @@ Fixed formats are e-mail addresses, IPv4 addresses, payment card numbers that pa
 check, and international phone numbers.  Their spans are always reported.
 
 Looser patterns with high recall propose further, overlapping spans: addresses written with
-"(at)", numbers without their plus sign or with other separators, and so on.
-Gradient boosted trees judge each by its format and by the words around it.
+"(at)", numbers without their plus sign or with other separators, and the parts of numbers that
+stand side by side.  Gradient boosted trees judge each by its format and by the words around it.
 They learn from those proposals of the corpus for which there is evidence:
 
 - An address is right if it has the fixed format once "(at)" and "(dot)" are written as signs.
@@ -51,6 +51,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _LIKE_EMAIL = rf"(?<![{_LOCAL}])[{_LOCAL}]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:(?:\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)*+"
 _LIKE_NUMBER = r"\+?\(?[0-9](?:[\x20().-]{0,3}[0-9])++"
+_GROUP = r"\+?\(?[0-9]++"
 _BYTE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 #: Words before a span that hint at each kind.
@@ -143,6 +144,35 @@ def fixed_formats(text: Column) -> Column:
     )
 
 
+def _parts(run: Column) -> Column:
+    """Runs of neighbouring groups of digits within a number, with 9 to 19 digits, as spans of the text.
+
+    ``ahead`` and ``behind`` are the digits of the number before and after the part.
+    """
+
+    def part(first: Column, last: Column) -> Column:
+        match = F.substring(run["match"], first["start"] + 1, last["end"] - first["start"])
+        ahead, behind = F.left(run["match"], first["start"]), F.substring(run["match"], last["end"] + 1, F.length(run["match"]))
+        return F.struct(
+            (run["start"] + first["start"]).alias("start"),
+            (run["start"] + last["end"]).alias("end"),
+            match.alias("match"),
+            F.right(F.concat(run["before"], ahead), F.lit(24)).alias("before"),
+            F.left(F.concat(behind, run["after"]), F.lit(8)).alias("after"),
+            F.length(_digits(ahead)).alias("ahead"),
+            F.length(_digits(behind)).alias("behind"),
+        )
+
+    def digits(groups: Column, i: Column, n: Column) -> Column:
+        return _total(F.transform(F.slice(groups, i + 1, n), lambda g: F.length(_digits(g["match"]))))
+
+    def from_group(groups: Column, first: Column, i: Column) -> Column:
+        counts = F.filter(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i)), lambda n: digits(groups, i, n).between(9, 19))
+        return F.transform(counts, lambda n: part(first, F.get(groups, i + n - 1)))
+
+    return _let(spans(run["match"], _GROUP), lambda groups: F.flatten(F.transform(groups, lambda first, i: from_group(groups, first, i))))
+
+
 def proposals(text: Column) -> Column:
     """Overlapping spans that resemble personal data, with their kind."""
 
@@ -152,6 +182,11 @@ def proposals(text: Column) -> Column:
     def whole(found: Column) -> Column:
         return F.transform(found, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "end", "match", "before", "after")), F.lit(0).alias("ahead"), F.lit(0).alias("behind")))
 
+    def parts(numbers: Column, least: int) -> Column:
+        """Of numbers with more digits than ``least``, all parts but the whole."""
+        long = F.filter(numbers, lambda s: F.length(_digits(s["match"])) > least)
+        return F.filter(F.flatten(F.transform(long, _parts)), lambda s: s["ahead"] + s["behind"] > 0)
+
     is_card = lambda m: F.length(_digits(m)).between(12, 19)
     return _let(
         whole(spans(text, _LIKE_NUMBER)),
@@ -160,6 +195,8 @@ def proposals(text: Column) -> Column:
             of("ip", numbers, lambda m: (_count(m, ".") == 3) & F.length(_digits(m)).between(4, 12)),
             of("card", numbers, is_card),
             of("phone", numbers, _is_phone),
+            of("card", parts(numbers, 12), is_card),
+            of("phone", parts(numbers, 15), _is_phone),
         ),
     )
 
