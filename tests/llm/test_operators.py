@@ -250,6 +250,16 @@ def test_numbers_side_by_side_are_told_apart(spark, scratch):
     assert added_spans(spark, scratch, cases) == []
 
 
+def test_rare_kinds_get_a_threshold(spark, scratch, monkeypatch):
+    # Made-up addresses and numbers.
+    texts = [(i, f"joe{i}@host.org" if i % 40 == 0 else f"paid {card(i)}") for i in range(800)]
+    text = F.col("text")
+    found = spark.createDataFrame(texts, "_row bigint, text string").select("_row", personal_data.fixed_formats(text).alias("base"), personal_data.proposals(text).alias("proposed"))
+    monkeypatch.setattr(personal_data, "SAMPLE_ROWS", 40)
+    _, thresholds = personal_data.fit(personal_data._described(scratch.save(found)), scratch)
+    assert thresholds[0] < 1 and thresholds[2] < 1
+
+
 def test_secrets_and_ledger(spark, docs, none, scratch):
     # Made-up credentials.
     texts = ['password = "abc" secret=token: abcdefg', "é API_KEY:'k9/k9+k9=' AKIA" + "Z9" * 9, "x" + "0af" * 9 + "g ghp_" + "a1" * 20]

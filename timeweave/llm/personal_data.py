@@ -15,8 +15,8 @@ They learn from those proposals of the corpus for which there is evidence:
   such evidence it is not learned from, but judged like the others.
 - What cuts or overlaps a span of a fixed format is wrong.
 
-Each kind gets the lowest threshold at which ``PRECISION`` of the proposals held back from
-training were right.  Proposals above it are reported too, unless
+Each kind gets the lowest threshold at which ``PRECISION`` of all proposals with evidence were
+right, those that the trees learned from left out.  Proposals above it are reported too, unless
 evidence says that they are wrong; of those that overlap, the first and then the likeliest.
 
 Spans are ``kind:start:end`` in code points, the end exclusive.  A null text counts as empty;
@@ -249,16 +249,17 @@ def _described(found: DataFrame) -> DataFrame:
 
 def fit(described: DataFrame, scratch: Scratch) -> tuple[PipelineModel, list[float]] | None:
     """Trees, and a threshold for each kind; None if there is no evidence to learn from."""
-    known = described.where("right IS NOT NULL")
-    sample = known.orderBy(F.xxhash64("_row", "start", "end", "kind"), "_row", "start", "end", "kind").limit(SAMPLE_ROWS)
-    sample = scratch.save(sample.withColumn("_part", F.pmod(F.xxhash64("start", "_row"), F.lit(4))))
-    train, held = sample.where("_part > 0"), sample.where("_part = 0")
-    if train.isEmpty():
+    place = F.xxhash64("_row", "start", "end", "kind")
+    known = described.where("right IS NOT NULL").withColumn("_place", place).withColumn("_held", F.pmod(F.xxhash64("start", "_row"), F.lit(4)) == 0)
+    train = scratch.save(known.where("NOT _held").orderBy("_place", "_row", "start", "end", "kind").limit(SAMPLE_ROWS))
+    last = train.agg(F.max("_place")).first()[0]
+    if last is None:
         return None
     trees = GBTClassifier(labelCol="right", maxIter=12, maxDepth=4, seed=0, checkpointInterval=-1)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     model = PipelineModel([assembler, trees.fit(assembler.transform(train))])
-    steps = _judged(model, held).groupBy("kind", F.floor(F.col("score") * 100).alias("step")).agg(F.sum("right").alias("right"), F.count("*").alias("n"))
+    others = _judged(model, known.where(F.col("_held") | (F.col("_place") > last)))
+    steps = others.groupBy("kind", F.floor(F.col("score") * 100).alias("step")).agg(F.sum("right").alias("right"), F.count("*").alias("n"))
     rows = steps.orderBy(F.desc("step")).collect()
     thresholds = []
     for kind, name in enumerate(KINDS):
