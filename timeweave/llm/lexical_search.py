@@ -29,13 +29,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from timeweave.llm.scratch import Scratch
 from timeweave.llm.words import PUNCTUATION, slices, words
 from timeweave.sources.tables import table_path
 
 #: Documents and filled cells of a block, about; one document is never cut.
-BLOCK_ROWS, BLOCK_CELLS = 1 << 13, 1 << 20
+BLOCK_ROWS, BLOCK_CELLS = 1 << 13, 1 << 19
 #: Ranges of documents that are halved at once.
 WIDTH = 256
 
@@ -54,10 +55,11 @@ class Treap:
     ``inside`` has four bits for each square: whether its upper left, upper right, lower left and
     lower right quarters hold anything.  The set bits number the squares after the root.
     ``below`` is how much smaller a square's largest value is than that of the square around it.
+    Both are compressed.
     """
 
     def __init__(self, height: int, top: int, inside: bytes, below: bytes):
-        bits = np.unpackbits(np.frombuffer(inside, dtype=np.uint8))
+        bits = np.unpackbits(np.frombuffer(ZstdDecompressor().decompress(inside), dtype=np.uint8))
         at = np.flatnonzero(bits)
         self.height = height
         self._quarter = np.full(len(bits), -1, dtype=np.int32)
@@ -65,7 +67,7 @@ class Treap:
         # One place more, at the end, for the square -1 that holds nothing.
         self.most = np.zeros(len(at) + 2, dtype=np.int64)
         self.most[0] = top
-        less, around = np.frombuffer(below, dtype=np.int32), at // 4
+        less, around = np.frombuffer(ZstdDecompressor().decompress(below), dtype=np.int32), at // 4
         done = 1
         while done <= len(at):
             level = slice(done, int(np.searchsorted(around, done)) + 1)
@@ -93,7 +95,8 @@ def treap_of(row: np.ndarray, column: np.ndarray, value: np.ndarray) -> tuple[in
         bits.append(inside)
         below.append(np.repeat(whole, lengths) - most)
         code, most = around[first], whole
-    return height, int(most[0]), np.packbits(np.concatenate(bits[::-1])).tobytes(), np.concatenate(below[::-1]).tobytes()
+    pack = ZstdCompressor().compress
+    return height, int(most[0]), pack(np.packbits(np.concatenate(bits[::-1])).tobytes()), pack(np.concatenate(below[::-1]).tobytes())
 
 
 def best(treap: Treap, rows: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +147,7 @@ def count_terms(docs: DataFrame, scratch: Scratch) -> Counts:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2 << 20):
+            for part in slices(batch):
                 _, term, _, sizes = _cells(part.column("text"))
                 terms, documents = np.unique(term, return_counts=True)
                 # A row without term has the totals.
