@@ -6,6 +6,7 @@ All texts, addresses, numbers and credentials here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ def test_mix_meets_targets(spark, none, scratch):
     assert mixing.training_plan(none, scratch).count() == 0
 
 
+def test_source_without_words_is_left_out(spark, scratch):
+    rows = [(1, "one two three", "a"), (2, "", "b"), (3, None, None), (4, " ", "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for table, taken in ((docs, {1: 3, 2: 0, 3: 0, 4: 0}), (docs.where("doc_id > 1"), {2: 0, 3: 0, 4: 0})):
+        assert {r.doc_id: r.taken for r in mixing.training_plan(table, scratch).collect()} == taken
+        assert mixing.mixed(table, scratch).count() == (1 in taken)
+
+
 def test_mix_repeats_whole_rows(docs, scratch):
     plan = mixing.training_plan(docs, scratch)
     got = mixing.mixed(docs, scratch)
@@ -223,6 +232,34 @@ def test_numbers_side_by_side_are_told_apart(spark, scratch):
     assert added_spans(spark, scratch, cases) == []
 
 
+def test_parts_of_long_numbers(spark):
+    # Made-up numbers; every part of 9 to 19 digits is proposed, with its place and what is around it.
+    text = "no. +(12) 34-5 (678.9 0" + " 12" * 30 + " x"
+    run = re.search(r"\+?\(?[0-9](?:[\x20().-]{0,3}[0-9])+", text)
+    groups, want = list(re.finditer(r"\+?\(?[0-9]+", run[0])), set()
+    size = lambda s: len(re.sub("[^0-9]", "", s))
+    for i, first in enumerate(groups):
+        for last in groups[i:]:
+            a, b = run.start() + first.start(), run.start() + last.end()
+            if 9 <= size(text[a:b]) <= 19:
+                ahead, behind = size(text[run.start() : a]), size(text[b : run.end()])
+                want.add((a, b, text[a:b], text[max(0, a - 24) : a], text[b : b + 8], ahead, behind))
+    found = F.transform(personal_data.spans(F.col("text"), personal_data._LIKE_NUMBER), personal_data._parts)
+    got = spark.createDataFrame([(text,)], "text string").select(F.flatten(found)).first()[0]
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_long_lines_of_numbers_take_their_time_in_step(spark):
+    def seconds(n):
+        table = spark.createDataFrame([(" ".join(f"{i % 100:02}" for i in range(n)),)], "text string")
+        start = time.monotonic()
+        assert table.select(F.size(personal_data.proposals(F.col("text")))).first()[0] > 6 * n
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(80_000) < 8 * (seconds(20_000) + 1)
+
+
 def test_rare_kinds_get_a_threshold(spark, scratch, monkeypatch):
     # Made-up addresses and numbers.
     texts = [(i, f"joe{i}@host.org" if i % 40 == 0 else f"paid {card(i)}") for i in range(800)]
@@ -287,6 +324,20 @@ def test_broken_archives_are_reported():
     assert web_archive.read_page(found[0][0], block)["payload"] == page["payload"]
     assert not web_archive.read_page(found[0][0], block[:-9])["intact"]
     assert not web_archive.read_page(found[0][0], None)["intact"]
+    assert [web_archive.unchunked(b) for b in (b"3\r\nabc\r\n55", b"", b"3\r\nab", b"3\r\nabc\r\n0\r\n\r\n")] == [None, None, None, b"abc"]
+
+
+def test_lost_segments_are_reported(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", words(9000, 1)), (2, "u", "short")], "page_id bigint, url string, html string")
+    web_archive.write_archives(pages.coalesce(1), f"{scratch.path}/whole")
+    whole = spark.read.text(f"{scratch.path}/whole", lineSep="\r\n\r\n")
+    # A new archive without the second segment: its header is followed by its block up to the next record.
+    lines = [r.value for r in whole.collect()]
+    at = next(i for i, line in enumerate(lines) if "WARC-Segment-Number: 2" in line)
+    after = next(i for i in range(at + 1, len(lines)) if lines[i].startswith("WARC/1.1"))
+    left = spark.createDataFrame([("\r\n\r\n".join(lines[:at] + lines[after:]),)], "value string")
+    left.coalesce(1).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(f"{scratch.path}/left")
+    assert {r.page_id: r.intact for r in web_archive.read_archives(spark, f"{scratch.path}/left").collect()} == {1: False, 2: True}
 
 
 def test_fingerprints(docs):
@@ -300,6 +351,14 @@ def test_fingerprints(docs):
     assert row[0] == 1 and row[1] > 0.8 and row[2] < 0.3
 
 
+def test_fingerprints_span_repetitive_texts(spark):
+    same = "abcdefg " * 3000
+    texts = [same, same + words(900, 1), same + words(900, 2)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.fingerprint(F.col("text")).alias("f")).collect()
+    assert len({r.f for r in rows}) == 3
+    assert all(len(part) <= 64 for r in rows for part in r.f.split(":"))
+
+
 def test_subword_model(docs, none, scratch):
     assert subword_model.word_log10("ab", {"a": -1.0, "b": -1.0, "ab": -2.0}, [0.0] * 256, 2) == pytest.approx(-0.5675, abs=1e-3)
     got = subword_model.score(docs, F.coalesce(F.col("doc_id") != 1, F.lit(True)), sentencepiece.default_model(), scratch).collect()

@@ -3,7 +3,8 @@
 A rolling hash over seven bytes cuts a text wherever the bytes themselves ask for it, so an
 edit moves only the cuts near it.  Each piece gives one character of the signature.  The block
 size, 3 times a power of two, sets how often a cut comes; it is chosen for a signature of 32
-to 64 characters.  A fingerprint is ``block:signature:coarse``, where the coarse signature uses
+to 64 characters.  Where cuts come so unevenly that no size gives that, as in texts that repeat
+one passage throughout, the signature is shorter, but it always spans the whole text.  A fingerprint is ``block:signature:coarse``, where the coarse signature uses
 twice the block size, so that texts of somewhat different lengths can be compared.
 
 Equal texts have equal fingerprints.  A null text has that of an empty one, ``3::``.
@@ -27,8 +28,10 @@ def fingerprint_of(data: np.ndarray) -> str:
     runs, ends = Runs(data), np.arange(1, len(data) + 1)
     rolling = runs.hash(np.maximum(ends - WINDOW, 0), ends)
 
-    def signature(block: int, most: int) -> str:
-        cuts = np.flatnonzero(rolling % np.uint64(block) == np.uint64(block - 1))[: most - 1] + 1
+    def cuts(block: int) -> np.ndarray:
+        return np.flatnonzero(rolling % np.uint64(block) == np.uint64(block - 1)) + 1
+
+    def signature(cuts: np.ndarray) -> str:
         starts, stops = np.append(0, cuts), np.append(cuts, len(data))
         pieces = runs.hash(starts, stops)[starts < stops]
         return _ALPHABET[pieces >> np.uint64(58)].tobytes().decode()
@@ -36,11 +39,13 @@ def fingerprint_of(data: np.ndarray) -> str:
     block = LEAST_BLOCK
     while block * LENGTH < len(data):
         block *= 2
-    found = signature(block, LENGTH)
-    while block > LEAST_BLOCK and len(found) < LENGTH // 2:
-        block //= 2
-        found = signature(block, LENGTH)
-    return f"{block}:{found}:{signature(2 * block, LENGTH // 2)}"
+    found = cuts(block)
+    while len(found) >= LENGTH:
+        block *= 2
+        found = cuts(block)
+    while block > LEAST_BLOCK and len(found) < LENGTH // 2 - 1 and len(more := cuts(block // 2)) < LENGTH:
+        block, found = block // 2, more
+    return f"{block}:{signature(found)}:{signature(cuts(2 * block))}"
 
 
 def fingerprint(text: Column) -> Column:

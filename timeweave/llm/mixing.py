@@ -14,7 +14,7 @@ Running totals over a source are taken in slices of the pseudo-random order, so
 with most of the rows is spread over many tasks.  The result does not depend on the slices.
 
 A null source is a source of its own, after all others; a null text has no words; documents
-without words are never taken.  Rows are told apart by ``doc_id`` and text; other columns may
+without words are never taken, and a source that has no others has the target 0.  Rows are told apart by ``doc_id`` and text; other columns may
 have any name.  An empty table gives an empty result.
 """
 
@@ -130,10 +130,11 @@ def training_plan(docs: DataFrame, scratch: Scratch, **targets) -> DataFrame:
     within = Window.partitionBy("source", "_slice").orderBy("_order", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("_ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(slices, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_in")))
-    size, total, target = F.col("size"), F.col("source_size"), F.col("target")
+    # A source without words has no passes.
+    size, total, target = F.col("size"), F.nullif("source_size", F.lit(0)), F.nullif("target", F.lit(0.0))
     middle = F.col("_before") + F.col("_ahead") + size / 2
-    passes = F.floor(target / total)
-    rest = target - passes * total
+    passes = F.coalesce(F.floor(target / total), F.lit(0))
+    rest = F.coalesce(target - passes * total, F.lit(0.0))
     placed = placed.withColumns({"_me": F.struct("source", "_order", "doc_id", "text_key"), "_rest": rest, "_last": F.coalesce(middle < rest, F.lit(False))})
     placed = _closer(scratch.save(placed))
     copies = F.when(size > 0, passes + F.col("_last").cast("int")).otherwise(0).cast("int")

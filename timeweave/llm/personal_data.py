@@ -51,7 +51,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _LIKE_EMAIL = rf"(?<![{_LOCAL}])[{_LOCAL}]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:(?:\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)*+"
 _LIKE_NUMBER = r"\+?\(?[0-9](?:[\x20().-]{0,3}[0-9])++"
-_GROUP = r"\+?\(?[0-9]++"
+# Digits with the sign or bracket that opens them, and what lies between them and the next ones.
+_GROUP = r"\+?\(?[0-9]++(?:[\x20).-]|\((?![0-9]))*+"
 _BYTE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 #: Words before a span that hint at each kind.
@@ -72,25 +73,38 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b)
 
 
-def spans(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern``: ``start, end, match``, and what lies ``before`` and ``after``.
+def _running(values: Column) -> Column:
+    """Sum of all values before each one.
 
-    Starts are running totals of the lengths between matches, taken by blocks of about the
-    square root of their number.
+    Totals run within blocks of about the square root of their number, and then over the blocks, so
+    that long arrays are copied a few times only.
     """
+    none = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+
+    def add(state: Column, value: Column) -> Column:
+        return F.struct((state["total"] + value).alias("total"), F.concat(state["before"], F.array(state["total"])).alias("before"))
+
+    def join(state: Column, part: Column) -> Column:
+        moved = F.transform(part["before"], lambda v: v + state["total"])
+        return F.struct((state["total"] + part["total"]).alias("total"), F.concat(state["before"], moved).alias("before"))
+
+    def by_block(block: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")), lambda b: F.aggregate(F.slice(values, b * block + 1, block), none, add))
+        return F.aggregate(parts, none, join, lambda state: state["before"])
+
+    return _let(F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values))).cast("int")), by_block)
+
+
+def spans(text: Column, pattern: str) -> Column:
+    """All matches of ``pattern``: ``start, end, match``, and what lies ``before`` and ``after``."""
 
     def placed(found: Column, gaps: Column) -> Column:
         steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
-        return _let(steps, lambda steps: _let(F.ceil(F.sqrt(F.size(steps))).cast("int"), lambda block: by_block(found, gaps, steps, block)))
-
-    def by_block(found: Column, gaps: Column, steps: Column, block: Column) -> Column:
-        totals = F.transform(F.sequence(F.lit(0), block), lambda b: _total(F.slice(steps, b * block + 1, block)))
-        return _let(totals, lambda totals: F.transform(found, lambda match, i: span(match, i, gaps, steps, block, totals)))
+        return _let(steps, lambda steps: _let(_running(steps), lambda starts: F.transform(found, lambda match, i: span(match, i, gaps, starts))))
 
-    def span(match: Column, i: Column, gaps: Column, steps: Column, block: Column, totals: Column) -> Column:
-        whole = F.floor(i / block).cast("int")
+    def span(match: Column, i: Column, gaps: Column, starts: Column) -> Column:
         before = F.get(gaps, i)
-        start = _total(F.slice(totals, F.lit(1), whole)) + _total(F.slice(steps, whole * block + 1, i - whole * block)) + F.length(before)
+        start = F.get(starts, i) + F.length(before)
         return F.struct(
             start.alias("start"),
             (start + F.length(match)).alias("end"),
@@ -150,27 +164,34 @@ def _parts(run: Column) -> Column:
     ``ahead`` and ``behind`` are the digits of the number before and after the part.
     """
 
-    def part(first: Column, last: Column) -> Column:
-        match = F.substring(run["match"], first["start"] + 1, last["end"] - first["start"])
-        ahead, behind = F.left(run["match"], first["start"]), F.substring(run["match"], last["end"] + 1, F.length(run["match"]))
-        return F.struct(
-            (run["start"] + first["start"]).alias("start"),
-            (run["start"] + last["end"]).alias("end"),
-            match.alias("match"),
-            F.right(F.concat(run["before"], ahead), F.lit(24)).alias("before"),
-            F.left(F.concat(behind, run["after"]), F.lit(8)).alias("after"),
-            F.length(_digits(ahead)).alias("ahead"),
-            F.length(_digits(behind)).alias("behind"),
-        )
-
-    def digits(groups: Column, i: Column, n: Column) -> Column:
-        return _total(F.transform(F.slice(groups, i + 1, n), lambda g: F.length(_digits(g["match"]))))
-
-    def from_group(groups: Column, first: Column, i: Column) -> Column:
-        counts = F.filter(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i)), lambda n: digits(groups, i, n).between(9, 19))
-        return F.transform(counts, lambda n: part(first, F.get(groups, i + n - 1)))
-
-    return _let(spans(run["match"], _GROUP), lambda groups: F.flatten(F.transform(groups, lambda first, i: from_group(groups, first, i))))
+    def within(groups: Column, digits: Column, starts: Column) -> Column:
+        joined = lambda i, n: F.array_join(F.slice(groups, i + 1, n), "")
+        back = lambda i: F.greatest(F.lit(0), i - 24)
+
+        def part(i: Column, n: Column) -> Column:
+            match = F.regexp_replace(joined(i, n), "[^0-9]+$", "")
+            start = run["start"] + F.get(starts, i)
+            return F.struct(
+                start.alias("start"),
+                (start + F.length(match)).alias("end"),
+                match.alias("match"),
+                F.right(F.concat(run["before"], joined(back(i), i - back(i))), F.lit(24)).alias("before"),
+                F.left(F.concat(F.substring(joined(i, n + 8), F.length(match) + 1, F.lit(8)), run["after"]), F.lit(8)).alias("after"),
+                F.get(digits, i).alias("ahead"),
+                (F.element_at(digits, -1) - F.get(digits, i + n)).alias("behind"),
+            )
+
+        def from_group(i: Column) -> Column:
+            counts = F.filter(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i)), lambda n: (F.get(digits, i + n) - F.get(digits, i)).between(9, 19))
+            return F.transform(counts, lambda n: part(i, n))
+
+        return F.flatten(F.transform(groups, lambda group, i: from_group(i)))
+
+    totals = lambda groups, size: _running(F.concat(F.transform(groups, size), F.array(F.lit(0))))
+    return _let(
+        F.regexp_extract_all(run["match"], F.lit(_GROUP), F.lit(0)),
+        lambda groups: _let(totals(groups, lambda g: F.length(_digits(g))), lambda digits: _let(totals(groups, F.length), lambda starts: within(groups, digits, starts))),
+    )
 
 
 def proposals(text: Column) -> Column:

@@ -5,8 +5,8 @@ piece scores (unigram models) or the merges that they imply (BPE models), and by
 are rebuilt as a tokenizer of that library, which encodes a batch on several threads.  Where
 no piece reaches over the start of a word, each different word of a batch is encoded once.
 
-Each of those is also encoded by the SentencePiece library itself, and ``parity`` says whether
-all ids of a text are equal.  The ids returned are those of the rebuilt tokenizer.  ``round_trip`` says
+Each of those is also encoded by the SentencePiece library itself, which normalises the whole text as
+well; ``parity`` says whether the normalised texts and all ids are equal.  The ids returned are those of the rebuilt tokenizer.  ``round_trip`` says
 whether decoding them gives the text back.  A null text is encoded as empty; an empty text has
 no ids.  Whole texts are encoded, however long.
 """
@@ -151,6 +151,7 @@ class BatchEncoder:
         self._core.encode_special_tokens = True
         self._core.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
         self._original = sentencepiece.SentencePieceProcessor(model_proto=data + _AS_IT_IS)
+        self._normaliser = sentencepiece.SentencePieceProcessor(model_proto=data)
         self._forget()
 
     def _forget(self) -> None:
@@ -196,7 +197,8 @@ class BatchEncoder:
         up_to = lambda values: np.append(0, np.cumsum(values))[before]
         ids = pa.ListArray.from_arrays(pa.array(up_to(lengths).astype(np.int32)), pa.array(self._ids[ragged(places, lengths)]))
         same = [MARKER not in t and n[1:].replace(MARKER, " ") == t for t, n in zip(texts, normal, strict=True)]
-        return Encoded(ids, np.diff(up_to(1 - parity)) == 0, np.array(same, dtype=bool) & (np.diff(up_to(1 - back)) == 0))
+        normalised = [a == b for a, b in zip(normal, self._normaliser.normalize(texts), strict=True)]
+        return Encoded(ids, np.array(normalised, dtype=bool) & (np.diff(up_to(1 - parity)) == 0), np.array(same, dtype=bool) & (np.diff(up_to(1 - back)) == 0))
 
 
 @lru_cache(maxsize=1)

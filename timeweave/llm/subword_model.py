@@ -33,7 +33,9 @@ from timeweave.llm.sentencepiece import MARKER, default_model, piece_counts, rea
 from timeweave.llm.words import ragged, slices, words
 from timeweave.sources.tables import table_path
 
-COMMON = 1 << 21
+COMMON = 1 << 19
+#: Bytes of text whose words are taken apart at once.
+SLICE = 1 << 19
 
 
 def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -45,7 +47,7 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, 2 << 20):
+        for part in slices(batch, SLICE):
             found = words(part.column("text"), lower=True)
             train = part.column("train").to_numpy(zero_copy_only=False)[found.row]
             _, first, which = np.unique(found.hash, return_index=True, return_inverse=True)
@@ -119,7 +121,7 @@ def _score_texts(docs: DataFrame, common: pa.Table) -> DataFrame:
         known, n, log10 = shared.value
         base = np.log10(n + 1.0)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE):
                 found, size = words(part.column("text"), lower=True), part.num_rows
                 hashes = found.hash.view(np.int64)
                 at = np.searchsorted(known, hashes)

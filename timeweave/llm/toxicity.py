@@ -6,9 +6,9 @@ document is the set of its buckets.  Besides a weight for each bucket the model
 for each, whose products weigh pairs, such as an insult together with the mention of a group,
 that a sum of separate weights misses.
 
-The buckets that go into the model are those that set toxic and other documents apart most
-clearly.  It is fitted to at most ``SAMPLE_ROWS`` labelled documents, chosen by a hash of
-their id; copies of a text count once.  Scores are probabilities: 0 to 1, for empty and null
+Every bucket that ``LEAST_DOCUMENTS`` labelled documents hold can enter the model, and does if it
+explains what the others leave open, alone or in a pair.  The model is fitted to at most ``SAMPLE_ROWS`` labelled documents, chosen by a
+hash of their id; copies of a text count once.  Scores are probabilities: 0 to 1, for empty and null
 texts as well.  A label that is null is ignored, and of contradicting labels the toxic one
 holds.  Without any labels every score is 0.  Only the text is ever an input of a score.
 """
@@ -29,8 +29,10 @@ from timeweave.sources.tables import table_path
 
 #: Labelled documents that the model is fitted to, at most.
 SAMPLE_ROWS = 20_000
-#: Buckets in the model, and labelled documents that must hold a bucket.
-FEATURES, LEAST_DOCUMENTS = 512, 5
+#: Labelled documents that must hold a bucket.
+LEAST_DOCUMENTS = 5
+#: Standard deviations by which a bucket's link must differ from chance, and times that buckets are added, at most.
+SURE, ROUNDS = 5.0, 5
 FACTORS = 4
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.3
@@ -88,6 +90,39 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.05, pe
     return float(values[0][0]), values[1], values[2]
 
 
+def _sums(x: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each row, and the sums of its factors."""
+    sums = x @ factors
+    z = bias + x @ weights + ((sums**2).sum(1) - x @ (factors**2).sum(1)) / 2
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30))), sums
+
+
+def grow(row: np.ndarray, feature: np.ndarray, y: np.ndarray, n: int) -> tuple:
+    """Features in the model, its bias, and their weights and factors.
+
+    Rows ``row`` have the features ``feature``.  All ``n`` features are tested against what the model still gets
+    wrong, each by itself and next to what the model knows of the row.  Those whose link is ``SURE`` times
+    as strong as chance explains join it, and it is fitted again, until there are no more.
+    """
+    chosen, model = np.zeros(0, dtype=np.int64), (float(np.log(y.mean() / (1 - y.mean()))), np.zeros(0), np.zeros((0, FACTORS)))
+    likely, sums = np.full(len(y), y.mean()), np.zeros((len(y), FACTORS))
+    for _ in range(ROUNDS):
+        telling = np.zeros(n, dtype=bool)
+        for known in (np.ones(len(y)), *sums.T):
+            link = np.bincount(feature, ((y - likely) * known)[row], n)
+            telling |= np.abs(link) > SURE * np.sqrt(np.bincount(feature, (likely * (1 - likely) * known**2)[row], n)) + 1e-9
+        telling[chosen] = True
+        if telling.sum() == len(chosen):
+            break
+        chosen = np.flatnonzero(telling)
+        x = np.zeros((len(y), len(chosen)), dtype=np.float32)
+        held = telling[feature]
+        x[row[held], np.searchsorted(chosen, feature[held])] = 1
+        model = train(x, y)
+        likely, sums = _sums(x, *model)
+    return chosen, *model
+
+
 def fit(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> Model:
     """Fits the model to the texts of ``docs`` that ``labels`` (``doc_id, toxic``) covers."""
     sample = (
@@ -105,24 +140,17 @@ def fit(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> Model:
     if not 0 < toxic < 1:
         none = np.zeros(0)
         return Model(-np.inf if toxic == 0 else np.inf, none.astype(np.int32), none, np.zeros((0, FACTORS)))
-    gap = F.abs(F.sum("toxic") - F.count("*") * toxic) / F.sqrt(F.count("*") * toxic * (1 - toxic))
-    best = (
-        sets.select("toxic", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(gap.alias("gap"), F.count("*").alias("n"))
-        .where(F.col("n") >= LEAST_DOCUMENTS)
-        .orderBy(F.desc("gap"), "bucket")
-        .limit(FEATURES)
-    )
-    buckets = np.array(sorted(r.bucket for r in best.collect()), dtype=np.int32)
-    chosen = F.array(*(F.lit(int(b)) for b in buckets)).cast("array<int>")
-    rows = sets.select("toxic", F.array_intersect("buckets", chosen).alias("buckets")).orderBy("toxic", "buckets").toArrow()
-    x = np.zeros((rows.num_rows, len(buckets)), dtype=np.float32)
+    common = sets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where(F.col("count") >= LEAST_DOCUMENTS)
+    buckets = np.sort(common.select("bucket").toArrow().column("bucket").to_numpy())
+    rows = sets.orderBy(F.xxhash64("buckets"), "buckets").toArrow()
     held = rows.column("buckets").combine_chunks()
-    at = np.repeat(np.arange(rows.num_rows), held.value_lengths().to_numpy(zero_copy_only=False))
-    x[at, np.searchsorted(buckets, held.flatten().to_numpy(zero_copy_only=False))] = 1
-    bias, weights, factors = train(x, rows.column("toxic").to_numpy().astype(np.float32))
-    return Model(bias, buckets, weights, factors)
+    row = np.repeat(np.arange(rows.num_rows), held.value_lengths().to_numpy(zero_copy_only=False))
+    bucket = held.flatten().to_numpy(zero_copy_only=False)
+    known = np.isin(bucket, buckets)
+    y = rows.column("toxic").to_numpy().astype(np.float32)
+    chosen, *model = grow(row[known], np.searchsorted(buckets, bucket[known]).astype(np.int32), y, len(buckets))
+    bias, weights, factors = model
+    return Model(bias, buckets[chosen], weights, factors)
 
 
 def scores(model: Model, text: pa.Array) -> np.ndarray:

@@ -53,6 +53,8 @@ def unchunked(body: bytes) -> bytes | None:
     parts, at = [], 0
     while True:
         end = body.find(b"\r\n", at)
+        if end < 0:
+            return None
         try:
             size = int(body[at:end].split(b";")[0], 16)
         except ValueError:
