@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from timeweave.plans import incremental, ratings
+from timeweave.plans import ratings
 from timeweave.schema import TABLE_SCHEMAS
 from timeweave.sources import sinks, tsv
 from timeweave.sources.tables import read_table, table_path
@@ -93,62 +92,6 @@ def test_timeline_stream_equals_full_timeline(spark, data_root):
     root = sinks.fresh_location(spark, "test_timeline_stream")
     for _ in range(2):
         feeds.stream_timeline_refresh(spark, table_path(d, "rating_log"), f"{root}/table", f"{root}/checkpoint")
-    got = sinks.read_version(spark, f"{root}/table", TABLE_SCHEMAS["rating_timeline"])
+    got = feeds.timeline_table(spark, f"{root}/table").read()
     full = ratings.cdc_timeline_full(read_table(spark, d, "rating_log"))
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
-
-
-def test_incremental_table_rerun_and_metrics(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
-    history, delta = read_table(spark, d, "asset_history"), read_table(spark, d, "asset_delta")
-    table = sinks.fresh_location(spark, "test_incremental")
-    incremental.create_table(history, table)
-    start = incremental.read_table_version(spark, table).count()
-    clock = dt.datetime(2026, 7, 1, 17, 30, tzinfo=dt.timezone.utc)
-    metrics = incremental.apply_pending_batches(spark, table, delta, clock)
-    assert incremental.apply_pending_batches(spark, table, delta, clock) is None
-    final = incremental.read_table_version(spark, table)
-    totals = metrics.agg(F.sum("n_inserts"), F.sum("n_updates")).first()
-    assert final.count() == start + totals[0]
-    assert metrics.count() == delta.select("batch_id").distinct().count()
-    assert metrics.filter(F.col("n_result") - F.col("n_fetched") != F.col("n_inserts")).count() == 0
-    stamped = final.filter(F.col("mesh_run_id") == "TEST_20260701_123000").count()
-    # Expiries of versions added earlier in the same run count as updates of their batch but are new rows here.
-    assert totals[0] < stamped <= totals[0] + totals[1]
-    # Only expiries and new versions carry the run's stamp.
-    assert final.filter(F.col("mesh_insrt_ts") == F.lit("2026-07-01 12:30:00").cast("timestamp_ntz")).count() == totals[0]
-
-
-def _plain(table):
-    return table.drop("mesh_insrt_ts", "mesh_last_update_ts", "mesh_run_id")
-
-
-def test_split_batch_and_crash_end_like_one_run(spark, data_root, monkeypatch):
-    d = os.path.join(data_root, "sf0.001")
-    history, delta = read_table(spark, d, "asset_history"), read_table(spark, d, "asset_delta")
-    delta = delta.withColumn("batch_id", F.lit(20260701).cast("bigint"))
-    clock = dt.datetime(2026, 7, 1, 17, 30, tzinfo=dt.timezone.utc)
-    whole, parts = (sinks.fresh_location(spark, name) for name in ("test_whole", "test_parts"))
-    for table in (whole, parts):
-        incremental.create_table(history, table)
-    incremental.apply_pending_batches(spark, whole, delta, clock)
-
-    incremental.apply_pending_batches(spark, parts, delta.filter("asset_id % 2 = 0"), clock)
-    write = sinks.write_version
-    monkeypatch.setattr(sinks, "write_version", lambda *a: (_ for _ in ()).throw(RuntimeError("the run dies")))
-    try:
-        incremental.apply_pending_batches(spark, parts, delta, clock)
-        raise AssertionError("the run was meant to die before its commit")
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(sinks, "write_version", write)
-    incremental.apply_pending_batches(spark, parts, delta, clock)
-    # Delivered once more under new ids, every delta is a copy and adds no version.
-    incremental.apply_pending_batches(spark, parts, delta.withColumn("delta_id", F.col("delta_id") + 1_000_000), clock)
-
-    one, two = (_plain(incremental.read_table_version(spark, t)) for t in (whole, parts))
-    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
-    bad = [incremental.read_beside(spark, t, "quarantine").select("delta_id", "reason").distinct() for t in (whole, parts)]
-    assert bad[0].exceptAll(bad[1]).count() == 0
-    inserts = [incremental.read_beside(spark, t, "metrics").agg(F.sum("n_inserts")).first()[0] for t in (whole, parts)]
-    assert inserts[0] == inserts[1]

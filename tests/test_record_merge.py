@@ -133,5 +133,5 @@ def test_stream_with_new_checkpoint_adds_to_existing_table(spark):
     feeds.stream_timeline_refresh(spark, f"{root}/log", f"{root}/table", f"{root}/first")
     log.filter("log_seq >= 30").write.mode("append").parquet(f"{root}/log")
     feeds.stream_timeline_refresh(spark, f"{root}/log", f"{root}/table", f"{root}/second")
-    stored = sinks.read_version(spark, f"{root}/table", feeds.TABLE_SCHEMAS["rating_timeline"])
+    stored = feeds.timeline_table(spark, f"{root}/table").read()
     assert rows(stored) == rows(ratings.cdc_timeline_full(log))

@@ -169,11 +169,17 @@ def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
 # Bitemporal merge.
 
 
-def prepared_deltas(delta: DataFrame) -> DataFrame:
-    """Valid deltas with erase markers as NULL plus erase flags, and a flag on redelivered copies."""
+def prepared_deltas(delta: DataFrame, by_batch: bool = False) -> DataFrame:
+    """Valid deltas with erase markers as NULL plus erase flags, and a flag on redelivered copies.
+
+    The lowest delta id stands for all copies; batch by batch, the lowest of the first batch that
+    has one.  A column ``_seen`` marks deltas that an earlier batch delivered already.
+    """
     valid = valid_deltas(delta)
     w = Window.partitionBy(*content_columns(delta))
-    flagged = valid.withColumn("_copy", F.col("delta_id") > F.min("delta_id").over(w))
+    place = F.struct("batch_id", "delta_id") if by_batch else F.struct("delta_id")
+    seen = F.col("_seen") if "_seen" in delta.columns else F.lit(False)
+    flagged = valid.withColumn("_copy", seen | (place > F.min(place).over(w)))
     return flagged.withColumns(
         {**{f"_erased_{c}": is_erased(flagged, c) for c in ATTRS}, **{c: marker_as_null(flagged, c) for c in ATTRS}}
     )
@@ -193,7 +199,7 @@ def run_fold(clean: DataFrame, delta: DataFrame, by_batch: bool = False) -> tupl
     which also counts per-batch metrics; otherwise keys with a single delta
     take the relational path (see :func:`timeweave.operators.bitemporal.merge_changes`).
     """
-    prepared = prepared_deltas(delta)
+    prepared = prepared_deltas(delta, by_batch)
     keys = prepared.select(*KEY).distinct()
     live = live_for_fold(clean, keys)
     if by_batch:

@@ -23,6 +23,7 @@ from timeweave.functions.scalars import ERASE_STRING, effective_change_time, min
 from timeweave.operators.bitemporal import from_micros, to_micros
 from timeweave.operators.versions import newest_per_group, spread_by_key
 from timeweave.schema import RATING_KEY, TIMELINE_COLUMNS
+from timeweave.sources.keyed import KeyedTable
 
 KEY = list(RATING_KEY)
 SEQ = "log_seq"
@@ -210,8 +211,8 @@ def nearest_earlier_insert(deletes: DataFrame, inserts: DataFrame) -> DataFrame:
 def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
     """Value and erase deltas per (asset, agency, start day) for the log rows in ``batch``.
 
-    ``log`` is the whole log as of the batch (for the check that a live
-    record starts on a day).
+    ``log`` is the log as of the batch, or at least the records of the batch's
+    keys (for the check that a live record starts on a day).
 
     For each raw start touched by the batch its newest batch record decides:
 
@@ -281,8 +282,9 @@ def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
         F.lit(1).alias("_is_value"),
     )
     # No end erase on a day where the log up to this batch has a live record starting.
+    ended = end_erases.select(*KEY).distinct()
     live_days = (
-        latest_version(log)
+        latest_version(log.join(ended, KEY, "left_semi"))
         .filter(is_live_action())
         .select(*KEY, truncate_day("start_tms").alias("start_date"))
     )
@@ -322,11 +324,11 @@ def run_latest_version(spark, tables_dir):
 
 
 def run_cdc_timeline_full(spark, tables_dir):
-    """Full timeline of the rating log, written as a table and read back."""
-    from timeweave.sources.sinks import fresh_location, write_table
+    """Full timeline of the rating log, written as a table ordered by key and start, and read back."""
+    from timeweave.sources.sinks import fresh_location, write_ordered
 
     timeline = cdc_timeline_full(_log(spark, tables_dir))
-    return write_table(timeline, fresh_location(spark, "rating_timeline"))
+    return write_ordered(timeline, fresh_location(spark, "rating_timeline"), [*KEY, "effective_start_date"])
 
 
 def run_dirty_keys(spark, tables_dir):
@@ -358,33 +360,29 @@ def run_timeline_overlap_audit(spark, tables_dir):
     return timeline_overlap_audit(cdc_timeline_full(_log(spark, tables_dir)))
 
 
-def refresh_timeline_table(spark, log: DataFrame, table: str, lo: int, hi: int) -> DataFrame:
-    """Moves the stored timeline at ``table`` from log position ``lo`` to ``hi``.
+def refresh_timeline_table(log: DataFrame, table: KeyedTable, lo: int, hi: int) -> DataFrame:
+    """Moves the stored timeline ``table`` from log position ``lo`` to ``hi``.
 
     The table is versioned by log position.  If version ``hi`` is already
-    committed the call is a no-op; otherwise version ``lo`` is read, the dirty
-    keys of (lo, hi] are recomputed from the log and replaced, and the result
-    is committed as version ``hi`` in one write.  The version being read is
-    never overwritten.
+    committed the call is a no-op; otherwise the dirty keys of (lo, hi] are
+    recomputed from the log and replaced in their buckets, which are read
+    from version ``lo`` and committed as version ``hi``.
     """
-    from timeweave.schema import TABLE_SCHEMAS
-    from timeweave.sources.sinks import committed_versions, read_version, write_version
-
-    schema = TABLE_SCHEMAS["rating_timeline"]
-    if hi not in committed_versions(spark, table):
-        target = read_version(spark, table, schema, lo)
-        dirty = dirty_keys(batch_rows(log, lo, hi))
+    if hi > table.version():
+        batch = batch_rows(log, lo, hi)
+        touched = table.touched(batch)
         update = cdc_timeline_incremental(log, lo, hi)
-        write_version(apply_timeline(target, update, dirty), table, hi)
-    return read_version(spark, table, schema, hi)
+        table.replace(apply_timeline(table.read(touched, lo), update, dirty_keys(batch)), touched, hi)
+    return table.read(version=hi)
 
 
 def run_sink_timeline(spark, tables_dir):
     """Stores the timeline up to ``lo``, then applies batch (lo, hi] to it as a new version."""
-    from timeweave.sources.sinks import fresh_location, write_version
+    from timeweave.schema import TABLE_SCHEMAS
+    from timeweave.sources.sinks import fresh_location
 
     log = _log(spark, tables_dir)
     lo, hi = batch_bounds(log)
-    table = fresh_location(spark, "rating_timeline")
-    write_version(cdc_timeline_full(log_upto(log, lo)), table, lo)
-    return refresh_timeline_table(spark, log, table, lo, hi)
+    table = KeyedTable(spark, fresh_location(spark, "rating_timeline"), TABLE_SCHEMAS["rating_timeline"], KEY, ["effective_start_date"])
+    table.create(cdc_timeline_full(log_upto(log, lo)), version=lo)
+    return refresh_timeline_table(log, table, lo, hi)

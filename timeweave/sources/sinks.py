@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies in a folder."""
+    fs, jpath = _fs(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(jpath)}
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Version numbers of ``table`` whose write completed, ascending."""
     fs, jpath = _fs(spark, table)
