@@ -1,4 +1,4 @@
-"""Sliced per-key scans equal the plain whole-key window scans, with a hot key, NULLs and ties."""
+"""Scans in slices equal plain windows over whole keys, with a hot key, NULLs and ties."""
 
 import datetime as dt
 import os
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from jobs import job
-from timeweave.operators.scans import SLICE_SETTING, forward_fill_sliced, month_slice, next_greater_sliced
+from timeweave.operators.scans import SLICE, fill_forward, greatest, in_slices, next_greater, number, scan
 from timeweave.plans.sql import reference_sql
 from timeweave.operators.versions import forward_fill
 
@@ -32,18 +32,31 @@ def rows(seed=7, n=3000):
     return out
 
 
-def test_forward_fill_sliced_equals_window(spark):
+@pytest.fixture
+def many_slices(spark):
+    """Small tables are cut into as many slices as large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_hot_key_is_cut_into_even_slices(spark, many_slices):
+    # Half of the rows have one key and all of them lie in one hour.
+    df = spark.range(8000).selectExpr("IF(id % 2 = 0, 0, id) AS k", "timestampadd(MILLISECOND, id, timestamp_ntz'2024-01-01') AS s")
+    found = in_slices(df, ["k"], ["s"]).where("k = 0").groupBy(SLICE).count().collect()
+    assert len(found) >= 4 and max(r["count"] for r in found) < 1600
+
+
+def test_fill_forward_equals_window(spark, many_slices):
     df = spark.createDataFrame(rows(), SCHEMA)
-    order = [F.col("s"), F.col("seq")]
-    plain = forward_fill(df, ["k"], order, ["a", "b"])
-    sliced = forward_fill_sliced(df, ["k"], ["s", "seq"], ["a", "b"], month_slice("s"), sliced=True)
-    assert sorted(plain.collect()) == sorted(sliced.collect())
+    plain = forward_fill(df, ["k"], [F.col("s"), F.col("seq")], ["a", "b"])
+    assert sorted(plain.collect(), key=repr) == sorted(fill_forward(df, ["k"], ["s", "seq"], ["a", "b"]).collect(), key=repr)
 
 
-def test_next_greater_sliced_equals_brute_force(spark):
+def test_next_greater_equals_brute_force(spark, many_slices):
     data = rows(seed=11)
     df = spark.createDataFrame(data, SCHEMA)
-    got = {(r.k, r.seq): r.nxt for r in next_greater_sliced(df, ["k"], "s", month_slice("s"), "nxt", sliced=True).collect()}
+    got = {(r.k, r.seq): r.nxt for r in next_greater(df, ["k"], "s", "nxt").collect()}
     starts = {}
     for k, s, *_ in data:
         starts.setdefault(k, set()).add(s)
@@ -53,6 +66,16 @@ def test_next_greater_sliced_equals_brute_force(spark):
     assert len(got) == len(data)
 
 
+def test_numbers_and_maxima_equal_brute_force(spark, many_slices):
+    data = rows(seed=5) + [(None, dt.datetime(2021, 1, i + 1), 9000 + i, None, i % 3) for i in range(9)]
+    numbered = number(spark.createDataFrame(data, SCHEMA), ["k"], "seq", "at", "n")
+    got = {r.seq: (r.at, r.n, r.top) for r in scan(numbered, ["k"], ["seq"], before={"top": greatest(F.col("b"))}).collect()}
+    for key in {r[0] for r in data}:
+        of_key = sorted((r for r in data if r[0] == key), key=lambda r: r[2])
+        for i, r in enumerate(of_key):
+            assert got[r[2]] == (i, len(of_key), max((x[4] for x in of_key[:i] if x[4] is not None), default=None))
+
+
 SLICED_JOBS = [
     "merge_locf",
     "merge_kernel_rebuild",
@@ -63,15 +86,15 @@ SLICED_JOBS = [
     "cust_valid_end",
     "winner_points",
     "winner_timeline",
+    "cascade_per_column",
+    "cascade_all_columns",
+    "close_open_version",
+    "delta_neighbors",
 ]
 
 
 @pytest.mark.parametrize("name", SLICED_JOBS)
-def test_jobs_match_reference_sql_when_always_sliced(spark, data_root, name):
+def test_jobs_match_reference_sql_in_many_slices(spark, many_slices, data_root, name):
     tables_dir = os.path.join(data_root, "odd")
-    spark.conf.set(SLICE_SETTING, "0")
-    try:
-        problem = diff(job(name)(spark, tables_dir), reference_sql(name), tables_dir)
-    finally:
-        spark.conf.unset(SLICE_SETTING)
+    problem = diff(job(name)(spark, tables_dir), reference_sql(name), tables_dir)
     assert problem is None, problem

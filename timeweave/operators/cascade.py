@@ -25,41 +25,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from timeweave.operators.scans import nearest, number, scan
 from timeweave.operators.versions import spread_by_key
+from timeweave.sources.sinks import materialize
 
-POS = "_pos"
+POS, COUNT = "_pos", "_count"
 
 
 def positioned(live: DataFrame, key: Sequence[str], start: str) -> DataFrame:
-    """Live versions numbered 1..n per key in start order."""
-    w = Window.partitionBy(*key).orderBy(start)
-    return live.withColumn(POS, F.row_number().over(w))
+    """Live versions numbered 1..n per key in start order, with n; written once, as the rules read them several times."""
+    numbered = number(live, key, start, POS, COUNT)
+    return materialize(numbered.withColumns({POS: (F.col(POS) + 1).cast("int"), COUNT: F.col(COUNT).cast("int")}), "positions")
 
 
-def _scans(key):
-    asc = Window.partitionBy(*key).orderBy(POS)
-    before = asc.rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*key).orderBy(F.col(POS).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*key)
-    return asc, before, after, whole
+def _before_next(rows: DataFrame, key: Sequence[str], columns: Sequence[str], changed: str, name: str) -> DataFrame:
+    """Adds ``<name><c>``: the last position before the next row with ``<changed><c>``, or the key's last one."""
+    found = scan(rows, key, [POS], after={f"{name}{c}": nearest(F.when(F.col(f"{changed}{c}"), F.col(POS))) for c in columns})
+    return found.withColumns({f"{name}{c}": F.coalesce(F.col(f"{name}{c}") - 1, F.col(COUNT)) for c in columns})
 
 
 def run_ends(pos_live: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Adds ``_run_end_<c>``: last position of the run of equal (null-safe) values of ``c`` holding the row."""
-    asc, _, after, whole = _scans(key)
-    starts = pos_live.withColumns({f"_chg_{c}": ~F.col(c).eqNullSafe(F.lag(c).over(asc)) for c in columns})
-    n = F.count(F.lit(1)).over(whole)
-    return starts.withColumns(
-        {
-            f"_run_end_{c}": F.coalesce(F.min(F.when(F.col(f"_chg_{c}"), F.col(POS))).over(after) - 1, n)
-            for c in columns
-        }
-    )
+    starts = scan(pos_live, key, [POS], before={f"_p_{c}": nearest(F.struct(c)) for c in columns})
+    starts = starts.withColumns({f"_chg_{c}": ~F.struct(c).eqNullSafe(F.col(f"_p_{c}")) for c in columns})
+    return _before_next(starts, key, columns, "_chg_", "_run_end_")
 
 
 def break_limits(pos_live: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -68,23 +62,11 @@ def break_limits(pos_live: DataFrame, key: Sequence[str], columns: Sequence[str]
     A NULL on either side never breaks, so a row whose value is NULL reaches
     the key's last position.
     """
-    _, before, after, whole = _scans(key)
-    prior = pos_live.withColumns({f"_lnn_{c}": F.last(c, ignorenulls=True).over(before) for c in columns})
-    flagged = prior.withColumns(
-        {
-            f"_nnchg_{c}": F.col(c).isNotNull() & (F.col(f"_lnn_{c}").isNull() | (F.col(c) != F.col(f"_lnn_{c}")))
-            for c in columns
-        }
-    )
-    n = F.count(F.lit(1)).over(whole)
-    return flagged.withColumns(
-        {
-            f"_limit_{c}": F.when(F.col(c).isNull(), n).otherwise(
-                F.coalesce(F.min(F.when(F.col(f"_nnchg_{c}"), F.col(POS))).over(after) - 1, n)
-            )
-            for c in columns
-        }
-    )
+    prior = scan(pos_live, key, [POS], before={f"_lnn_{c}": nearest(F.col(c)) for c in columns})
+    changed = lambda c: F.col(c).isNotNull() & (F.col(f"_lnn_{c}").isNull() | (F.col(c) != F.col(f"_lnn_{c}")))
+    flagged = prior.withColumns({f"_nnchg_{c}": changed(c) for c in columns})
+    limits = _before_next(flagged, key, columns, "_nnchg_", "_limit_")
+    return limits.withColumns({f"_limit_{c}": F.when(F.col(c).isNull(), F.col(COUNT)).otherwise(F.col(f"_limit_{c}")) for c in columns})
 
 
 def _expand(reach: DataFrame, key, pos_live: DataFrame, start: str, extra: Sequence[str]) -> DataFrame:

@@ -1,196 +1,130 @@
-"""Ordered per-key scans that stay parallel when one key holds a large share of the rows.
-
-A window ``partitionBy(key).orderBy(time)`` sends every row of a key to one
-task.  For a key with a third of a large table that task would sort and scan
-terabytes alone.  The scans here cut each key's timeline into *slices* -- a
-column that never decreases along the scan order, such as the month of the
-start -- and run in two levels, like a parallel prefix scan:
-
-1. the scan runs inside each (key, slice), so one key's rows are spread over
-   as many tasks as it has slices;
-2. each (key, slice) is summarised to one row, and the summaries -- one row
-   per slice, bounded by the calendar, not by the data -- are scanned per
-   key to find what each slice inherits from the slices before it (or after
-   it, for look-ahead);
-3. the inherited value is joined back on (key, slice) and fills in where the
-   slice-local scan found nothing.
+"""Ordered scans over each key's timeline that spread one large key over many tasks.
 
-The result equals the plain window scan over the whole key.
+A window ``partitionBy(key).orderBy(time)`` sends all rows of a key to one task.
+The scans here work like a parallel prefix scan instead, with the same plan for
+every size:
+
+1. rows are range-partitioned by key and order, and written once with the number
+   of their partition, the *slice*.  Slices are even in size, so a key with a third
+   of all rows has a third of the slices, whatever its timestamps are;
+2. a window scans each slice of a key by itself;
+3. only the last key of a slice can go on in the next one.  Each of its slices is
+   reduced to one row, and these few rows -- two for each slice, at most -- say
+   what a slice inherits from those before or after it.  They are broadcast.
 
-Slicing costs extra shuffles of small summaries and a second read of the
-input, which only pays off when some key is too large for one task.  So
-each scan first asks for the largest key's row count (one aggregate over the
-key columns, a single number back to the driver) and uses the plain window
-when every key is below ``spark.timeweave.sliceAboveRows`` rows (default
-:data:`SLICE_ABOVE_ROWS`).  Set it to 0 to always slice.  A caller that
-knows the answer from a cheaper frame (the key columns of the source
-tables) passes ``sliced`` instead.
+The result equals the plain window scan over the whole key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE = "_slice"
-SLICE_ABOVE_ROWS = 2_000_000
-SLICE_SETTING = "spark.timeweave.sliceAboveRows"
-
+from timeweave.sources.sinks import materialize
 
-def has_hot_key(df: DataFrame, partition: Sequence[str]) -> bool:
-    """True if some ``partition`` value holds more rows than the slicing threshold."""
-    limit = int(df.sparkSession.conf.get(SLICE_SETTING, str(SLICE_ABOVE_ROWS)))
-    if limit <= 0:
-        return True
-    if df.count() <= limit:
-        # No key can hold more rows than the whole frame; a count needs no shuffle.
-        return False
-    largest = df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
-    return largest is not None and largest > limit
+SLICE = "_slice"
 
 
-def month_slice(col: str) -> Column:
-    """The first day of the month of ``col``: a slice that never decreases as ``col`` grows."""
-    return F.trunc(F.col(col).cast("date"), "month")
+def in_slices(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` written once, with the slice of each row; unchanged if it has slices already."""
+    if SLICE in df.columns:
+        return df
+    return materialize(df.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def _ascending(order: Sequence[str]) -> Column:
+def _place(order: Sequence[str]) -> Column:
     """A struct that compares like ``ORDER BY order`` ascending with NULLs first."""
     return F.struct(*[F.struct(F.col(c).isNotNull().alias("p"), F.col(c).alias("v")).alias(f"_o{i}") for i, c in enumerate(order)])
 
 
-def forward_fill_sliced(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    slice_col: Column,
-    sliced: bool | None = None,
-) -> DataFrame:
-    """Each of ``columns`` takes the last non-NULL value at or before the row, in ``order`` within ``partition``.
-
-    ``order`` names columns sorted ascending, NULLs first, and must be total
-    within a partition.  ``slice_col`` must not decrease along ``order``.
-    Rows are scanned per (partition, slice); the last non-NULL value of every
-    slice is a ``max_by`` aggregate over the input (combined before the
-    shuffle), and slices inherit the last non-NULL value of the slices before
-    them.
-    """
-    partition = list(partition)
-    if not (has_hot_key(df, partition) if sliced is None else sliced):
-        plain = Window.partitionBy(*partition).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumns({c: F.last(c, ignorenulls=True).over(plain) for c in columns})
-    sliced = df.withColumn(SLICE, slice_col)
-    local = Window.partitionBy(*partition, SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    scanned = sliced.withColumns({f"_ff_{c}": F.last(c, ignorenulls=True).over(local) for c in columns})
-    ordering = _ascending(order)
-    summary = sliced.groupBy(*partition, SLICE).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_last_{c}") for c in columns]
-    )
-    before = Window.partitionBy(*partition).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *partition, SLICE, *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns]
-    )
-    joined = scanned.join(carry, partition + [SLICE], "left")
-    return joined.withColumns(
-        {c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_carry_{c}")) for c in columns}
-    ).select(*df.columns)
+class Reduction:
+    """What a scan keeps of the rows that it has passed: one value for each row, slice and run of slices."""
+
+    def __init__(self, value: Column, over, whole, merge):
+        self.value, self.over, self.whole, self.merge = value, over, whole, merge
+
+
+def nearest(value: Column) -> Reduction:
+    """The value of the nearest row in which it is not NULL."""
+    last = lambda c: F.last(c, ignorenulls=True)
+    return Reduction(value, last, None, lambda near, far: F.coalesce(near, far))
 
 
-def next_greater_sliced(
+def greatest(value: Column) -> Reduction:
+    return Reduction(value, F.max, F.max, lambda near, far: F.greatest(near, far))
+
+
+def total(value: Column) -> Reduction:
+    return Reduction(value, F.sum, F.sum, lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)))
+
+
+def scan(
     df: DataFrame,
-    partition: Sequence[str],
-    value: str,
-    slice_col: Column,
-    name: str,
-    values: DataFrame | None = None,
-    sliced: bool | None = None,
+    key: Sequence[str],
+    order: Sequence[str],
+    before: Mapping[str, Reduction] | None = None,
+    after: Mapping[str, Reduction] | None = None,
 ) -> DataFrame:
-    """Adds ``name``: the least ``value`` of the row's partition that is greater than the row's own.
-
-    Distinct (partition, value) pairs are formed first -- an aggregate, so
-    repeated values of a hot key are combined before the shuffle -- and the
-    look-ahead runs per slice, with each slice's last value taking the first
-    value of the next non-empty slice.  ``slice_col`` is an expression over
-    ``value`` that never decreases as ``value`` grows.  ``values`` may supply
-    the (partition, value) pairs from a cheaper frame holding the same set.
+    """Adds columns that reduce all rows of the key ``before`` and ``after`` each row.
+
+    ``order`` names columns sorted ascending, NULLs first; it must be total within a key where the result depends on it.
+    The slices stay in the result as :data:`SLICE`, so that a further scan in the same order can use them.
     """
-    partition = list(partition)
-    source = df if values is None else values
-    if not (has_hot_key(source, partition) if sliced is None else sliced):
-        ahead = F.lead(value).over(Window.partitionBy(*partition).orderBy(value))
-        nexts = source.select(*partition, value).distinct().withColumn(name, ahead)
-        return df.join(nexts, partition + [value], "left")
-    distinct = source.select(*partition, value).distinct().withColumn(SLICE, slice_col)
-    local = Window.partitionBy(*partition, SLICE).orderBy(value)
-    ahead = distinct.withColumn("_local_next", F.lead(value).over(local))
-    firsts = distinct.groupBy(*partition, SLICE).agg(F.min(value).alias("_first"))
-    following = Window.partitionBy(*partition).orderBy(SLICE)
-    carry = firsts.select(*partition, SLICE, F.lead("_first").over(following).alias("_next_slice_first"))
-    nexts = ahead.join(carry, partition + [SLICE], "left").select(
-        *partition, value, F.coalesce(F.col("_local_next"), F.col("_next_slice_first")).alias(name)
+    key, before, after = list(key), dict(before or {}), dict(after or {})
+    rows = in_slices(df, key, order)
+    up = [F.col(c).asc_nulls_first() for c in order]
+    down = [F.col(c).desc_nulls_last() for c in order]
+    earlier = lambda part, by: Window.partitionBy(*part).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = rows.withColumns(
+        {n: r.over(r.value).over(earlier([*key, SLICE], up)) for n, r in before.items()}
+        | {n: r.over(r.value).over(earlier([*key, SLICE], down)) for n, r in after.items()}
     )
-    return df.join(nexts, partition + [value], "left")
 
+    place, of = _place(order), F.struct(*key).alias("_of")
+    last_keys = rows.groupBy(SLICE).agg(F.max(F.struct(*key)).alias("_of")).select("_of").distinct()
 
-def number_sliced(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: str,
-    slice_col: Column,
-    index: str,
-    count: str | None = None,
-    sliced: bool | None = None,
-) -> DataFrame:
-    """Adds ``index``: 0, 1, 2, ... in ``order`` within ``partition`` (``order`` unique per partition).
+    def whole(r: Reduction, pick) -> Column:
+        return r.whole(r.value) if r.whole else pick(r.value, F.when(r.value.isNotNull(), place))
 
-    Rows are numbered inside each (partition, slice); each slice's offset is
-    the running sum of the row counts of the slices before it, computed over
-    one summary row per slice.  With ``count``, also adds the partition's row
-    count.
-    """
-    partition = list(partition)
-    if not (has_hot_key(df, partition) if sliced is None else sliced):
-        numbered = df.withColumn(index, (F.row_number().over(Window.partitionBy(*partition).orderBy(order)) - 1).cast("long"))
-        if count:
-            numbered = numbered.withColumn(count, F.count(F.lit(1)).over(Window.partitionBy(*partition)).cast("long"))
-        return numbered
-    sliced = df.withColumn(SLICE, slice_col)
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*partition, SLICE).orderBy(order)) - 1)
-    sizes = sliced.groupBy(*partition, SLICE).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*partition).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *partition,
-        SLICE,
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        *([F.sum("_size").over(Window.partitionBy(*partition)).alias(count)] if count else []),
+    # At most one key for each slice, and two rows for each slice.
+    long = rows.withColumn("_of", of).join(F.broadcast(last_keys), "_of", "left_semi")
+    slices = long.groupBy("_of", F.col(SLICE).alias("_at")).agg(
+        *[whole(r, F.max_by).alias(f"_b_{n}") for n, r in before.items()],
+        *[whole(r, F.min_by).alias(f"_a_{n}") for n, r in after.items()],
     )
-    numbered = local.join(offsets, partition + [SLICE], "inner").withColumn(
-        index, (F.col("_offset") + F.col("_local")).cast("long")
+    carried = slices.select(
+        "_of",
+        "_at",
+        *[r.over(F.col(f"_b_{n}")).over(earlier(["_of"], [F.col("_at")])).alias(f"_c_{n}") for n, r in before.items()],
+        *[r.over(F.col(f"_a_{n}")).over(earlier(["_of"], [F.col("_at").desc()])).alias(f"_c_{n}") for n, r in after.items()],
     )
-    return numbered.select(*df.columns, index, *([F.col(count).cast("long").alias(count)] if count else []))
+    joined = scanned.join(F.broadcast(carried), (F.struct(*key) == F.col("_of")) & (F.col(SLICE) == F.col("_at")), "left")
+    merged = {n: r.merge(F.col(n), F.col(f"_c_{n}")) for n, r in (before | after).items()}
+    return joined.withColumns(merged).select(*rows.columns, *merged)
 
 
-def running_max_before(
-    df: DataFrame, partition: Sequence[str], order: str, value: str, slice_col: Column, name: str
-) -> DataFrame:
-    """Adds ``name``: the greatest ``value`` among the partition's rows before this one (``order`` is unique).
+def fill_forward(df: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each of ``columns`` takes the last non-NULL value at or before the row."""
+    found = scan(df, key, order, before={f"_last_{c}": nearest(F.col(c)) for c in columns})
+    return found.withColumns({c: F.coalesce(F.col(c), F.col(f"_last_{c}")) for c in columns}).select(*df.columns)
+
+
+def next_greater(df: DataFrame, key: Sequence[str], value: str, name: str, values: DataFrame | None = None) -> DataFrame:
+    """Adds ``name``: the least ``value`` of the row's key that is greater than the row's own.
 
-    Always runs in slices: rows are scanned per (partition, slice), and each
-    slice inherits the maximum of the slices before it from one summary row each.
+    It is found among the distinct values of each key, which ``values`` may supply from a
+    cheaper frame that holds the same ones.
     """
-    partition = list(partition)
-    sliced = df.withColumn(SLICE, slice_col)
-    earlier = Window.partitionBy(*partition, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(*partition).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = sliced.groupBy(*partition, SLICE).agg(F.max(value).alias("_top")).select(
-        *partition, SLICE, F.max("_top").over(before).alias("_carry")
-    )
-    scanned = sliced.withColumn("_local", F.max(value).over(earlier)).join(carry, partition + [SLICE], "left")
-    return scanned.withColumn(name, F.greatest("_local", "_carry")).drop(SLICE, "_local", "_carry")
+    key = list(key)
+    distinct = (df if values is None else values).select(*key, value).distinct()
+    nexts = scan(distinct, key, [value], after={name: nearest(F.col(value))}).drop(SLICE)
+    return df.join(nexts, [*key, value], "left")
+
+
+def number(df: DataFrame, key: Sequence[str], order: str, index: str, count: str | None = None) -> DataFrame:
+    """Adds ``index``: 0, 1, 2, ... in ``order`` within ``key``, and ``count``, the rows of the key."""
+    one = total(F.lit(1).cast("long"))
+    found = scan(df, key, [order], before={index: one}, after={count: one} if count else None)
+    return found.withColumn(count, F.col(index) + F.col(count) + 1) if count else found

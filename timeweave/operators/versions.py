@@ -89,26 +89,16 @@ def asof_neighbours(
     """For each probe row, the greatest point ``< at`` and the least point ``> at`` of its key.
 
     ``points`` holds ``key`` and ``at``.  Instead of pairing every probe with
-    every point of its key, probes and points are stacked and scanned once in
-    each direction with a running ``last``: the cost is a sort per key, not a
-    product.  Equal values count as neither neighbour.
+    every point of its key, both are stacked and scanned once (see
+    :mod:`timeweave.operators.scans`).  Equal values count as neither neighbour:
+    a point stands after the probes at its time for those that look back, and
+    before them for those that look ahead.
     """
-    p = points.select(*key, F.col(at).alias("_t"), F.lit(None).cast(probes.schema[probe_id].dataType).alias("_id"))
-    q = probes.select(*key, F.col(at).alias("_t"), F.col(probe_id).alias("_id"))
-    stacked = p.unionByName(q)
-    is_probe = F.col("_id").isNotNull()
-    point_t = F.when(~is_probe, F.col("_t"))
-    # Ascending scan; at equal times probes come first, so an equal point is not yet seen.
-    up = Window.partitionBy(*key).orderBy(F.col("_t").asc(), is_probe.desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    down = Window.partitionBy(*key).orderBy(F.col("_t").desc(), is_probe.desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    scanned = stacked.withColumns(
-        {
-            prev_name: F.last(point_t, ignorenulls=True).over(up),
-            next_name: F.last(point_t, ignorenulls=True).over(down),
-        }
-    )
-    return scanned.filter(is_probe).select(F.col("_id").alias(probe_id), prev_name, next_name)
+    from timeweave.operators.scans import nearest, scan
+
+    none = F.lit(None).cast(probes.schema[probe_id].dataType)
+    p = points.select(*key, F.col(at).alias("_t"), none.alias("_id"), F.explode(F.array(F.lit(0), F.lit(2))).alias("_side"))
+    q = probes.select(*key, F.col(at).alias("_t"), F.col(probe_id).alias("_id"), F.lit(1).alias("_side"))
+    on_side = lambda side: nearest(F.when(F.col("_side") == side, F.col("_t")))
+    scanned = scan(p.unionByName(q), key, ["_t", "_side"], before={prev_name: on_side(2)}, after={next_name: on_side(0)})
+    return scanned.filter("_side = 1").select(F.col("_id").alias(probe_id), prev_name, next_name)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import minus_tick, parse_timestamp
-from timeweave.operators.scans import forward_fill_sliced, month_slice, next_greater_sliced
+from timeweave.operators.scans import fill_forward, next_greater
 from timeweave.operators.versions import forward_fill, newest_per_group, previous_differs
 from timeweave.schema import CUSTOMER_DATA_COLUMNS
 
@@ -56,12 +56,12 @@ def cust_roll_forward(versions: DataFrame) -> DataFrame:
 def cust_fill_timeline(versions: DataFrame) -> DataFrame:
     """Each data column takes the last non-NULL value at or before the row, across the whole timeline."""
     order = ["start_tms", "last_chg_tms", "row_seq"]
-    return forward_fill_sliced(versions, KEY, order, DATA, month_slice("start_tms")).select(*COLUMNS)
+    return fill_forward(versions, KEY, order, DATA).select(*COLUMNS)
 
 
 def cust_valid_end(versions: DataFrame) -> DataFrame:
     """Every version ends a microsecond before the customer's next distinct start; the last start is open."""
-    with_next = next_greater_sliced(versions, KEY, "start_tms", month_slice("start_tms"), "_next_start")
+    with_next = next_greater(versions, KEY, "start_tms", "_next_start")
     return with_next.select(
         "cust_id", "start_tms", "last_chg_tms", minus_tick(F.col("_next_start"), TICK).alias("end_tms"), "row_seq"
     )

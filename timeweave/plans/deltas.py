@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import marker_as_null, minus_tick
+from timeweave.operators.scans import nearest, scan
 from timeweave.operators.versions import asof_neighbours
 from timeweave.plans.history import ATTRS, KEY, history_cleanse, live_versions
 
@@ -138,20 +139,16 @@ def close_open_version(clean: DataFrame, delta: DataFrame, tick_unit: str = DELT
 
     The earliest such start wins, then the lowest delta id; the version's new
     end is that start minus a tick.  Open versions and deltas are stacked and
-    scanned once per key in descending start order (an as-of lookup), so no
-    delta is paired with every version.
+    scanned once, so no delta is paired with every version.
     """
     open_rows = live_versions(clean).filter(F.col("end_tms").isNull()).select(
-        *KEY, "start_tms", F.lit(None).cast("bigint").alias("delta_id")
+        *KEY, "start_tms", F.lit(None).cast("bigint").alias("delta_id"), F.lit(1).alias("_open")
     )
-    d = valid_deltas(delta).select(*KEY, "start_tms", "delta_id")
-    stacked = open_rows.unionByName(d)
-    is_delta = F.col("delta_id").isNotNull()
-    scan = Window.partitionBy(*KEY).orderBy(
-        F.col("start_tms").desc(), is_delta.asc(), F.col("delta_id").desc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closer = F.last(F.when(is_delta, F.struct("start_tms", "delta_id")), ignorenulls=True).over(scan)
-    found = stacked.withColumn("_closer", closer).filter(~is_delta & F.col("_closer").isNotNull())
+    d = valid_deltas(delta).select(*KEY, "start_tms", "delta_id", F.lit(0).alias("_open"))
+    closer = nearest(F.when(F.col("_open") == 0, F.struct("start_tms", "delta_id")))
+    # A delta at the version's own start stands before it and is not seen.
+    scanned = scan(open_rows.unionByName(d), KEY, ["start_tms", "_open", "delta_id"], after={"_closer": closer})
+    found = scanned.filter("_open = 1 AND _closer IS NOT NULL")
     return found.select(
         *KEY,
         "start_tms",

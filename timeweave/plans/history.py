@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import clear_markers, marker_as_null, minus_tick, plus_tick
-from timeweave.operators.scans import has_hot_key, month_slice, next_greater_sliced
+from timeweave.operators.scans import next_greater
 from timeweave.operators.versions import newest_per_group
 from timeweave.schema import ASSET_ATTRIBUTES, ASSET_KEY, AUDIT_COLUMNS, HISTORY_COLUMNS
 
@@ -61,14 +61,6 @@ def history_cleanse(history: DataFrame) -> DataFrame:
     return cleanse_stored(history)
 
 
-def hot_keys_in(*frames: DataFrame) -> bool:
-    """Whether any asset key holds more rows than the slicing threshold, from the key columns alone."""
-    keys = frames[0].select(*KEY)
-    for f in frames[1:]:
-        keys = keys.unionByName(f.select(*KEY))
-    return has_hot_key(keys, KEY)
-
-
 def live_versions(clean: DataFrame) -> DataFrame:
     """The newest version (by change time) of every (asset, provider, start)."""
     return newest_per_group(clean, KEY + ["start_tms"], ["last_chg_tms", "txn_start_tms"])
@@ -131,19 +123,18 @@ def with_next_start(
     name: str = "_next_start",
     start: str = "start_tms",
     starts: DataFrame | None = None,
-    sliced: bool | None = None,
 ) -> DataFrame:
     """Adds ``name``: the partition's least start greater than the row's own, shared by all versions of a start.
 
-    Computed over the distinct starts, in month slices (see
-    :mod:`timeweave.operators.scans`), so a key with very many versions or
-    starts is spread over many tasks, and joined back on (key, start).
+    Computed over the distinct starts (see :mod:`timeweave.operators.scans`),
+    so a key with very many versions or starts is spread over many tasks, and
+    joined back on (key, start).
     """
-    return next_greater_sliced(df, partition, start, month_slice(start), name, values=starts, sliced=sliced)
+    return next_greater(df, partition, start, name, values=starts)
 
 
 def rebuild_axes(
-    df: DataFrame, tick_unit: str = HISTORY_TICK, order_tail: list[str] | None = None, sliced: bool | None = None
+    df: DataFrame, tick_unit: str = HISTORY_TICK, order_tail: list[str] | None = None
 ) -> DataFrame:
     """Recomputes both time axes and flags from starts and change times.
 
@@ -158,7 +149,7 @@ def rebuild_axes(
         F.col("last_chg_tms"), *[F.col(c) for c in tail]
     )
     next_change = F.lead("last_chg_tms").over(by_start)
-    out = with_next_start(df, KEY, sliced=sliced).withColumns(
+    out = with_next_start(df, KEY).withColumns(
         {
             "txn_start_tms": F.col("last_chg_tms"),
             "txn_end_tms": minus_tick(next_change, tick_unit),
@@ -170,14 +161,14 @@ def rebuild_axes(
     )
 
 
-def history_rebuild_axes(clean: DataFrame, sliced: bool | None = None) -> DataFrame:
-    return rebuild_axes(clean, order_tail=["txn_start_tms"], sliced=sliced).select(*HISTORY_COLUMNS)
+def history_rebuild_axes(clean: DataFrame) -> DataFrame:
+    return rebuild_axes(clean, order_tail=["txn_start_tms"]).select(*HISTORY_COLUMNS)
 
 
-def history_interval_audit(clean: DataFrame, sliced: bool | None = None) -> DataFrame:
+def history_interval_audit(clean: DataFrame) -> DataFrame:
     """Gaps and overlaps between consecutive live versions of each key's valid timeline."""
     live = live_versions(clean).select(*KEY, "start_tms", "end_tms")
-    audited = with_next_start(live, KEY, name="next_start", sliced=sliced)
+    audited = with_next_start(live, KEY, name="next_start")
     end, n = F.col("end_tms"), F.col("next_start")
     issue = (
         F.when(n.isNull() & end.isNotNull(), F.lit("closed_last"))
@@ -234,9 +225,9 @@ def run_history_known_at(spark, tables_dir):
 
 def run_history_rebuild_axes(spark, tables_dir):
     stored = _history(spark, tables_dir)
-    return history_rebuild_axes(history_cleanse(stored), sliced=hot_keys_in(stored))
+    return history_rebuild_axes(history_cleanse(stored))
 
 
 def run_history_interval_audit(spark, tables_dir):
     stored = _history(spark, tables_dir)
-    return history_interval_audit(history_cleanse(stored), sliced=hot_keys_in(stored))
+    return history_interval_audit(history_cleanse(stored))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import clear_markers, is_erased, marker_as_null, minus_tick
 from timeweave.operators import bitemporal
-from timeweave.operators.scans import forward_fill_sliced, month_slice
+from timeweave.operators.scans import fill_forward
 from timeweave.operators.versions import newest_per_group, oldest_per_group, previous_differs
 from timeweave.plans.deltas import content_columns, valid_deltas
 from timeweave.plans.history import (
@@ -34,7 +34,6 @@ from timeweave.plans.history import (
     VERSION_KEY,
     cleanse_stored,
     live_versions,
-    hot_keys_in,
     is_valid_version,
     valid_stored,
     with_next_start,
@@ -75,7 +74,7 @@ def merge_scd2(history: DataFrame, delta: DataFrame) -> DataFrame:
     )
     d = usable_deltas(delta).select(*KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(1).alias("_origin"), "delta_id")
     winners = newest_per_group(live.unionByName(d), KEY + ["start_tms"], ["_origin", "last_chg_tms", "delta_id"])
-    ended = with_next_start(winners, KEY, sliced=hot_keys_in(history, delta)).withColumn("end_tms", minus_tick(F.col("_next_start"), BATCH_TICK)).withColumn(
+    ended = with_next_start(winners, KEY).withColumn("end_tms", minus_tick(F.col("_next_start"), BATCH_TICK)).withColumn(
         "is_current", F.col("end_tms").isNull()
     )
     return clear_markers(ended, ATTRS).select(*SCD2_COLUMNS)
@@ -86,14 +85,14 @@ def merge_scd2(history: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def rebuild_both_axes(
-    df: DataFrame, order_tail: list[str], starts: DataFrame | None = None, sliced: bool | None = None
+    df: DataFrame, order_tail: list[str], starts: DataFrame | None = None
 ) -> DataFrame:
     """Transaction axis per start from change times; valid end from the next distinct start (one-second tick).
 
     ``starts`` may give the key's starts from a cheaper frame with the same set.
     """
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy("last_chg_tms", *order_tail)
-    out = with_next_start(df, KEY, starts=starts, sliced=sliced).withColumns(
+    out = with_next_start(df, KEY, starts=starts).withColumns(
         {
             "txn_start_tms": F.col("last_chg_tms"),
             "txn_end_tms": minus_tick(F.lead("last_chg_tms").over(by_start), BATCH_TICK),
@@ -103,19 +102,17 @@ def rebuild_both_axes(
     return out.withColumns({"is_latest_txn": F.col("txn_end_tms").isNull(), "is_current": F.col("end_tms").isNull()})
 
 
-def _fill_dedupe_axes(stack: DataFrame, tail: list[str], sliced: bool | None = None) -> DataFrame:
+def _fill_dedupe_axes(stack: DataFrame, tail: list[str]) -> DataFrame:
     """Fills forward in (start, change, *tail) order, drops no-op versions, rebuilds both axes.
 
     The first version of every start is kept, so the stack's own starts
     serve the valid-end look-ahead.
     """
-    filled = forward_fill_sliced(
-        stack, KEY, ["start_tms", "last_chg_tms", *tail], ATTRS, month_slice("start_tms"), sliced=sliced
-    )
+    filled = fill_forward(stack, KEY, ["start_tms", "last_chg_tms", *tail], ATTRS)
     within = [F.col("last_chg_tms").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tail]]
     keep = previous_differs(filled, KEY + ["start_tms"], within, ATTRS)
     kept = filled.withColumn("_keep", keep).filter("_keep").drop("_keep")
-    return clear_markers(rebuild_both_axes(kept, tail, starts=stack, sliced=sliced), ATTRS).select(*HISTORY_COLUMNS)
+    return clear_markers(rebuild_both_axes(kept, tail, starts=stack), ATTRS).select(*HISTORY_COLUMNS)
 
 
 def merge_locf(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -132,7 +129,7 @@ def merge_locf(history: DataFrame, delta: DataFrame) -> DataFrame:
     d = usable_deltas(delta).select(
         *KEY, "start_tms", "last_chg_tms", *ATTRS, F.lit(1).alias("_origin"), "delta_id", F.lit(None).cast("timestamp_ntz").alias("_t")
     )
-    return _fill_dedupe_axes(h.unionByName(d), ["_origin", "delta_id", "_t"], sliced=hot_keys_in(history, delta))
+    return _fill_dedupe_axes(h.unionByName(d), ["_origin", "delta_id", "_t"])
 
 
 def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -158,11 +155,8 @@ def merge_kernel_rebuild(history: DataFrame, delta: DataFrame) -> DataFrame:
     )
     laid = kernel.unionByName(empty).withColumn("_chg", F.col("last_chg_tms"))
     # An empty spine row takes the change time of the replay before it.
-    hot = hot_keys_in(history, delta)
-    laid = forward_fill_sliced(
-        laid, KEY, ["start_tms", "_chg", "delta_id"], ["last_chg_tms"], month_slice("start_tms"), sliced=hot
-    )
-    return _fill_dedupe_axes(laid.drop("_chg"), ["delta_id"], sliced=hot)
+    laid = fill_forward(laid, KEY, ["start_tms", "_chg", "delta_id"], ["last_chg_tms"])
+    return _fill_dedupe_axes(laid.drop("_chg"), ["delta_id"])
 
 
 # ---------------------------------------------------------------------------

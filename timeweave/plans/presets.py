@@ -34,10 +34,10 @@ from timeweave.functions.scalars import (
     plus_tick,
 )
 from timeweave.operators import bitemporal, cascade
-from timeweave.operators.scans import forward_fill_sliced, month_slice
+from timeweave.operators.scans import fill_forward
 from timeweave.operators.versions import newest_per_group
 from timeweave.plans.deltas import close_open_version, corrections, delta_neighbors
-from timeweave.plans.history import ATTRS, KEY, cleanse_stored, hot_keys_in, live_versions, with_next_start
+from timeweave.plans.history import ATTRS, KEY, cleanse_stored, live_versions, with_next_start
 from timeweave.plans.merges import rebuild_both_axes, usable_deltas
 from timeweave.schema import HISTORY_COLUMNS
 from timeweave.sources.sinks import materialize
@@ -162,7 +162,7 @@ def merge_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
     synthetic = _resolved(inputs)
     fresh = _new_start_deltas(clean, d, live, inherit=True).transform(_as_history)
     stacked = clean.unionByName(synthetic).unionByName(fresh)
-    rebuilt = rebuild_both_axes(stacked, ["txn_start_tms"], sliced=hot_keys_in(history, delta))
+    rebuilt = rebuild_both_axes(stacked, ["txn_start_tms"])
     return clear_markers(rebuilt, ATTRS).select(*HISTORY_COLUMNS)
 
 
@@ -195,7 +195,7 @@ def _explicit(df: DataFrame) -> DataFrame:
 
 
 def _fill_and_flag(
-    full: DataFrame, sparse: DataFrame, erase_forward: bool, current_per_start: bool, sliced: bool | None = None
+    full: DataFrame, sparse: DataFrame, erase_forward: bool, current_per_start: bool
 ) -> DataFrame:
     """Fills the ``sparse`` rows, applies the erase rule, rebuilds the transaction axis and fills missing ends.
 
@@ -204,7 +204,6 @@ def _fill_and_flag(
     order = ["start_tms", "last_chg_tms", "txn_start_tms"]
     stacked = full.unionByName(sparse)
     df = _explicit(full).unionByName(sparse)
-    slices = month_slice("start_tms")
     if erase_forward:
         # An erasure blanks its column at its start and at every later start.
         # The first erasing start per key is an aggregate (combined before the shuffle), joined back.
@@ -212,13 +211,13 @@ def _fill_and_flag(
             *[F.min(F.when(is_erased(stacked, c), F.col("start_tms"))).alias(f"_erase_{c}") for c in ATTRS]
         )
         df = df.join(first_erase, KEY, "left")
-        df = forward_fill_sliced(df, KEY, order, ATTRS, slices, sliced=sliced)
+        df = fill_forward(df, KEY, order, ATTRS)
         df = df.withColumns(
             {c: F.when(F.col("start_tms") >= F.col(f"_erase_{c}"), F.lit(None)).otherwise(F.col(c)) for c in ATTRS}
         ).drop(*[f"_erase_{c}" for c in ATTRS])
     else:
         # The marker is carried forward like a value and cleared afterwards.
-        df = forward_fill_sliced(df, KEY, order, ATTRS, slices, sliced=sliced)
+        df = fill_forward(df, KEY, order, ATTRS)
     df = clear_markers(df, ATTRS)
     df = newest_per_group(df, KEY + ["start_tms", "last_chg_tms"], ["txn_start_tms", "end_tms"])
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy(F.col("last_chg_tms").asc_nulls_first())
@@ -228,7 +227,7 @@ def _fill_and_flag(
             "txn_end_tms": minus_tick(F.lead("last_chg_tms").over(by_start), TICK),
         }
     ).withColumn("is_latest_txn", F.col("txn_end_tms").isNull())
-    df = with_next_start(df, KEY, starts=stacked, sliced=sliced).withColumn(
+    df = with_next_start(df, KEY, starts=stacked).withColumn(
         "end_tms", F.coalesce(F.col("end_tms"), F.when(F.col("is_latest_txn"), minus_tick(F.col("_next_start"), TICK)))
     ).drop("_next_start")
     if current_per_start:
@@ -268,7 +267,7 @@ def merge_row_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
         .unionByName(cascaded.transform(_as_history))
         .unionByName(_closing_versions(clean, d, live))
     )
-    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=True, current_per_start=False, sliced=hot_keys_in(history, delta))
+    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=True, current_per_start=False)
 
 
 def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -299,7 +298,7 @@ def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
         .unionByName(cascaded.transform(_as_history))
         .unionByName(_closing_versions(clean, d, live))
     )
-    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=False, current_per_start=True, sliced=hot_keys_in(history, delta))
+    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=False, current_per_start=True)
 
 
 def delete_forward(history: DataFrame, delta: DataFrame) -> DataFrame:
