@@ -351,6 +351,36 @@ def test_both_corrections_of_a_start_survive(spark):
         assert [(r["asset_country"], str(r["asset_price"])) for r in latest] == [("GRC", "3.5000")]
 
 
+def test_no_correction_is_lost_in_later_starts(spark):
+    from timeweave.plans import presets
+
+    e = ("ENTERPRISE", "INTERNAL")
+    rows = [
+        (6, *e, "2022-02-07", "2022-05-08 23:59:59", "2022-02-07", "PRT", "EUR", "3.00", None),
+        (6, *e, "2022-05-09", "2022-08-31 23:59:59", "2022-05-09", "PRT", "EUR", "4.00", None),
+        (6, *e, "2022-09-01", None, "2022-09-01", "PRT", "EUR", "5.00", None),
+    ]
+    batch = [
+        (1, 1, 6, *e, "2022-02-07", "2022-10-01", "GRC", None, None, None),
+        (2, 1, 6, *e, "2022-02-07", "2022-10-02", None, "USD", None, None),
+        # The second start has a country of its own from here on.
+        (3, 1, 6, *e, "2022-05-09", "2022-09-30", "MLT", None, None, None),
+        # Closes the open version, which keeps what was corrected before.
+        (4, 1, 6, *e, "2023-01-02", "2023-01-02", None, None, "6.00", None),
+        # Takes the currency back, at the same moment as another change.
+        (5, 1, 6, *e, "2022-02-07", "2023-02-01", None, None, "3.30", None),
+        (6, 1, 6, *e, "2022-02-07", "2023-02-01", None, "EUR", None, None),
+    ]
+    for merge in (presets.merge_row_cascade, presets.merge_delayed_delete):
+        merged = merge(history_frame(spark, rows), delta_frame(spark, batch)).collect()
+        latest = {latest_tuple(r)[1:5] for r in merged if r["is_latest_txn"]}
+        # Two countries flow into the third start, from the first and the second one; the later change wins.
+        third = ("2022-09-01", "GRC", "EUR", "5.00")
+        assert latest == {("2022-02-07", "GRC", "EUR", "3.30"), ("2022-05-09", "MLT", "EUR", "4.00"), third, ("2023-01-02", third[1], "EUR", "6.00")}
+        before = [r for r in merged if r["start_tms"] == ts("2022-09-01") and r["txn_start_tms"] == ts("2023-01-02")]
+        assert [(r["asset_currency"], r["end_tms"]) for r in before] == [("USD", ts("2023-01-01 23:59:59"))]
+
+
 def test_stored_nulls_are_not_filled_by_a_second_merge(spark):
     from timeweave.plans import presets
 

@@ -45,8 +45,8 @@ from timeweave.sources.sinks import materialize
 TICK = "second"
 
 
-def _as_history(df: DataFrame) -> DataFrame:
-    """Adds the columns a version row needs, unset, so frames stack by name."""
+def _as_history(df: DataFrame, *more: str) -> DataFrame:
+    """Adds the columns a version row needs, unset, so frames stack by name; keeps ``more`` as well."""
     defaults = {
         "end_tms": F.lit(None).cast("timestamp_ntz"),
         "txn_start_tms": F.col("last_chg_tms"),
@@ -56,12 +56,7 @@ def _as_history(df: DataFrame) -> DataFrame:
     df = df.withColumns({k: v for k, v in defaults.items() if k not in df.columns})
     if "is_current" not in df.columns:
         df = df.withColumn("is_current", F.col("end_tms").isNull())
-    return df.select(*HISTORY_COLUMNS)
-
-
-def _patch_columns(corr: DataFrame, apply: dict[str, Column], base_prefix: str = "old_") -> list[Column]:
-    """Each attribute: the delta's new value where ``apply[c]`` holds, else the base value."""
-    return [F.when(apply[c], F.col(f"new_{c}")).otherwise(F.col(f"{base_prefix}{c}")).alias(c) for c in ATTRS]
+    return df.select(*HISTORY_COLUMNS, *more)
 
 
 def _inputs(history: DataFrame, delta: DataFrame):
@@ -80,7 +75,7 @@ def _new_start_deltas(clean: DataFrame, d: DataFrame, live: DataFrame, inherit:
     starts = live.select(*KEY, "start_tms")
     fresh = d.join(starts, KEY + ["start_tms"], "left_anti")
     if not inherit:
-        return fresh.select(*KEY, "start_tms", "last_chg_tms", *ATTRS)
+        return fresh.select(*KEY, "start_tms", "last_chg_tms", *ATTRS, F.col("delta_id").alias("_seq"))
     near = delta_neighbors(clean, fresh).select("delta_id", "prev_start")
     pred = live.select(
         *KEY, F.col("start_tms").alias("prev_start"), *[F.col(c).alias(f"p_{c}") for c in ATTRS]
@@ -170,23 +165,43 @@ def merge_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
 # Row cascade and delayed deletes.
 
 
-def _closing_versions(clean: DataFrame, d: DataFrame, live: DataFrame) -> DataFrame:
-    """A closed copy of each open version a later-starting delta closes, dated at the delta's change."""
-    closes = close_open_version(clean, d, TICK)
-    when_changed = d.select("delta_id", F.col("last_chg_tms").alias("_c"))
-    return (
-        closes.join(when_changed, "delta_id", "inner")
-        .join(live.drop("end_tms", "last_chg_tms"), KEY + ["start_tms"], "inner")
-        .select(*KEY, "start_tms", F.col("new_end").alias("end_tms"), F.col("_c").alias("last_chg_tms"), *ATTRS)
-        .transform(_as_history)
-    )
+def _with_reversals(corr: DataFrame) -> DataFrame:
+    """Also marks a cell as changed if it takes back what an earlier correction of the batch set at the same start."""
+    earlier = Window.partitionBy(*KEY, "start_tms").orderBy("last_chg_tms", "delta_id").rowsBetween(Window.unboundedPreceding, -1)
+    touched = {c: F.coalesce(F.max(f"changed_{c}").over(earlier), F.lit(False)) for c in ATTRS}
+    return corr.withColumns({f"changed_{c}": F.col(f"changed_{c}") | (F.col(c).isNotNull() & touched[c]) for c in ATTRS})
+
 
+def _overlaid(corr: DataFrame, reached: DataFrame, closed: DataFrame, live: DataFrame) -> DataFrame:
+    """A version of each start for every change that reaches it, with all that were made so far.
 
-def _corrected_so_far() -> list[Column]:
-    """Each attribute after this correction and all earlier ones of the same start; erase markers stay."""
-    so_far = Window.partitionBy(*KEY, "start_tms").orderBy("last_chg_tms", "delta_id")
-    latest = {c: F.last(F.when(F.col(f"changed_{c}"), F.col(c)), ignorenulls=True).over(so_far) for c in ATTRS}
-    return [F.coalesce(latest[c], F.col(f"old_{c}")).alias(c) for c in ATTRS]
+    ``reached`` has ``delta_id``, ``start_tms`` and ``_cols``, the changed columns that flow into that start;
+    ``closed`` the open versions that a later start closes, with the change time ``_c`` and the ``new_end``.
+    Corrections of the start itself beat those that flow in; among equals the latest change wins.
+    Cells stay as delivered, erase markers included, so that the erase rules find them.
+    """
+    cells = corr.select("delta_id", *KEY, "start_tms", F.col("last_chg_tms").alias("_c"), *[F.struct(c).alias(f"_v_{c}") for c in ATTRS], *[f"changed_{c}" for c in ATTRS])
+    changed = F.array_compact(F.array(*[F.when(F.col(f"changed_{c}"), F.lit(c)) for c in ATTRS]))
+    direct = cells.withColumns({"_cols": changed, "_own": F.lit(True)})
+    flowing = cells.drop("start_tms").join(reached, "delta_id").withColumn("_own", F.lit(False))
+    ends = closed.select(*KEY, "start_tms", "delta_id", "_c", F.array().cast("array<string>").alias("_cols"), F.lit(True).alias("_own"), "new_end")
+    patches = direct.unionByName(flowing.select(*direct.columns)).unionByName(ends, allowMissingColumns=True)
+    so_far = Window.partitionBy(*KEY, "start_tms").orderBy("_c", "delta_id", "_own")
+
+    def latest(c: str, own: bool) -> Column:
+        holds = F.array_contains("_cols", c) & (F.col("_own") == F.lit(own))
+        return F.last(F.when(holds, F.col(f"_v_{c}")), ignorenulls=True).over(so_far)
+
+    found = patches.withColumns({f"_n_{c}": F.coalesce(latest(c, True), latest(c, False)) for c in ATTRS})
+    stored = live.select(*KEY, "start_tms", "end_tms", *[F.col(c).alias(f"_s_{c}") for c in ATTRS])
+    return found.join(stored, KEY + ["start_tms"]).select(
+        *KEY,
+        "start_tms",
+        F.coalesce(F.last("new_end", ignorenulls=True).over(so_far), "end_tms").alias("end_tms"),
+        F.col("_c").alias("last_chg_tms"),
+        F.col("delta_id").alias("_seq"),
+        *[F.when(F.col(f"_n_{c}").isNotNull(), F.col(f"_n_{c}")[c]).otherwise(F.col(f"_s_{c}")).alias(c) for c in ATTRS],
+    )
 
 
 def _explicit(df: DataFrame) -> DataFrame:
@@ -199,9 +214,10 @@ def _fill_and_flag(
 ) -> DataFrame:
     """Fills the ``sparse`` rows, applies the erase rule, rebuilds the transaction axis and fills missing ends.
 
-    Empty cells of ``full`` rows are values: they stay empty and are passed on.
+    Empty cells of ``full`` rows are values: they stay empty and are passed on.  ``_seq`` is the delta that made a
+    row, NULL for stored ones; of rows with the same start and change time the last one stays.
     """
-    order = ["start_tms", "last_chg_tms", "txn_start_tms"]
+    order = ["start_tms", "last_chg_tms", "_seq", "txn_start_tms"]
     stacked = full.unionByName(sparse)
     df = _explicit(full).unionByName(sparse)
     if erase_forward:
@@ -219,7 +235,7 @@ def _fill_and_flag(
         # The marker is carried forward like a value and cleared afterwards.
         df = fill_forward(df, KEY, order, ATTRS)
     df = clear_markers(df, ATTRS)
-    df = newest_per_group(df, KEY + ["start_tms", "last_chg_tms"], ["txn_start_tms", "end_tms"])
+    df = newest_per_group(df, KEY + ["start_tms", "last_chg_tms"], ["_seq", "txn_start_tms", "end_tms"])
     by_start = Window.partitionBy(*KEY, "start_tms").orderBy(F.col("last_chg_tms").asc_nulls_first())
     df = df.withColumns(
         {
@@ -238,67 +254,37 @@ def _fill_and_flag(
     return df.select(*HISTORY_COLUMNS)
 
 
+def _merge_by_rows(history: DataFrame, delta: DataFrame, flow, erase_forward: bool, current_per_start: bool) -> DataFrame:
+    """The batch merge whose corrections reach the starts that ``flow`` finds."""
+    clean, d, corr, live, pos_live, _ = _inputs(history, delta)
+    corr = materialize(_with_reversals(corr), "corrections_with_reversals")
+    flags = corr.select("delta_id", *KEY, "start_tms", *[f"changed_{c}" for c in ATTRS])
+    closed = close_open_version(clean, d, TICK).join(d.select("delta_id", F.col("last_chg_tms").alias("_c")), "delta_id")
+    overlaid = materialize(_as_history(_overlaid(corr, flow(pos_live, flags), closed, live), "_seq"), "overlaid_versions")
+    full = clean.withColumn("_seq", F.lit(None).cast("long")).unionByName(overlaid)
+    fresh = _as_history(_new_start_deltas(clean, d, live, inherit=False), "_seq")
+    return _fill_and_flag(full, fresh, erase_forward, current_per_start)
+
+
 def merge_row_cascade(history: DataFrame, delta: DataFrame) -> DataFrame:
     """Corrections cascade all changed columns together; open versions are closed; erasures blank forward."""
-    clean, d, corr, live, pos_live, flags = _inputs(history, delta)
-    direct = corr.join(live.select(*KEY, "start_tms", "end_tms"), KEY + ["start_tms"], "inner").select(
-        *KEY,
-        "start_tms",
-        "end_tms",
-        "last_chg_tms",
-        # The raw cell, marker included, so the forward erase can find it.
-        *_corrected_so_far(),
-    )
-    reached = cascade.cascade_all_columns(pos_live, flags, KEY, "start_tms", ATTRS)
-    carry = corr.select(
-        "delta_id", *KEY, F.col("last_chg_tms").alias("_c"), *[F.col(f"changed_{c}") for c in ATTRS], *[F.col(c).alias(f"new_{c}") for c in ATTRS]
-    )
-    base = live.select(*KEY, "start_tms", "end_tms", *[F.col(c).alias(f"base_{c}") for c in ATTRS])
-    cascaded = reached.join(carry, "delta_id", "inner").join(base, KEY + ["start_tms"], "inner").select(
-        *KEY,
-        "start_tms",
-        "end_tms",
-        F.col("_c").alias("last_chg_tms"),
-        *_patch_columns(corr, {c: F.col(f"changed_{c}") for c in ATTRS}, base_prefix="base_"),
-    )
-    fresh = _new_start_deltas(clean, d, live, inherit=False)
-    full = (
-        clean.unionByName(direct.transform(_as_history))
-        .unionByName(cascaded.transform(_as_history))
-        .unionByName(_closing_versions(clean, d, live))
-    )
-    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=True, current_per_start=False)
+
+    def flow(pos_live: DataFrame, flags: DataFrame) -> DataFrame:
+        changed = F.array_compact(F.array(*[F.when(F.col(f"changed_{c}"), F.lit(c)) for c in ATTRS]))
+        reached = cascade.cascade_all_columns(pos_live, flags, KEY, "start_tms", ATTRS)
+        return reached.join(flags.select("delta_id", changed.alias("_cols")), "delta_id")
+
+    return _merge_by_rows(history, delta, flow, erase_forward=True, current_per_start=False)
 
 
 def merge_delayed_delete(history: DataFrame, delta: DataFrame) -> DataFrame:
     """Corrections pass inherited columns on; erasures last until a real value arrives; one current flag per start."""
-    clean, d, corr, live, pos_live, flags = _inputs(history, delta)
-    direct = corr.join(live.select(*KEY, "start_tms", "end_tms"), KEY + ["start_tms"], "inner").select(
-        *KEY,
-        "start_tms",
-        "end_tms",
-        "last_chg_tms",
-        # The raw cell, marker included: the marker is cleared after the fill.
-        *_corrected_so_far(),
-    )
-    inherited = cascade.cascade_inherited(pos_live, flags, KEY, "start_tms", ATTRS)
-    per_row = inherited.groupBy("delta_id", "start_tms").agg(F.collect_set("column_name").alias("_cols"))
-    raw = corr.select("delta_id", *KEY, F.col("last_chg_tms").alias("_c"), *[F.col(c).alias(f"new_{c}") for c in ATTRS])
-    base = live.select(*KEY, "start_tms", "end_tms", *[F.col(c).alias(f"base_{c}") for c in ATTRS])
-    cascaded = per_row.join(raw, "delta_id", "inner").join(base, KEY + ["start_tms"], "inner").select(
-        *KEY,
-        "start_tms",
-        "end_tms",
-        F.col("_c").alias("last_chg_tms"),
-        *_patch_columns(raw, {c: F.array_contains("_cols", c) for c in ATTRS}, base_prefix="base_"),
-    )
-    fresh = _new_start_deltas(clean, d, live, inherit=False)
-    full = (
-        clean.unionByName(direct.transform(_as_history))
-        .unionByName(cascaded.transform(_as_history))
-        .unionByName(_closing_versions(clean, d, live))
-    )
-    return _fill_and_flag(full, fresh.transform(_as_history), erase_forward=False, current_per_start=True)
+
+    def flow(pos_live: DataFrame, flags: DataFrame) -> DataFrame:
+        inherited = cascade.cascade_inherited(pos_live, flags, KEY, "start_tms", ATTRS)
+        return inherited.groupBy("delta_id", "start_tms").agg(F.collect_set("column_name").alias("_cols"))
+
+    return _merge_by_rows(history, delta, flow, erase_forward=False, current_per_start=True)
 
 
 def delete_forward(history: DataFrame, delta: DataFrame) -> DataFrame:
