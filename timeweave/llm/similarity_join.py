@@ -3,15 +3,17 @@
 A text is the set of its shingles of five words; texts with fewer words are one shingle.  Two
 texts are linked if the Jaccard similarity of their sets is 0.8 or more.
 
-1. Each of ``TREES`` prefix tries sorts the texts by a signature of up to ``DEPTH`` MinHash
-   values.  Texts that share a prefix are candidates.  Starting from the whole signature, the
-   prefix is shortened value by value until a pair right at the threshold shares one in some
-   trie with probability ``RECALL``; closer pairs are surer still.
-2. Candidates are brought together by the connected components of their shared prefixes, so
-   that each text's shingles travel once.  A large component is dealt out in pairs of blocks.
-3. Within them the exact similarity of every pair is computed, also of those that share no
-   prefix themselves.  Only counts and spanning links leave a task, never all pairs, so large
-   groups of near copies are no burden.
+1. Each of ``TREES`` tries holds a signature of ``DEPTH`` MinHash values of every text.  Texts below
+   the same node, that is with the same prefix, are candidates.
+2. ``SAMPLE`` texts are compared with all others exactly, in the pass that makes the signatures.
+   Starting from whole signatures, the prefix is shortened until links as similar as those that
+   this finds share one in some trie with probability ``RECALL``.
+3. Candidates are brought together by the connected components of their shared prefixes, so
+   that each text's shingles travel once.  The texts of a large component are laid out in the order of
+   the first trie and cut into blocks; two blocks are compared if some prefix occurs in both.
+4. Within them the exact similarity of every pair is computed, also of those that share no
+   prefix themselves.  Classes are the components of the links found so.  Only counts and spanning
+   links leave a task, never all pairs, so large groups of near copies are no burden.
 
 Identical texts are one text here and count as linked.  Texts without words (empty or null
 ones as well) are linked to identical texts only.  Words are told apart by 64-bit hashes,
@@ -29,23 +31,18 @@ from pyspark.sql import functions as F
 
 from timeweave.llm.components import connected_components
 from timeweave.llm.scratch import Scratch
-from timeweave.llm.words import mix, slices, words
+from timeweave.llm.words import mix, ragged, slices, words
+from timeweave.operators.scans import number
 from timeweave.sources.tables import table_path
 
-SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.995
+SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.9998
 TREES, DEPTH = 32, 10
+#: Texts by which the length of prefixes is chosen.
+SAMPLE = 256
 #: Texts of a component that one task compares with each other or with as many others.
 BLOCK = 1024
 
 
-def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
-    """Longest prefix with which ``TREES`` tries find a pair at the threshold surely enough."""
-    length = DEPTH
-    while length > 1 and 1 - (1 - threshold**length) ** TREES < recall:
-        length -= 1
-    return length
-
-
 def shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of each shingle of each text, by row."""
     found = words(text)
@@ -63,23 +60,105 @@ def shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found.row[keep], mix(total[keep])
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of each text's prefix in each trie."""
-    length = prefix_length()
-    odd = np.random.default_rng(7).integers(1 << 63, size=(TREES, length, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    for batch in batches:
-        for part in slices(batch):
-            row, hashes = shingles(part.column("text"))
-            rows, first = np.unique(row, return_index=True)
-            keys = np.empty((len(rows), TREES), dtype=np.uint64)
-            for tree in range(TREES if len(rows) else 0):
-                key = np.full(len(rows), tree, dtype=np.uint64)
-                for times, plus in odd[tree]:
-                    key = mix(key * times + np.minimum.reduceat(hashes * times + plus, first))
-                keys[:, tree] = key
-            offsets = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32) * TREES
-            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys.ravel().view(np.int64)))
-            yield pa.record_batch([part.column("text_key"), part.column("doc_id"), lists], ["text_key", "doc_id", "prefixes"])
+def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """16 bits of each MinHash value: one row for each text, whose shingles begin at ``first``, by trie and depth."""
+    odd = np.random.default_rng(7).integers(1 << 63, size=(TREES, DEPTH, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    out = np.empty((len(first), TREES, DEPTH), dtype=np.uint16)
+    for tree in range(TREES if len(first) else 0):
+        for depth, (times, plus) in enumerate(odd[tree]):
+            out[:, tree, depth] = mix(np.minimum.reduceat(hashes * times + plus, first)) >> np.uint64(48)
+    return out
+
+
+class Sample:
+    """Texts that are compared with all others, as an index of their shingles."""
+
+    def __init__(self, keys: list[int], sets: list[np.ndarray]):
+        self.keys, self.sizes = np.array(keys, dtype=np.int64), np.array([len(s) for s in sets], dtype=np.int64)
+        flat = np.concatenate([np.zeros(0, dtype=np.uint64), *sets])
+        order = np.argsort(flat, kind="stable")
+        self._values, self._owner = flat[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def links(self, keys: np.ndarray, row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, text of the sample, and similarity in percent of each link.
+
+        ``keys`` has the hash of each text, ``row`` and ``hashes`` its shingles.
+        """
+        hit = np.unique(row[np.isin(hashes, self._values)])
+        here = np.isin(row, hit)
+        # The distinct shingles of the texts that share any with the sample.
+        order = np.lexsort((hashes[here], row[here]))
+        row, hashes = row[here][order], hashes[here][order]
+        new = np.append(True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1]))[: len(row)]
+        row, hashes = row[new], hashes[new]
+        sizes = np.bincount(row, minlength=len(keys))
+        low, high = np.searchsorted(self._values, hashes), np.searchsorted(self._values, hashes, side="right")
+        pair = np.repeat(row, high - low) * max(1, len(self.keys)) + self._owner[ragged(low, high - low)]
+        pair, both = np.unique(pair, return_counts=True)
+        row, of = np.divmod(pair, max(1, len(self.keys)))
+        alike = both / (sizes[row] + self.sizes[of] - both)
+        near = (alike >= THRESHOLD - 1e-9) & (keys[row] != self.keys[of])
+        return row[near], of[near], np.floor(100 * alike[near] + 1e-6).astype(np.int64)
+
+
+def take_sample(rows: DataFrame) -> Sample:
+    """The ``SAMPLE`` texts with the smallest hashes; ``rows`` has ``text, text_key``."""
+    keys = [r.text_key for r in rows.select("text_key").distinct().orderBy("text_key").limit(SAMPLE).collect()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                row, hashes = shingles(part.column("text"))
+                sets = [np.unique(hashes[row == i]).tobytes() for i in range(part.num_rows)]
+                yield pa.record_batch([part.column("text_key"), pa.array(sets, pa.binary())], ["text_key", "shingles"])
+
+    last = keys[-1] if keys else 0
+    chosen = rows.where(F.col("text_key") <= last).dropDuplicates(["text_key"]).select("text_key", "text")
+    found = {r.text_key: np.frombuffer(r.shingles, dtype=np.uint64) for r in chosen.mapInArrow(run, "text_key bigint, shingles binary").collect()}
+    found = {k: v for k, v in sorted(found.items()) if len(v)}
+    return Sample(list(found), list(found.values()))
+
+
+_SIGNED = "text_key bigint, doc_id bigint, forest binary, sampled array<int>"
+
+
+def _plant(sample: Sample):
+    """The signatures of each text, and for each of its links to the sample 101 times the text there plus the percentage."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                row, hashes = shingles(part.column("text"))
+                rows, first = np.unique(row, return_index=True)
+                signed = np.zeros((part.num_rows, TREES, DEPTH), dtype=np.uint16)
+                signed[rows] = signatures(hashes, first)
+                forest = [None] * part.num_rows
+                for i in rows:
+                    forest[i] = signed[i].tobytes()
+                linked, of, alike = sample.links(part.column("text_key").to_numpy(), row, hashes)
+                offsets = np.searchsorted(linked, np.arange(part.num_rows + 1)).astype(np.int32)
+                sampled = pa.ListArray.from_arrays(pa.array(offsets), pa.array((of * 101 + alike).astype(np.int32)))
+                yield pa.record_batch([part.column("text_key"), part.column("doc_id"), pa.array(forest, pa.binary()), sampled], ["text_key", "doc_id", "forest", "sampled"])
+
+    return run
+
+
+def prefix_length(texts: DataFrame) -> int:
+    """The longest prefix that the links of a text of the sample share in some trie with probability ``RECALL``, on average.
+
+    One text whose links lie right at the threshold counts as well, since a sample can miss rare ones.
+    """
+    found = texts.select(F.explode("sampled").alias("link")).groupBy("link").count().collect()
+    of, percent = np.divmod(np.array([r.link for r in found], dtype=np.int64), 101)
+    of, percent = np.append(of + 1, 0), np.append(percent, 100 * THRESHOLD)
+    times = np.array([*(r["count"] for r in found), 1])
+    length = DEPTH
+    while length > 1:
+        missed = (1 - (percent / 100) ** length) ** TREES
+        if np.mean(np.bincount(of, missed * times)[np.unique(of)] / np.bincount(of, times)[np.unique(of)]) <= 1 - RECALL:
+            break
+        length -= 1
+    return length
 
 
 def _shingle_sets(text: pa.Array) -> pa.Array:
@@ -189,32 +268,47 @@ def similar_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
     rows = docs.select("text", _key().alias("text_key"), F.col("doc_id").cast("bigint").alias("doc_id"))
     # Ids within a struct match even if they are null.
     one = F.struct("text_key", "doc_id").alias("_one")
-    texts = rows.mapInArrow(_prefixes, "text_key bigint, doc_id bigint, prefixes array<bigint>")
-    texts = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"))
+    sample = take_sample(rows)
+    texts = rows.mapInArrow(_plant(sample), _SIGNED)
+    texts = texts.groupBy("text_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("forest").alias("forest"), F.first("sampled").alias("sampled")
+    )
     texts = scratch.save(texts)
 
-    places = texts.select("text_key", F.explode("prefixes").alias("prefix"))
+    length = prefix_length(texts)
+    below = lambda tree: F.xxhash64(tree, F.substring("forest", 2 * DEPTH * tree + 1, F.lit(2 * length)))
+    nodes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), below)
+    places = texts.where("forest IS NOT NULL").select("text_key", F.explode(nodes).alias("prefix"))
     shared = places.groupBy(F.col("prefix").alias("_prefix")).agg(F.min("text_key").alias("b"), F.count("*").alias("n")).where("n > 1")
     edges = places.join(shared, F.col("prefix") == F.col("_prefix")).select(F.col("text_key").alias("a"), "b")
     found = connected_components(edges, scratch)
     found = found.union(found.select("root", "root").distinct())
     sizes = found.groupBy(F.col("root").alias("component")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    found = scratch.save(found.join(sizes, F.col("root") == F.col("component")).select(F.col("node").alias("_node"), "component", "blocks"))
+    found = found.join(sizes, F.col("root") == F.col("component")).select(F.col("node").alias("_node"), "component", "blocks")
+    found = scratch.save(found)
+
+    # Large components: blocks in the order of the first trie, and the pairs of blocks that share a prefix.
+    order = F.concat(F.hex(F.substring("forest", F.lit(1), F.lit(2 * DEPTH))), F.hex("text_key")).alias("_order")
+    large = found.where("blocks > 1").join(texts.select("text_key", order), F.col("_node") == F.col("text_key"))
+    large = number(large.select("_node", "component", "_order"), ["component"], "_order", "_at")
+    blocks = scratch.save(large.select(F.col("_node").alias("_in"), "component", F.floor(F.col("_at") / BLOCK).alias("_block")))
+    shared = places.join(blocks, F.col("text_key") == F.col("_in")).groupBy("component", "prefix").agg(F.collect_set("_block").alias("_blocks"))
+    pairs = shared.select("component", "_blocks", F.explode("_blocks").alias("i")).select("component", "i", F.explode("_blocks").alias("j")).where("i <= j").distinct()
+    sides = F.when(F.col("i") == F.col("j"), F.array(F.struct(F.col("i").alias("b"), F.lit(0).alias("side")))).otherwise(
+        F.array(F.struct(F.col("i").alias("b"), F.lit(0).alias("side")), F.struct(F.col("j").alias("b"), F.lit(1).alias("side")))
+    )
+    targets = scratch.save(pairs.select(F.col("component").alias("_of"), "i", "j", F.inline(sides)))
 
     # One row for each text: copies are left out before texts are moved.
     candidates = texts.join(found, F.col("text_key") == F.col("_node")).select(one, "copies", "component", "blocks")
     sets = rows.select(one, "text_key", "text").join(candidates, "_one").dropDuplicates(["_one"])
-    block = F.pmod(F.xxhash64("text_key"), F.col("blocks")).alias("_block")
-    sets = sets.select("text_key", "copies", "component", "blocks", block, F.arrow_udf(_shingle_sets, "binary")("text").alias("shingles"))
-    pairs = sets.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
-        "component",
-        F.least("_block", "_other").alias("i"),
-        F.greatest("_block", "_other").alias("j"),
-        (F.col("_block") > F.col("_other")).cast("int").alias("side"),
-        "text_key",
-        "copies",
-        "shingles",
-    )
+    sets = sets.select("text_key", "copies", "component", "blocks", F.arrow_udf(_shingle_sets, "binary")("text").alias("shingles"))
+    columns = ["component", "i", "j", "side", "text_key", "copies", "shingles"]
+    zero = F.lit(0).cast("bigint")
+    small = sets.where("blocks = 1").withColumns({"i": zero, "j": zero, "side": F.lit(0)}).select(*columns)
+    placed = scratch.save(sets.where("blocks > 1")).join(blocks.drop("component"), F.col("text_key") == F.col("_in"))
+    spread = placed.join(targets, (F.col("component") == F.col("_of")) & (F.col("_block") == F.col("b"))).select(*columns)
+    pairs = small.unionByName(spread)
     dealt = pairs.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
     links = scratch.save(dealt.mapInArrow(_compare, "text_key bigint, least bigint, links bigint"))
     classes = connected_components(links.select(F.col("text_key").alias("a"), F.col("least").alias("b")), scratch)
