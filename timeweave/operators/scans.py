@@ -82,25 +82,25 @@ def scan(
         | {n: r.over(r.value).over(earlier([*key, SLICE], down)) for n, r in after.items()}
     )
 
-    place, of = _place(order), F.struct(*key).alias("_of")
-    last_keys = rows.groupBy(SLICE).agg(F.max(F.struct(*key)).alias("_of")).select("_of").distinct()
+    place, of = _place(order), F.struct(*key).alias("_scan_key")
+    last_keys = rows.groupBy(SLICE).agg(F.max(F.struct(*key)).alias("_scan_key")).select("_scan_key").distinct()
 
     def whole(r: Reduction, pick) -> Column:
         return r.whole(r.value) if r.whole else pick(r.value, F.when(r.value.isNotNull(), place))
 
     # At most one key for each slice, and two rows for each slice.
-    long = rows.withColumn("_of", of).join(F.broadcast(last_keys), "_of", "left_semi")
-    slices = long.groupBy("_of", F.col(SLICE).alias("_at")).agg(
+    long = rows.withColumn("_scan_key", of).join(F.broadcast(last_keys), "_scan_key", "left_semi")
+    slices = long.groupBy("_scan_key", F.col(SLICE).alias("_scan_slice")).agg(
         *[whole(r, F.max_by).alias(f"_b_{n}") for n, r in before.items()],
         *[whole(r, F.min_by).alias(f"_a_{n}") for n, r in after.items()],
     )
     carried = slices.select(
-        "_of",
-        "_at",
-        *[r.over(F.col(f"_b_{n}")).over(earlier(["_of"], [F.col("_at")])).alias(f"_c_{n}") for n, r in before.items()],
-        *[r.over(F.col(f"_a_{n}")).over(earlier(["_of"], [F.col("_at").desc()])).alias(f"_c_{n}") for n, r in after.items()],
+        "_scan_key",
+        "_scan_slice",
+        *[r.over(F.col(f"_b_{n}")).over(earlier(["_scan_key"], [F.col("_scan_slice")])).alias(f"_c_{n}") for n, r in before.items()],
+        *[r.over(F.col(f"_a_{n}")).over(earlier(["_scan_key"], [F.col("_scan_slice").desc()])).alias(f"_c_{n}") for n, r in after.items()],
     )
-    joined = scanned.join(F.broadcast(carried), (F.struct(*key) == F.col("_of")) & (F.col(SLICE) == F.col("_at")), "left")
+    joined = scanned.join(F.broadcast(carried), (F.struct(*key) == F.col("_scan_key")) & (F.col(SLICE) == F.col("_scan_slice")), "left")
     merged = {n: r.merge(F.col(n), F.col(f"_c_{n}")) for n, r in (before | after).items()}
     return joined.withColumns(merged).select(*rows.columns, *merged)
 

@@ -282,9 +282,8 @@ def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
         F.lit(1).alias("_is_value"),
     )
     # No end erase on a day where the log up to this batch has a live record starting.
-    ended = end_erases.select(*KEY).distinct()
     live_days = (
-        latest_version(log.join(ended, KEY, "left_semi"))
+        latest_version(log.join(dirty_keys(batch), KEY, "left_semi"))
         .filter(is_live_action())
         .select(*KEY, truncate_day("start_tms").alias("start_date"))
     )
