@@ -32,7 +32,7 @@ SAMPLE_ROWS = 20_000
 #: Labelled documents that must hold a bucket.
 LEAST_DOCUMENTS = 5
 #: Standard deviations by which a bucket's link must differ from chance, and times that buckets are added, at most.
-SURE, ROUNDS = 5.0, 5
+SURE, ROUNDS = 5.0, 3
 FACTORS = 4
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.3
@@ -92,6 +92,7 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.05, pe
 
 def _sums(x: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each row, and the sums of its factors."""
+    weights, factors = weights.astype(np.float32), factors.astype(np.float32)
     sums = x @ factors
     z = bias + x @ weights + ((sums**2).sum(1) - x @ (factors**2).sum(1)) / 2
     return 1 / (1 + np.exp(-np.clip(z, -30, 30))), sums
@@ -104,25 +105,44 @@ def grow(row: np.ndarray, feature: np.ndarray, y: np.ndarray, n: int) -> tuple:
     wrong, each by itself and next to what the model knows of the row.  Those whose link is ``SURE`` times
     as strong as chance explains join it, and it is fitted again, until there are no more.
     """
+    def totals(values: np.ndarray) -> np.ndarray:
+        """Sum of a value of each row, by feature; a part of the rows at a time keeps the memory small."""
+        out = np.zeros(n)
+        for start in range(0, len(row), 1 << 20):
+            part = slice(start, start + (1 << 20))
+            out += np.bincount(feature[part], values[row[part]], n)
+        return out
+
     chosen, model = np.zeros(0, dtype=np.int64), (float(np.log(y.mean() / (1 - y.mean()))), np.zeros(0), np.zeros((0, FACTORS)))
     likely, sums = np.full(len(y), y.mean()), np.zeros((len(y), FACTORS))
     for _ in range(ROUNDS):
         telling = np.zeros(n, dtype=bool)
         for known in (np.ones(len(y)), *sums.T):
-            link = np.bincount(feature, ((y - likely) * known)[row], n)
-            telling |= np.abs(link) > SURE * np.sqrt(np.bincount(feature, (likely * (1 - likely) * known**2)[row], n)) + 1e-9
+            telling |= np.abs(totals((y - likely) * known)) > SURE * np.sqrt(totals(likely * (1 - likely) * known**2)) + 1e-9
         telling[chosen] = True
         if telling.sum() == len(chosen):
             break
         chosen = np.flatnonzero(telling)
         x = np.zeros((len(y), len(chosen)), dtype=np.float32)
-        held = telling[feature]
+        held = np.flatnonzero(telling[feature])
         x[row[held], np.searchsorted(chosen, feature[held])] = 1
         model = train(x, y)
         likely, sums = _sums(x, *model)
     return chosen, *model
 
 
+def _placed(rows: pa.Table, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and feature of each bucket that has a place, and the label of each row."""
+    found, before = [], 0
+    for held in rows.column("buckets").chunks:
+        feature = place[held.flatten().to_numpy(zero_copy_only=False)]
+        row = np.repeat(np.arange(before, before + len(held), dtype=np.int32), held.value_lengths().to_numpy(zero_copy_only=False))
+        found.append((row[feature >= 0], feature[feature >= 0]))
+        before += len(held)
+    row, feature = (np.concatenate(x) for x in zip(*found, strict=True))
+    return row, feature, rows.column("toxic").to_numpy().astype(np.float32)
+
+
 def fit(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> Model:
     """Fits the model to the texts of ``docs`` that ``labels`` (``doc_id, toxic``) covers."""
     sample = (
@@ -142,13 +162,10 @@ def fit(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> Model:
         return Model(-np.inf if toxic == 0 else np.inf, none.astype(np.int32), none, np.zeros((0, FACTORS)))
     common = sets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where(F.col("count") >= LEAST_DOCUMENTS)
     buckets = np.sort(common.select("bucket").toArrow().column("bucket").to_numpy())
-    rows = sets.orderBy(F.xxhash64("buckets"), "buckets").toArrow()
-    held = rows.column("buckets").combine_chunks()
-    row = np.repeat(np.arange(rows.num_rows), held.value_lengths().to_numpy(zero_copy_only=False))
-    bucket = held.flatten().to_numpy(zero_copy_only=False)
-    known = np.isin(bucket, buckets)
-    y = rows.column("toxic").to_numpy().astype(np.float32)
-    chosen, *model = grow(row[known], np.searchsorted(buckets, bucket[known]).astype(np.int32), y, len(buckets))
+    place = np.full(1 << _BUCKET_BITS, -1, dtype=np.int32)
+    place[buckets] = np.arange(len(buckets))
+    row, feature, y = _placed(sets.orderBy(F.xxhash64("buckets"), "buckets").toArrow(), place)
+    chosen, *model = grow(row, feature, y, len(buckets))
     bias, weights, factors = model
     return Model(bias, buckets[chosen], weights, factors)
 
