@@ -16,22 +16,19 @@ window scans give, for every position, where the current run of equal values
 ends, so a correction's reach is a range of positions.  The range is expanded
 with ``sequence`` and joined back on (key, position); the work is the size of
 the result.  The inherited rule depends on a combination of columns that no
-window captures, so it walks per key in an Arrow function over the key's live
-starts and corrections only.
+window captures, so all corrections walk ahead together, a stretch of positions
+at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from timeweave.operators.scans import nearest, number, scan
-from timeweave.operators.versions import spread_by_key
 from timeweave.sources.sinks import materialize
 
 POS, COUNT = "_pos", "_count"
@@ -120,68 +117,41 @@ def cascade_all_columns(
     return _expand(reach, key, pos_live, start, ["delta_id"])
 
 
+#: Starts looked at in the first step of a walk; each further step looks at four times as many.
+FIRST_STRETCH = 4
+
+
 def cascade_inherited(
     pos_live: DataFrame, corr: DataFrame, key: Sequence[str], start: str, columns: Sequence[str]
 ) -> DataFrame:
     """(delta_id, start, column_name) for each changed column a later start inherits.
 
-    Values are compared as text (each column has one type, so text equality
-    is value equality) so the Python side sees only strings and integers.
-    Only keys that have a correction are sent to the walk.
+    All walks go on side by side in growing stretches of positions.  A step
+    joins the next stretch of each unfinished walk with the values on (key,
+    position), and a walk ends in the stretch that has a start sharing nothing.
+    A walk over n starts takes about log4(n) steps and looks at fewer than 4n + 4
+    starts; rows of one key, and of one long walk, are spread over many tasks.
     """
-    key = list(key)
-    corr_keys = corr.select(*key).distinct()
-    live_in = pos_live.join(corr_keys, key, "left_semi").select(
-        *key, POS, *[F.col(c).cast("string").alias(c) for c in columns]
-    )
-    mask = sum((F.col(f"changed_{c}").cast("int") * (1 << i) for i, c in enumerate(columns)), F.lit(0))
-    corr_in = corr.join(_fresh(pos_live, key + [start, POS]), key + [start], "inner").select(
-        *key, "delta_id", POS, mask.alias("_mask")
-    )
-    names = list(columns)
-    key_fields = [f for f in pos_live.schema.fields if f.name in key]
-    out_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("delta_id", T.LongType()),
-            T.StructField(POS, T.IntegerType()),
-            T.StructField("column_name", T.StringType()),
-        ]
-    )
-
-    arrow_schema = to_arrow_schema(out_schema)
-
-    def walk(group_key, live_tbl: pa.Table, corr_tbl: pa.Table) -> pa.Table:
-        out_delta, out_pos, out_col = [], [], []
-        if live_tbl.num_rows and corr_tbl.num_rows:
-            live_tbl = live_tbl.sort_by(POS)
-            values = [live_tbl.column(c).to_pylist() for c in names]
-            n = live_tbl.num_rows
-            for delta_id, p, m in zip(
-                corr_tbl.column("delta_id").to_pylist(), corr_tbl.column(POS).to_pylist(), corr_tbl.column("_mask").to_pylist()
-            ):
-                changed = [i for i in range(len(names)) if m >> i & 1]
-                if not changed:
-                    continue
-                old = {i: values[i][p - 1] for i in changed}
-                q = p + 1
-                while q <= n:
-                    shared = [i for i in changed if values[i][q - 1] == old[i]]
-                    if not shared:
-                        break
-                    for i in shared:
-                        out_delta.append(delta_id)
-                        out_pos.append(q)
-                        out_col.append(names[i])
-                    q += 1
-        data = {k: [v.as_py()] * len(out_delta) for k, v in zip(key, group_key)}
-        data["delta_id"] = out_delta
-        data[POS] = out_pos
-        data["column_name"] = out_col
-        return pa.Table.from_pydict(data, schema=arrow_schema)
-
-    live_parts, corr_parts = spread_by_key(live_in, key), spread_by_key(corr_in, key)
-    walked = live_parts.groupBy(*key).cogroup(corr_parts.groupBy(*key)).applyInArrow(walk, schema=out_schema)
-    return walked.join(_fresh(pos_live, key + [POS, start]), key + [POS], "inner").select(
-        "delta_id", start, "column_name"
+    walk = ["delta_id", *key]
+    changed = {c: F.col(f"changed_{c}") for c in columns}
+    origin = pos_live.select(
+        *key, start, COUNT, (F.col(POS) + 1).alias("_next"), *[F.col(c).alias(f"_old_{c}") for c in columns]
     )
+    walking = corr.select(*walk, start, *changed.values()).join(origin, [*key, start]).drop(start)
+    walking = walking.filter(F.array_contains(F.array(*changed.values()), True))
+    values = _fresh(pos_live, [*key, POS, start, *columns])
+    shared = [F.when(changed[c] & F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in columns]
+
+    stretches, length = [], FIRST_STRETCH
+    while True:
+        walking = materialize(walking.filter(F.col("_next") <= F.col(COUNT)), "unfinished_walks")
+        if stretches and walking.isEmpty():
+            break
+        last = F.least(F.col("_next") + length - 1, F.col(COUNT))
+        ahead = walking.withColumn(POS, F.explode(F.sequence(F.col("_next"), last))).join(values, [*key, POS])
+        seen = materialize(ahead.select(*walk, POS, start, F.array_compact(F.array(*shared)).alias("_shared")), "walked_starts")
+        ends = seen.filter(F.size("_shared") == 0).groupBy(*walk).agg(F.min(POS).alias("_end"))
+        stretches.append(seen.join(ends, walk, "left").filter(F.col("_end").isNull() | (F.col(POS) < F.col("_end"))))
+        walking = walking.join(ends, walk, "left_anti").withColumn("_next", F.col("_next") + length)
+        length *= 4
+    return reduce(DataFrame.unionByName, stretches).select("delta_id", start, F.explode("_shared").alias("column_name"))
