@@ -13,15 +13,12 @@ that closes each interval.
 
 from __future__ import annotations
 
-import bisect
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import ERASE_STRING, effective_change_time, minus_tick, plus_tick, truncate_day
-from timeweave.operators.bitemporal import from_micros, to_micros
-from timeweave.operators.versions import newest_per_group, spread_by_key
+from timeweave.operators.scans import SLICE, nearest, scan, total
+from timeweave.operators.versions import newest_per_group
 from timeweave.schema import RATING_KEY, TIMELINE_COLUMNS
 from timeweave.sources.keyed import KeyedTable
 
@@ -160,52 +157,36 @@ def newest_elsewhere(closers: DataFrame, inserts: DataFrame) -> DataFrame:
     return found.withColumn("_elsewhere", F.when(own, F.col("_second")).otherwise(F.col("_top._m"))).drop("_top", "_second")
 
 
-def _nearest_in_order(batches):
-    """Streams rows sorted by key, start and sequence; answers each question from the inserts before it.
-
-    Of the inserts seen, only those that no later one outdates can still be an
-    answer.  Their change times fall along the stack, so a binary search finds
-    the nearest that is not older than the question.
-    """
-    current, falling, stack = None, [], []
-    for batch in batches:
-        out = []
-        for *key, start, eff, seq, value in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
-            if key != current:
-                current, falling, stack = key, [], []
-            if seq is None:
-                at = bisect.bisect_right(falling, -eff) - 1
-                if at >= 0:
-                    out.append((*key, start, *stack[at]))
-                continue
-            while falling and falling[-1] >= -eff:
-                falling.pop()
-                stack.pop()
-            falling.append(-eff)
-            stack.append((value, eff))
-        columns = list(zip(*out)) or [()] * 5
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64()))],
-            names=[*KEY, "_start", "_value", "_micros"],
-        )
-
-
 def nearest_earlier_insert(deletes: DataFrame, inserts: DataFrame) -> DataFrame:
     """(key, start, ``_nearest``) of deletes with an insert at an earlier start that is not older; the nearest one.
 
-    One pass over each key's sorted rows, not a pairing of deletes and inserts.
+    A key's inserts are numbered from the newest change to the oldest, so those
+    that are not older than a delete are the first i.  Any first i make up at most
+    log2(i) aligned blocks of 1, 2, 4, ... inserts, one for each bit of i.  In each
+    block the nearest earlier start comes from one ordered scan of inserts and
+    deletes.  Work grows with n log n, and a hot key is spread over many tasks.
     """
-    asked = deletes.select(*KEY, to_micros("start_tms").alias("_s"), to_micros("_eff").alias("_e"),
-                           F.lit(None).cast("long").alias("_q"), F.lit(None).cast("string").alias("_v"))
-    given = inserts.select(*KEY, to_micros("start_tms").alias("_s"), to_micros("_eff").alias("_e"),
-                           F.col(SEQ).alias("_q"), F.col("rating_value").alias("_v"))
-    rows = asked.unionByName(given).filter(F.col("_e").isNotNull())
-    ordered = spread_by_key(rows, KEY).sortWithinPartitions(*KEY, "_s", F.col("_q").asc_nulls_first())
-    found = ordered.mapInArrow(
-        _nearest_in_order, "asset_id string, qlty_rat_srce_typ string, _start long, _value string, _micros long"
-    )
-    nearest = F.struct(F.col("_value").alias("value"), from_micros("_micros").alias("eff"))
-    return found.select(*KEY, from_micros("_start").alias("start_tms"), nearest.alias("_nearest"))
+    asked = deletes.select(*KEY, "start_tms", "_eff", F.lit(0).alias("_insert"), F.lit(None).cast("long").alias(SEQ),
+                           F.lit(None).cast("string").alias("rating_value"))
+    given = inserts.join(deletes.select(*KEY).distinct(), KEY, "left_semi").select(
+        *KEY, "start_tms", "_eff", F.lit(1).alias("_insert"), SEQ, "rating_value")
+    rows = asked.unionByName(given).filter(F.col("_eff").isNotNull())
+    newer = total(F.col("_insert").cast("long"))
+    ranked = scan(rows, KEY, ["_eff", "_insert", SEQ, "start_tms"], before={"_older": newer}, after={"_newer": newer}).drop(SLICE)
+
+    # Only every other block of a size can be asked for: its twin would make it a block of the next size.
+    levels = lambda n: F.sequence(F.lit(0), F.floor(F.log2(n)).cast("int"))
+    block = F.expr("shiftright(_newer, _level)")
+    in_blocks = ranked.filter("_insert = 1").withColumn("_level", F.explode(levels(F.col("_newer") + F.col("_older") + 1)))
+    in_blocks = in_blocks.withColumn("_block", block).filter("_block % 2 = 0")
+    to_blocks = ranked.filter("_insert = 0 AND _newer > 0").withColumn("_level", F.explode(levels(F.col("_newer"))))
+    to_blocks = to_blocks.withColumn("_block", block - 1).filter("_block % 2 = 0")
+
+    # Deletes have no sequence number and so stand before the inserts of their own start.
+    insert = F.when(F.col("_insert") == 1, F.struct("start_tms", SEQ, F.col("rating_value").alias("value"), F.col("_eff").alias("eff")))
+    found = scan(in_blocks.unionByName(to_blocks), [*KEY, "_level", "_block"], ["start_tms", SEQ], before={"_found": nearest(insert)})
+    best = found.filter("_insert = 0").groupBy(*KEY, "start_tms").agg(F.max("_found").alias("_found")).filter("_found IS NOT NULL")
+    return best.select(*KEY, "start_tms", F.struct("_found.value", "_found.eff").alias("_nearest"))
 
 
 def changeset(batch: DataFrame, log: DataFrame) -> DataFrame:
