@@ -119,6 +119,29 @@ def rating_as_of_day(timeline: DataFrame, day: str) -> DataFrame:
     return newest_per_group(holding, KEY, ["effective_start_date"])
 
 
+def rating_migration_matrix(log: DataFrame) -> DataFrame:
+    """Per agency, year and pair of ratings: how many assets went from one at the year's start to the other at its end.
+
+    An interval of the timeline is asked only for the New Year's Days that it covers.  The rating of a day ends
+    one year and begins the next, so both sides of a year meet in one aggregate instead of a join.
+    Years count if the log reaches the following 1 January.
+    """
+    reached = F.lit(log.agg(F.max(effective_change(log))).first()[0]).cast("timestamp_ntz")
+    new_year = lambda year: F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz")
+    begins, until = F.col("effective_start_date"), F.least("effective_end_date", reached)
+    first = F.year(begins) + F.when(begins == new_year(F.year(begins)), 0).otherwise(1)
+    held = cdc_timeline_full(log).withColumns({"_first": first, "_last": F.year(until)}).filter("_first <= _last")
+    days = held.select(*KEY, "rating_value", "effective_start_date", F.explode(F.sequence("_first", "_last")).alias("_year"))
+    latest = days.groupBy(*KEY, "_year").agg(F.max_by(F.trim("rating_value"), F.col("effective_start_date")).alias("_rating"))
+    none = F.lit(None).cast("string")
+    side = lambda year, before, after: F.struct(year.alias("year"), before.alias("from_rating"), after.alias("to_rating"))
+    both = F.array(side(F.col("_year"), F.col("_rating"), none), side(F.col("_year") - 1, none, F.col("_rating")))
+    sides = latest.select(*KEY, F.explode(both).alias("_side")).select(*KEY, "_side.*")
+    moved = sides.groupBy(*KEY, "year").agg(F.max("from_rating").alias("from_rating"), F.max("to_rating").alias("to_rating"))
+    counted = moved.filter(F.col("from_rating").isNotNull() & (new_year(F.col("year") + 1) <= reached))
+    return counted.groupBy("qlty_rat_srce_typ", "year", "from_rating", "to_rating").agg(F.count("*").alias("assets"))
+
+
 def timeline_overlap_audit(timeline: DataFrame) -> DataFrame:
     """Overlaps and gaps between consecutive intervals of each key, caused by explicit ends."""
     w = Window.partitionBy(*KEY).orderBy("effective_start_date")
@@ -336,6 +359,10 @@ def run_rating_as_of_day(spark, tables_dir):
     return rating_as_of_day(cdc_timeline_full(_log(spark, tables_dir)), RATING_DAY)
 
 
+def run_rating_migration_matrix(spark, tables_dir):
+    return rating_migration_matrix(_log(spark, tables_dir))
+
+
 def run_timeline_overlap_audit(spark, tables_dir):
     return timeline_overlap_audit(cdc_timeline_full(_log(spark, tables_dir)))
 
