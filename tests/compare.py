@@ -17,6 +17,7 @@ TABLES = (
     "source_ranking",
     "cust_versions",
     "history_lines",
+    "orders",
 )
 
 
