@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import ERASE_STRING, effective_change_time, minus_tick, plus_tick, truncate_day
 from timeweave.operators.scans import SLICE, nearest, scan, total
+from timeweave.operators.stabbing import best_at_points
 from timeweave.operators.versions import newest_per_group
-from timeweave.schema import RATING_KEY, TIMELINE_COLUMNS
+from timeweave.schema import ACTION_COLUMNS, RATING_KEY, TIMELINE_COLUMNS
 from timeweave.sources.keyed import KeyedTable
 
 KEY = list(RATING_KEY)
@@ -119,6 +120,27 @@ def rating_as_of_day(timeline: DataFrame, day: str) -> DataFrame:
     return newest_per_group(holding, KEY, ["effective_start_date"])
 
 
+def rating_actions(log: DataFrame) -> DataFrame:
+    """One row per log record that changes its key's current rating, with the rating before and after.
+
+    The current rating is that of the timeline's last interval if it is open.  Here time is the position in the
+    log: a record decides about its start from its own position until that of the next record that is not older.
+    Of the starts decided by an insert or update, the latest day counts.
+    """
+    once = log.dropDuplicates([SEQ]).withColumn("_eff", effective_change(log))
+    by_position = Window.partitionBy(*KEY, "start_tms").orderBy(SEQ)
+    newest_so_far = F.max("_eff").over(by_position.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    deciding = once.withColumn("_newest", newest_so_far).filter(F.col("_eff") == F.col("_newest"))
+    held = deciding.withColumn("_until", F.lead(SEQ).over(by_position)).filter(is_live_action()).select(
+        *KEY, SEQ, "_until", "_eff", truncate_day("start_tms").alias("_day"), F.when(F.col("end_tms").isNull(), F.col("rating_value")).alias("new_rating")
+    )
+    current = best_at_points(held, KEY, SEQ, "_until", ["new_rating"], F.struct("_day", "_eff", SEQ))
+    steps = scan(current, KEY, ["point_ts"], before={"_before": nearest(F.struct("new_rating"))})
+    changes = steps.withColumn("old_rating", F.col("_before.new_rating")).filter(~F.col("old_rating").eqNullSafe(F.col("new_rating")))
+    dated = once.select(*KEY, SEQ, F.col("_eff").alias("change_tms"))
+    return changes.withColumnRenamed("point_ts", SEQ).join(dated, KEY + [SEQ]).select(*ACTION_COLUMNS)
+
+
 def rating_migration_matrix(log: DataFrame) -> DataFrame:
     """Per agency, year and pair of ratings: how many assets went from one at the year's start to the other at its end.
 

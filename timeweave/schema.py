@@ -93,6 +93,16 @@ TIMELINE_FIELDS = (
 )
 TIMELINE_COLUMNS = tuple(n for n, _ in TIMELINE_FIELDS)
 
+ACTION_FIELDS = (
+    ("log_seq", LONG),
+    ("asset_id", STR),
+    ("qlty_rat_srce_typ", STR),
+    ("old_rating", STR),
+    ("new_rating", STR),
+    ("change_tms", TS),
+)
+ACTION_COLUMNS = tuple(n for n, _ in ACTION_FIELDS)
+
 CLAIM_KEY = ("row_id", "row_type")
 CLAIM_FIELDS = (
     ("row_id", STR),
@@ -135,6 +145,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "asset_delta": _struct(*DELTA_FIELDS),
     "rating_log": _struct(*RATING_LOG_FIELDS),
     "rating_timeline": _struct(*TIMELINE_FIELDS),
+    "rating_actions": _struct(*ACTION_FIELDS),
     "source_claims": _struct(*CLAIM_FIELDS),
     "source_ranking": _struct(*RANKING_FIELDS),
     "winner_timeline": _struct(*WINNER_FIELDS),
