@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import ERASE_STRING, effective_change_time, minus_tick, plus_tick, truncate_day
-from timeweave.operators.scans import SLICE, nearest, scan, total
+from timeweave.operators.scans import SLICE, by_size, nearest, scan, total
 from timeweave.operators.stabbing import best_at_points
 from timeweave.operators.versions import newest_per_group
 from timeweave.schema import ACTION_COLUMNS, RATING_KEY, TIMELINE_COLUMNS
@@ -127,18 +127,24 @@ def rating_actions(log: DataFrame) -> DataFrame:
     log: a record decides about its start from its own position until that of the next record that is not older.
     Of the starts decided by an insert or update, the latest day counts.
     """
-    once = log.dropDuplicates([SEQ]).withColumn("_eff", effective_change(log))
+    return by_size(log, KEY, _rating_actions)
+
+
+def _rating_actions(log: DataFrame, few: bool) -> DataFrame:
+    # A position carries its record's change time along, which saves a join with the log.
+    position = lambda seq, eff: F.struct(seq.alias(SEQ), eff.alias("change_tms"))
+    once = log.dropDuplicates([*KEY, SEQ]).withColumn("_eff", effective_change(log))
     by_position = Window.partitionBy(*KEY, "start_tms").orderBy(SEQ)
     newest_so_far = F.max("_eff").over(by_position.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     deciding = once.withColumn("_newest", newest_so_far).filter(F.col("_eff") == F.col("_newest"))
-    held = deciding.withColumn("_until", F.lead(SEQ).over(by_position)).filter(is_live_action()).select(
-        *KEY, SEQ, "_until", "_eff", truncate_day("start_tms").alias("_day"), F.when(F.col("end_tms").isNull(), F.col("rating_value")).alias("new_rating")
+    deciding = deciding.withColumn("_at", position(F.col(SEQ), F.col("_eff")))
+    held = deciding.withColumn("_until", F.lead("_at").over(by_position)).filter(is_live_action()).select(
+        *KEY, SEQ, "_at", "_until", "_eff", truncate_day("start_tms").alias("_day"), F.when(F.col("end_tms").isNull(), F.col("rating_value")).alias("new_rating")
     )
-    current = best_at_points(held, KEY, SEQ, "_until", ["new_rating"], F.struct("_day", "_eff", SEQ))
-    steps = scan(current, KEY, ["point_ts"], before={"_before": nearest(F.struct("new_rating"))})
+    current = best_at_points(held, KEY, "_at", "_until", ["new_rating"], F.struct("_day", "_eff", SEQ), few=few)
+    steps = scan(current, KEY, ["point_ts"], before={"_before": nearest(F.struct("new_rating"))}, few=few)
     changes = steps.withColumn("old_rating", F.col("_before.new_rating")).filter(~F.col("old_rating").eqNullSafe(F.col("new_rating")))
-    dated = once.select(*KEY, SEQ, F.col("_eff").alias("change_tms"))
-    return changes.withColumnRenamed("point_ts", SEQ).join(dated, KEY + [SEQ]).select(*ACTION_COLUMNS)
+    return changes.select("*", "point_ts.*").select(*ACTION_COLUMNS)
 
 
 def rating_migration_matrix(log: DataFrame) -> DataFrame:
