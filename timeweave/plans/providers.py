@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeweave.functions.scalars import clear_markers, plus_tick
-from timeweave.operators.scans import SLICE, nearest, scan, total
+from timeweave.operators.scans import SLICE, by_size, nearest, scan, total
 from timeweave.operators.stabbing import best_at_points, until_next_point
 from timeweave.plans.history import KEY, live_versions, valid_stored
 from timeweave.plans.survivorship import TICK, collapse_runs, epoch_micros
 from timeweave.schema import ASSET_ATTRIBUTES
+from timeweave.sources.sinks import materialize
 
 #: What providers can disagree about, in the order of the report.
 COMPARED = [c for c in ASSET_ATTRIBUTES if c != "data_provider_type"]
@@ -61,16 +62,20 @@ def best_known_versions(history: DataFrame, ranking: DataFrame) -> DataFrame:
     both its valid and its transaction interval.  Of a provider's versions the latest start counts, then the latest
     transaction; of the providers the lowest rank, then the latest change, then the first name.
     """
+    return by_size(history, ["asset_id"], lambda part, few: _best_known(part, ranking, few))
+
+
+def _best_known(history: DataFrame, ranking: DataFrame, few: bool) -> DataFrame:
     ranks = ranking.select(F.col("data_source").alias("data_provider"), "rank_order")
     stored = clear_markers(valid_stored(history), COMPARED).join(ranks, "data_provider")
     known = stored.withColumns(
         {"_from": F.greatest("start_tms", "txn_start_tms"), "_until": plus_tick(F.least("end_tms", "txn_end_tms"), TICK)}
     ).filter("_until IS NULL OR _from < _until")
     fields = ["start_tms", "txn_start_tms", "last_chg_tms", "rank_order", *COMPARED]
-    each = best_at_points(known, KEY, "_from", "_until", fields, F.struct("start_tms", "txn_start_tms"))
-    held = until_next_point(each, KEY, "_until").filter("start_tms IS NOT NULL")
+    each = best_at_points(known, KEY, "_from", "_until", fields, F.struct("start_tms", "txn_start_tms"), few=few)
+    held = until_next_point(each, KEY, "_until", few).filter("start_tms IS NOT NULL")
     order = F.struct(F.col("rank_order"), (-epoch_micros("last_chg_tms")).alias("newest"), F.col("data_provider"))
-    return best_at_points(held, ["asset_id"], "point_ts", "_until", KNOWN_COLUMNS, order, F.min_by)
+    return best_at_points(held, ["asset_id"], "point_ts", "_until", KNOWN_COLUMNS, order, F.min_by, few)
 
 
 def known_at_trade(trades: DataFrame, history: DataFrame, ranking: DataFrame) -> DataFrame:
@@ -80,13 +85,14 @@ def known_at_trade(trades: DataFrame, history: DataFrame, ranking: DataFrame) ->
     All rows stay; values are NULL where nothing was known, or where asset or time is NULL.  Trades and versions
     are stacked and scanned once, so an asset with most of the trades is spread over many tasks.
     """
-    best = best_known_versions(history, ranking)
+    best = materialize(best_known_versions(history, ranking), "best_known")
     version = F.struct(*KNOWN_COLUMNS)
     row = F.struct(*trades.columns)
     points = best.select("asset_id", F.col("point_ts").alias("_t"), F.lit(0).alias("_is_trade"), version.alias("_version"))
     asked = trades.select("asset_id", F.col("trade_tms").alias("_t"), F.lit(1).alias("_is_trade"), row.alias("_trade"))
     stacked = points.unionByName(asked, allowMissingColumns=True)
-    found = scan(stacked, ["asset_id"], ["_t", "_is_trade"], before={"_known": nearest(F.col("_version"))})
+    known = {"_known": nearest(F.col("_version"))}
+    found = by_size(stacked, ["asset_id"], lambda part, few: scan(part, ["asset_id"], ["_t", "_is_trade"], known, few=few).drop(SLICE))
     return found.filter("_is_trade = 1").select("_trade.*", *[F.col(f"_known.{c}").alias(c) for c in KNOWN_COLUMNS])
 
 
