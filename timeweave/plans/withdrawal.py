@@ -18,7 +18,7 @@ from timeweave.plans.history import ATTRS, HISTORY_TICK, KEY, VERSION_KEY, live_
 from timeweave.plans.incremental import run_stamp
 from timeweave.plans.merges import merge_bitemporal
 from timeweave.schema import STORED_HISTORY_COLUMNS
-from timeweave.sources.keyed import KeyedTable
+from timeweave.sources.keyed import KeyedTable, bucket_count
 from timeweave.sources.sinks import materialize
 
 START = [*KEY, "start_tms"]
@@ -31,20 +31,18 @@ def delivered_by(provider: str, first_batch: int, last_batch: int) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def withdrawn_states(history: DataFrame, delta: DataFrame, faulty: Column) -> DataFrame:
+def withdrawn_states(history: DataFrame, delta: DataFrame, faulty: Column, merged: DataFrame | None = None) -> DataFrame:
     """Per start that the ``faulty`` deltas affect, its state without them and what to do: replace, remove or add.
 
-    Only the keys of faulty deltas are merged, once with these deltas and once without.  A copy of a faulty delta
-    that another batch delivered still counts.
+    Only the keys of faulty deltas are merged, once with these deltas and once without.  ``merged`` may give the
+    history merged with all deltas where it is known already.  A copy of a faulty delta that another batch delivered still counts.
     """
     keys = delta.filter(faulty).select(*KEY).distinct()
     stored, given = history.join(keys, KEY, "left_semi"), delta.join(keys, KEY, "left_semi")
-
-    def live(deltas: DataFrame, name: str) -> DataFrame:
-        merged, _ = merge_bitemporal(stored, deltas)
-        return live_versions(merged).select(*START, F.struct(*STATE).alias(name))
-
-    both = live(given, "_was").join(live(given.filter(~faulty), "_is"), START, "full_outer")
+    before = merge_bitemporal(stored, given)[0] if merged is None else merged.join(keys, KEY, "left_semi")
+    after, _ = merge_bitemporal(stored, given.filter(~faulty))
+    live = lambda versions, name: live_versions(versions).select(*START, F.struct(*STATE).alias(name))
+    both = live(before, "_was").join(live(after, "_is"), START, "full_outer")
     action = F.when(F.col("_is").isNull(), "remove").when(F.col("_was").isNull(), "add").otherwise("replace")
     changed = both.filter(~F.col("_was").eqNullSafe(F.col("_is")))
     return changed.select(*START, action.alias("action"), *[F.col(f"_is.{c}").alias(c) for c in STATE])
@@ -63,10 +61,10 @@ def withdraw(history: KeyedTable, withdrawn: KeyedTable, faulty: DataFrame, stat
     touched = history.touched(faulty)
     wall, run_id = run_stamp(now_utc)
     stored = history.read(touched)
-    live = live_versions(stored)
+    live = live_versions(stored.join(states.select(*START), START, "left_semi"))
     # A start's versions follow each other in time, whatever the clock says.
     since = F.greatest(wall, plus_tick("last_chg_tms", HISTORY_TICK))
-    ending = live.join(states.select(*START), START).select(*VERSION_KEY, since.alias("_since"))
+    ending = live.select(*VERSION_KEY, since.alias("_since"))
     ended = F.col("_since").isNotNull()
     kept = stored.join(ending, VERSION_KEY, "left").withColumns(
         {
@@ -110,8 +108,6 @@ def run_history_withdraw_delivery(spark, tables_dir):
 
     stored, delta = read_table(spark, tables_dir, "asset_history"), read_table(spark, tables_dir, "asset_delta")
     faulty = delivered_by(*FAULTY)
-    states = materialize(withdrawn_states(stored, delta, faulty), "withdrawn_states")
-
     now = dt.datetime.now(dt.timezone.utc)
     merged, _ = merge_bitemporal(stored, delta)
     wall, run_id = run_stamp(now)
@@ -119,7 +115,8 @@ def run_history_withdraw_delivery(spark, tables_dir):
     root = fresh_location(spark, "withdrawals")
     history = KeyedTable(spark, f"{root}/history", TABLE_SCHEMAS["asset_history"], KEY, ["start_tms", "txn_start_tms"])
     withdrawn = KeyedTable(spark, f"{root}/withdrawn", TABLE_SCHEMAS["asset_delta"], KEY, ["delta_id"])
-    history.create(initial_table(stamped))
+    history.create(initial_table(stamped), bucket_count(stored.count() + delta.count()))
+    states = materialize(withdrawn_states(stored, delta, faulty, history.read()), "withdrawn_states")
     withdrawn.create(delta.limit(0), len(history.places()))
     withdraw(history, withdrawn, delta.filter(faulty), states, now)
     return states
